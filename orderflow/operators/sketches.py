@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.session import ship_package
+
 
 def _summarise(key: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,6 +44,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.001, error: float
     ``(support - error) * N``; each estimate within ``error * N`` of the
     truth (an underestimate).  Uses ``k = ceil(2 / error)`` counters per task.
     """
+    ship_package(df.sparkSession)
     k = int(2 / error) + 1
     schema = f"{key} string, n long, _total boolean"
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(_summarise(key, k), schema)

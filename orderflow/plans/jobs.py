@@ -301,3 +301,18 @@ def settlement_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def terminal_event_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.terminal_event_audit(_good(spark, root))
+
+
+# ---------------------------------------------------------------- flagship
+
+def top_products_from_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests through intake, outbox, relay and decoding, to line items per product.
+
+    Every accepted order takes the JSON round trip (outbox envelope, log
+    record, decode) before it is counted, so the count also checks the codec.
+    """
+    from orderflow.streaming.intake import route_outbox
+    accepted = orders.accept_orders(_requests(spark, root))
+    records = route_outbox(accepted["outbox"])
+    good = codec.good_events(records, [ORDER_PLACED])
+    return analytics.top_products(analytics.order_lines(good))

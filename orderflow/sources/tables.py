@@ -19,9 +19,21 @@ def read_table(spark: SparkSession, root: str, name: str, streaming: bool = Fals
     loudly instead of silently changing column types.
     """
     schema = TABLES[name]
+    path = table_path(root, name)
     if streaming:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(table_path(root, name))
-    return spark.read.schema(schema).parquet(table_path(root, name))
+        if _is_file(spark, path):
+            # A table stored as one file: watch its folder for that file name.
+            folder, _, file_name = path.rpartition("/")
+            return reader.option("pathGlobFilter", file_name).parquet(folder)
+        return reader.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
