@@ -109,50 +109,46 @@ def settle_by_steps(events: DataFrame, decisions: DataFrame, max_attempts: int =
 
     Round 1 charges every order once; each later round applies the retry
     transition to the retry event the previous round emitted.  The decisions
-    are gathered per order once, so every round is a projection; M + 1
-    rounds reach the fixed point.
+    are gathered per order once; the rounds are then a fold
+    (``aggregate``) over round numbers inside one expression, so no round
+    needs a join or a shuffle and the plan does not grow with the rounds.
+    M + 1 rounds reach the fixed point.
     """
     m = max_attempts
     orders = placed_orders(events)
     state = orders.join(decisions_by_order(decisions, m), "order_id", "inner")
-
-    def d(n: Column) -> Column:
-        expr = F.lit(None).cast("boolean")
-        for i in range(m, 0, -1):
-            expr = F.when(n == i, F.col(f"d{i}")).otherwise(expr)
-        return expr
-
-    # Round 1: first charge.
+    ds = F.array(*[F.col(f"d{n}") for n in range(1, m + 1)])
     d1 = F.col("d1")
-    state = state.select(
-        "*",
-        F.when(d1, "SUCCESS").when(~d1, "RETRYING").alias("status"),
+    first = F.struct(
+        F.when(d1, F.lit("SUCCESS")).when(~d1, F.lit("RETRYING")).alias("status"),
         F.when(d1.isNotNull(), F.lit(1)).alias("attempts"),
         F.when(d1.isNotNull(), F.lit(1)).alias("charges"),
         F.when(d1 == F.lit(False), F.lit(1)).otherwise(F.lit(0)).alias("retry_events"),
         F.when(d1, F.lit(PAYMENT_PROCESSED)).alias("terminal_topic"),
         F.when(d1 == F.lit(False), F.lit(1)).alias("pending"),
     )
-    for _ in range(m):
-        a = F.col("pending")
+
+    def retry_round(acc: Column, _round: Column) -> Column:
+        a = acc["pending"]
         live = a.isNotNull()
         exhausted = live & (a >= m)
-        nxt = d(a + 1)
+        nxt = F.get(ds, a)  # decision of charge a + 1 (0-based index a); null when undecided
         approved = live & ~exhausted & F.coalesce(nxt, F.lit(False))
-        declined = live & ~exhausted & (nxt == F.lit(False))
-        state = state.select(
-            *[c for c in state.columns if c not in ("status", "attempts", "charges", "retry_events",
-                                                     "terminal_topic", "pending")],
-            F.when(exhausted, "FAILED").when(approved, "SUCCESS").when(declined, "RETRYING")
-            .otherwise(F.col("status")).alias("status"),
-            F.when(declined, a + 1).otherwise(F.col("attempts")).alias("attempts"),
-            F.when(approved | declined, F.col("charges") + 1).otherwise(F.col("charges")).alias("charges"),
-            F.when(declined, F.col("retry_events") + 1).otherwise(F.col("retry_events")).alias("retry_events"),
+        declined = live & ~exhausted & F.coalesce(~nxt, F.lit(False))
+        return F.struct(
+            F.when(exhausted, F.lit("FAILED")).when(approved, F.lit("SUCCESS")).when(declined, F.lit("RETRYING"))
+            .otherwise(acc["status"]).alias("status"),
+            F.when(declined, a + 1).otherwise(acc["attempts"]).alias("attempts"),
+            F.when(approved | declined, acc["charges"] + 1).otherwise(acc["charges"]).alias("charges"),
+            F.when(declined, acc["retry_events"] + 1).otherwise(acc["retry_events"]).alias("retry_events"),
             F.when(exhausted, F.lit(ORDER_FAILED)).when(approved, F.lit(PAYMENT_PROCESSED))
-            .otherwise(F.col("terminal_topic")).alias("terminal_topic"),
+            .otherwise(acc["terminal_topic"]).alias("terminal_topic"),
             F.when(declined, a + 1).when(live & ~exhausted & nxt.isNull(), a).alias("pending"),
         )
-    settled = state.filter(F.col("status").isNotNull())
+
+    final = F.aggregate(F.sequence(F.lit(2), F.lit(m + 1)), first, retry_round)
+    settled = state.select("order_id", "customer_id", "total_price", final.alias("_s")).select(
+        "order_id", "customer_id", "total_price", "_s.*").filter(F.col("status").isNotNull())
     txn = F.when(F.col("status") == "SUCCESS", derived_uuid("transaction", F.col("order_id")))
     return settled.withColumn("transaction_id", txn).select(*SETTLED_COLUMNS)
 
