@@ -88,6 +88,21 @@ def _closed_form(max_attempts: int) -> dict[str, Column]:
             "terminal_topic": terminal}
 
 
+def settled_from_minima(df: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Payment rows from per-order minima: ``first`` placement struct and codes ``c1..cM``.
+
+    Shared by the streaming settlement, whose state is exactly these minima.
+    """
+    wide = df.select(F.col("order_id"), F.col("first.customer_id").alias("customer_id"),
+                     F.col("first.total_price").alias("total_price"),
+                     *[(F.pmod(f"c{n}", F.lit(2)) == 0).alias(f"d{n}") for n in range(1, max_attempts + 1)])
+    s = _closed_form(max_attempts)
+    settled = wide.select("order_id", "customer_id", "total_price", *[c.alias(n) for n, c in s.items()])
+    settled = settled.filter(F.col("status").isNotNull() & F.col("customer_id").isNotNull())
+    txn = F.when(F.col("status") == "SUCCESS", derived_uuid("transaction", F.col("order_id")))
+    return settled.withColumn("transaction_id", txn).select(*SETTLED_COLUMNS)
+
+
 def settle_payments(events: DataFrame, decisions: DataFrame, max_attempts: int = 3) -> DataFrame:
     """The whole retry loop over a history, in closed form.
 

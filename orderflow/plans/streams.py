@@ -77,7 +77,9 @@ def orders_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
     path = run_folder(spark, "settle_payments_stream")
-    placed = decode_events(_records_stream(spark, root), [ORDER_PLACED]).filter(F.col("event_id").isNotNull())
+    # Minima ignore copies, so the records need no deduplication state here.
+    placed = decode_events(_records_stream(spark, root), [ORDER_PLACED], dedupe=False).filter(
+        F.col("event_id").isNotNull())
     decisions = read_table(spark, root, "charge_decisions", streaming=True)
     changes = settlement.settlement_changes(placed, decisions, max_attempts)
     run_until_idle(changes, settlement.settlement_sink(path), f"{path}/_checkpoint", "update")

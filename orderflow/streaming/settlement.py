@@ -1,160 +1,73 @@
-"""Incremental settlement: the payment state machine with keyed state per order.
-
-Placed-order events and charge decisions arrive as two streams, in any
-order.  Both are keyed by ``order_id`` into ``applyInPandasWithState``; the
-state of an order holds its first placement (customer and stated total),
-the counted decision of each charge and the payment row last written.  An
-order missing its next decision waits.  A SUCCESS or FAILED order is frozen:
-later records and decisions for it change nothing, and its state is never
-dropped, so a redelivery weeks later is still recognised.
-
-Each micro-batch writes the changed payment rows (an upsert log keyed by
-``order_id``) and the events those changes emit, both idempotent per batch.
+"""Incremental settlement of payments from two streams: placed orders and charge decisions.
+
+The final payment row of an order depends only on per-order minima: its
+first placement by ``(timestamp, partition, offset)`` (customer and stated
+total) and, per charge 1..M, the earliest decision (approval first on a
+tie).  The stream keeps exactly those minima as Spark's own aggregation
+state, keyed by ``order_id`` and updated in place each micro-batch
+(partial aggregation first, so a hot order is combined before the
+shuffle).  The closed-form transition table is then a projection.
+
+Consequences:
+
+* records and decisions may arrive in any order and any batch split; an
+  order missing its next decision waits (never read as a decline);
+* redelivered records and repeated decisions do not change a minimum, so
+  they count once without a separate deduplication state;
+* the state of settled orders is kept (no watermark), so a record arriving
+  much later is still recognised.
+
+Each micro-batch writes the changed payment rows to an upsert log keyed by
+``order_id`` and the events those rows imply (retry events 1..r and the
+terminal event) under deterministic event ids; both writes replace their
+own batch folder, so a replayed batch repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderflow.functions.ids import derived_uuid
-from orderflow.operators.payments import SETTLED_COLUMNS, _decision_code
-from orderflow.schemas import MONEY, ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED, PAYMENT_RETRY
-from orderflow.session import ship_package
+from orderflow.operators.payments import SETTLED_COLUMNS, _decision_code, settled_from_minima, settlement_outbox
+from orderflow.schemas import ORDER_PLACED
 from orderflow.streaming.sinks import latest_per_key, read_batch_log
 
-_INPUT_COLUMNS = ["order_id", "kind", "ts_us", "part", "off", "customer_id", "total_price", "attempt_no", "code"]
-
-
-def _state_schema(m: int) -> T.StructType:
-    fields = [
-        T.StructField("has_order", T.BooleanType()), T.StructField("first_ts", T.LongType()),
-        T.StructField("first_part", T.IntegerType()), T.StructField("first_off", T.LongType()),
-        T.StructField("customer_id", T.StringType()), T.StructField("total_price", T.StringType()),
-    ]
-    fields += [T.StructField(f"c{n}", T.LongType()) for n in range(1, m + 1)]
-    fields += [T.StructField("status", T.StringType()), T.StructField("attempts", T.IntegerType()),
-               T.StructField("charges", T.IntegerType()), T.StructField("retry_events", T.IntegerType()),
-               T.StructField("terminal_topic", T.StringType())]
-    return T.StructType(fields)
-
-
-_CHANGES = T.StructType([
-    T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("total_price", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("attempts", T.IntegerType()), T.StructField("charges", T.IntegerType()),
-    T.StructField("retry_events", T.IntegerType()), T.StructField("terminal_topic", T.StringType()),
-    T.StructField("prev_retry_events", T.IntegerType()), T.StructField("prev_terminal", T.StringType()),
-])
-
-
-def settle_step(codes: list, m: int) -> tuple | None:
-    """Payment row ``(status, attempts, charges, retry_events, terminal)`` from charge codes.
-
-    ``codes[n-1]`` is the counted decision of charge n (even = approved,
-    odd = declined, None = not decided).  None when charge 1 is undecided.
-    """
-    run = 0
-    for n in range(1, m + 1):
-        if run == n - 1 and codes[n - 1] is not None:
-            run = n
-    if run == 0:
-        return None
-    k = next((n for n in range(1, run + 1) if codes[n - 1] % 2 == 0), 0)
-    if k:
-        return "SUCCESS", max(1, k - 1), k, k - 1, PAYMENT_PROCESSED
-    if run >= m:
-        return "FAILED", m, m, m, ORDER_FAILED
-    return "RETRYING", run, run, run, None
-
-
-def _settle(m: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        s = dict(zip(_state_schema(m).fieldNames(), state.get)) if state.exists else {
-            "has_order": False, "first_ts": None, "first_part": None, "first_off": None, "customer_id": None,
-            "total_price": None, **{f"c{n}": None for n in range(1, m + 1)}, "status": None, "attempts": None,
-            "charges": None, "retry_events": None, "terminal_topic": None}
-        frozen = s["status"] in ("SUCCESS", "FAILED")
-        for pdf in batches:
-            if frozen:
-                continue
-            orders = pdf[pdf["kind"] == "order"]
-            for row in orders.itertuples(index=False):
-                rank = (int(row.ts_us), int(row.part), int(row.off))
-                if not s["has_order"] or rank < (s["first_ts"], s["first_part"], s["first_off"]):
-                    s.update(has_order=True, first_ts=rank[0], first_part=rank[1], first_off=rank[2],
-                             customer_id=row.customer_id, total_price=str(row.total_price))
-            decided = pdf[(pdf["kind"] == "decision") & pdf["attempt_no"].between(1, m)]
-            for row in decided.itertuples(index=False):
-                c = f"c{int(row.attempt_no)}"
-                if s[c] is None or int(row.code) < s[c]:
-                    s[c] = int(row.code)
-        if frozen:
-            return
-        new = settle_step([s[f"c{n}"] for n in range(1, m + 1)], m) if s["has_order"] else None
-        old = (s["status"], s["attempts"], s["charges"], s["retry_events"], s["terminal_topic"])
-        if new is not None and new != old:
-            prev_retries, prev_terminal = s["retry_events"] or 0, s["terminal_topic"]
-            s.update(status=new[0], attempts=new[1], charges=new[2], retry_events=new[3], terminal_topic=new[4])
-            yield pd.DataFrame([{
-                "order_id": key[0], "customer_id": s["customer_id"], "total_price": s["total_price"],
-                "status": new[0], "attempts": new[1], "charges": new[2], "retry_events": new[3],
-                "terminal_topic": new[4], "prev_retry_events": prev_retries, "prev_terminal": prev_terminal}])
-        state.update(tuple(s[f] for f in _state_schema(m).fieldNames()))
-
-    return step
-
-
-def settlement_inputs(placed: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Union of good order-placed events and charge decisions, keyed by order id."""
+
+def settlement_minima(placed: DataFrame, decisions: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Per-order minima over both inputs (batch or stream)."""
+    m = max_attempts
+    first = F.struct(F.unix_micros("timestamp").alias("ts"), F.col("partition").alias("part"),
+                     F.col("offset").alias("off"), "customer_id", "total_price")
+    none = F.lit(None).cast("long")
     o = placed.filter(F.col("topic") == ORDER_PLACED).select(
-        "order_id", F.lit("order").alias("kind"), F.unix_micros("timestamp").alias("ts_us"),
-        F.col("partition").alias("part"), F.col("offset").alias("off"), "customer_id",
-        F.col("total_price").cast("string").alias("total_price"), F.lit(None).cast("int").alias("attempt_no"),
-        F.lit(None).cast("long").alias("code"))
-    d = decisions.select(
-        "order_id", F.lit("decision").alias("kind"), F.lit(None).cast("long").alias("ts_us"),
-        F.lit(None).cast("int").alias("part"), F.lit(None).cast("long").alias("off"),
-        F.lit(None).cast("string").alias("customer_id"), F.lit(None).cast("string").alias("total_price"),
-        "attempt_no", _decision_code().alias("code"))
-    return o.unionByName(d)
+        "order_id", first.alias("first"), *[none.alias(f"c{n}") for n in range(1, m + 1)])
+    code = _decision_code()
+    d = decisions.filter(F.col("attempt_no").between(1, m)).select(
+        "order_id", F.lit(None).cast(o.schema["first"].dataType).alias("first"),
+        *[F.when(F.col("attempt_no") == n, code).alias(f"c{n}") for n in range(1, m + 1)])
+    both = o.unionByName(d)
+    return both.groupBy("order_id").agg(F.min("first").alias("first"),
+                                        *[F.min(f"c{n}").alias(f"c{n}") for n in range(1, m + 1)])
 
 
 def settlement_changes(placed: DataFrame, decisions: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """Streaming change log of payment rows, one row per order whose row changed."""
-    ship_package(placed.sparkSession)
-    inputs = settlement_inputs(placed, decisions)
-    return inputs.groupBy("order_id").applyInPandasWithState(
-        _settle(max_attempts), _CHANGES, _state_schema(max_attempts), "update", GroupStateTimeout.NoTimeout)
-
+    """Payment rows of the orders each micro-batch changed (update output mode)."""
+    return settled_from_minima(settlement_minima(placed, decisions, max_attempts), max_attempts)
 
-def _payment_rows(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        "order_id", "customer_id", "status", "attempts", "charges", "retry_events", "terminal_topic",
-        F.col("total_price").cast(MONEY).alias("total_price"),
-        F.when(F.col("status") == "SUCCESS", derived_uuid("transaction", F.col("order_id"))).alias("transaction_id"))
 
-
-def _emitted_events(changes: DataFrame) -> DataFrame:
-    new_retries = changes.filter(F.col("retry_events") > F.col("prev_retry_events")).select(
-        "order_id", F.explode(F.sequence(F.col("prev_retry_events") + 1, F.col("retry_events"))).alias("attempts"),
-    ).select("order_id", F.lit(PAYMENT_RETRY).alias("topic"), "attempts")
-    terminal = changes.filter(F.col("terminal_topic").isNotNull() & F.col("prev_terminal").isNull()).select(
-        "order_id", F.col("terminal_topic").alias("topic"), F.lit(None).cast("int").alias("attempts"))
-    return new_retries.unionByName(terminal)
+def _event_rows(settled: DataFrame) -> DataFrame:
+    ev = settlement_outbox(settled)
+    eid = derived_uuid("event:payment", F.col("order_id"), F.col("topic"), F.coalesce(F.col("attempts"), F.lit(0)))
+    return ev.select(eid.alias("event_id"), "order_id", "topic", "attempts")
 
 
 def settlement_sink(path: str):
-    """Write each batch's payment upserts and emitted events, idempotently per batch."""
+    """Write each batch's payment upserts and implied events, idempotently per batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _payment_rows(batch).write.mode("overwrite").parquet(f"{path}/payments/batch_id={batch_id}")
-        _emitted_events(batch).write.mode("overwrite").parquet(f"{path}/events/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/payments/batch_id={batch_id}")
+        _event_rows(batch).write.mode("overwrite").parquet(f"{path}/events/batch_id={batch_id}")
         batch.unpersist()
 
     return sink
@@ -165,3 +78,8 @@ def current_payments(spark: SparkSession, path: str) -> DataFrame:
     log = read_batch_log(spark, f"{path}/payments")
     cols = [c for c in SETTLED_COLUMNS if c != "order_id"]
     return latest_per_key(log, ["order_id"], cols).select(*SETTLED_COLUMNS)
+
+
+def emitted_events(spark: SparkSession, path: str) -> DataFrame:
+    """Every event the settlement emitted, once per event id."""
+    return read_batch_log(spark, f"{path}/events").dropDuplicates(["event_id"]).drop("batch_id")

@@ -7,12 +7,33 @@ from pyspark.sql import functions as F
 from orderflow.operators import payments
 from orderflow.schemas import ORDER_PLACED, PAYMENTS, PAYMENTS_ARCHIVE
 from orderflow.sources import codec
-from orderflow.streaming.settlement import settle_step
 from tests.helpers import decisions_df, envelope, placed_payload, records_df, uid, utc
 
 C = uid(2, 1)
 
 
+def settle_step(codes, m):
+    """Brute-force model: walk the transition table one charge at a time."""
+    status, attempts, charges, retries, terminal = None, None, 0, 0, None
+    if codes[0] is None:
+        return None
+    charges, attempts = 1, 1
+    if codes[0] % 2 == 0:
+        return "SUCCESS", 1, 1, 0, "payment-processed"
+    status, retries, pending = "RETRYING", 1, 1
+    while pending is not None:
+        if pending >= m:
+            return "FAILED", attempts, charges, retries, "order-failed"
+        nxt = codes[pending] if pending < len(codes) else None
+        if nxt is None:
+            return status, attempts, charges, retries, terminal
+        charges += 1
+        if nxt % 2 == 0:
+            return "SUCCESS", attempts, charges, retries, "payment-processed"
+        attempts, retries, pending = pending + 1, retries + 1, pending + 1
+    return status, attempts, charges, retries, terminal
+
+
 def placed_records(spark, n_orders, copies=1):
     rows = []
     for i in range(1, n_orders + 1):
