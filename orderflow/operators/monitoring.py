@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.common import blocked_running
 from orderflow.schemas import MONEY_SUM, ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED
+from orderflow.session import checkpoint_root
 
 DAY_US = 86_400_000_000
 
@@ -59,11 +60,16 @@ def lag_trend(events: DataFrame, every_us: int = 5_000_000, block_us: int = DAY_
     bucket = t - F.pmod(t, F.lit(every_us))
     topic = F.col("topic")
     kinds = events.filter(topic.isin(ORDER_PLACED, PAYMENT_PROCESSED, ORDER_FAILED))
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
     per_bucket = kinds.groupBy(bucket.alias("_b")).agg(
-        F.count_if(topic == ORDER_PLACED).alias("_o"),
-        F.count_if(topic != ORDER_PLACED).alias("_p"),
+        F.sum(F.when(topic == ORDER_PLACED, one).otherwise(zero)).alias("_o"),
+        F.sum(F.when(topic != ORDER_PLACED, one).otherwise(zero)).alias("_p"),
         F.sum(F.when(topic == PAYMENT_PROCESSED, F.col("total_price"))).cast(MONEY_SUM).alias("_r"),
     ).withColumn("_r", F.coalesce("_r", F.lit(0).cast(MONEY_SUM)))
+    # One row per bucket: bounded by the time span, not by the log.  Materialised once in the shared
+    # checkpoint folder so the running sums below do not decode the log twice.
+    checkpoint_root(events.sparkSession)
+    per_bucket = per_bucket.checkpoint(eager=True)
     run = blocked_running(per_bucket, [], "_b", {"_o": "orders", "_p": "payments", "_r": "revenue"}, "sum",
                           block_us)
     return run.select(

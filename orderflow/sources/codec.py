@@ -94,8 +94,10 @@ def decode_events(records: DataFrame, topics: Iterable[str] | None = None, *, de
         "topic", "partition", "offset", "key", "value", "timestamp")
     if dedupe:
         recs = distinct_records(recs)
+    # The envelope comes out of a one-element explode: predicates on parsed fields cannot be pushed
+    # below a Generate, so each value is parsed exactly once (not again inside a pushed-down filter).
     parsed = recs.select("topic", "partition", "offset", "key", "timestamp", "value",
-                         parse_envelope(F.col("value")).alias("j"))
+                         F.explode(F.array(parse_envelope(F.col("value")))).alias("j"))
     j, p, topic = F.col("j"), F.col("j.payload"), F.col("topic")
     occurred = j["occurredAt"].try_cast("timestamp")
     good = (

@@ -49,22 +49,33 @@ def relay_records(outbox: DataFrame) -> DataFrame:
                          headers.alias("headers"))
 
 
-def relay_sink(log: str):
-    """Append each batch to the log, partitioned by topic, with offsets per topic.
+def relay_sink(log: str, partitions: int | None = None):
+    """Append each batch to the log, partitioned by topic, with offsets per log partition.
 
-    Offsets are the batch id in the high bits and the rank by creation time
-    within the batch and topic in the low bits, so they grow with time and
-    a replayed batch writes the same offsets.
+    Keys hash into ``partitions`` log partitions (all events of one order in
+    one partition).  Offsets are the batch id in the high bits and the rank
+    by creation time within the batch, topic and partition in the low bits,
+    so they grow with time and a replayed batch writes the same offsets.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("topic").orderBy("timestamp", "outbox_id")
-        ranked = batch.withColumn("partition", F.lit(0)).withColumn(
+        n = partitions or _default_partitions(batch)
+        w = Window.partitionBy("topic", "partition").orderBy("timestamp", "outbox_id")
+        ranked = batch.withColumn("partition", log_partition(F.col("key"), n)).withColumn(
             "offset", F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.row_number().over(w) - 1)
         ranked.write.mode("overwrite").partitionBy("topic").parquet(f"{log}/batch_id={batch_id}")
 
     return sink
 
 
+def _default_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def log_partition(key, partitions: int):
+    """Log partition of a record key: a stable hash, so one order stays in one partition."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
 def notify_sink(path: str):
     """Write each batch's messages, and its undecodable records to dead letters."""
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -81,14 +92,16 @@ def notification_inputs(records: DataFrame) -> DataFrame:
     return decode_events(records, list(MESSAGES), with_declared=True)
 
 
-def route_outbox(outbox: DataFrame, partitions: int = 16) -> DataFrame:
+def route_outbox(outbox: DataFrame, partitions: int | None = None) -> DataFrame:
     """Batch relay of outbox rows into log records (record schema).
 
     The partition is a hash of the key, so all events of one order share a
     partition, and offsets rank rows by creation time within each topic and
-    partition: ``partitions`` tasks share the ranking instead of one per topic.
+    partition.  ``partitions`` defaults to the session's shuffle partitions,
+    so the ranking spreads over as many tasks as the cluster is sized for.
     """
-    recs = relay_records(outbox).withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    n = partitions or _default_partitions(outbox)
+    recs = relay_records(outbox).withColumn("partition", log_partition(F.col("key"), n))
     w = Window.partitionBy("topic", "partition").orderBy("timestamp", "outbox_id")
     return recs.withColumn("offset", (F.row_number().over(w) - 1).cast("long")).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "headers")
