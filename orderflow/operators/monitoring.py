@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.common import blocked_running
@@ -12,18 +12,90 @@ from orderflow.session import checkpoint_root
 DAY_US = 86_400_000_000
 
 
+def exact_percentiles(df: DataFrame, group: str, value: str, qs: list[float],
+                      accuracy: int = 1_000_000) -> DataFrame:
+    """Exact percentiles by linear interpolation, per group, in bounded memory.
+
+    For ``q`` the result is ``x[f] + (h - f)(x[f+1] - x[f])`` with ``h = (n - 1) q``
+    over the sorted values.  A quantile sketch (rank error at most
+    ``n / accuracy``) brackets ranks ``f`` and ``f + 1``; rows below the bracket
+    are only counted, and the distinct values inside it -- about
+    ``6 n / accuracy`` of them -- are ranked exactly.  No task ever holds a
+    whole group.  Returns ``group, n`` and one column ``p<q>`` per ``q``.
+    """
+    from orderflow.operators.common import broadcast_if_small
+
+    margin = 3.0 / accuracy
+    probes = []
+    for q in qs:
+        probes += [max(0.0, q - margin), min(1.0, q + margin)]
+    stats = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"),
+                                  F.percentile_approx(value, probes, accuracy).alias("_b"))
+    stats = broadcast_if_small(stats)
+    v = F.col(value)
+    rows = df.select(group, value).join(stats, group)
+    # Per q: count of values below the bracket, and the bracket's distinct values with their counts.
+    aggs = []
+    for i in range(len(qs)):
+        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
+        aggs += [F.sum(F.when(v < lo, 1).otherwise(0)).cast("long").alias(f"_below{i}"),
+                 F.sum(F.when((v >= lo) & (v <= hi), 1).otherwise(0)).cast("long").alias(f"_in{i}"),
+                 F.max(F.when(v < lo, v)).alias(f"_prev{i}"), F.min(F.when(v > hi, v)).alias(f"_next{i}")]
+    below = rows.groupBy(group).agg(*aggs)
+    tagged = rows.select(group, value, "_n", F.explode(F.array(*[
+        F.when((v >= F.col("_b")[2 * i]) & (v <= F.col("_b")[2 * i + 1]), F.lit(i)) for i in range(len(qs))
+    ])).alias("_q")).filter(F.col("_q").isNotNull())
+    counts = tagged.groupBy(group, "_q", value).agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
+    w = Window.partitionBy(group, "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    qcol = F.lit(None).cast("double")
+    for i, q in enumerate(qs):
+        qcol = F.when(F.col("_q") == i, F.lit(q)).otherwise(qcol)
+    ranked = ranked.join(below, group).withColumn("_qv", qcol)
+    def per_q(prefix: str, dtype: str):
+        col = F.lit(None).cast(dtype)
+        for i in range(len(qs)):
+            col = F.when(F.col("_q") == i, F.col(f"{prefix}{i}")).otherwise(col)
+        return col
+
+    below_q = per_q("_below", "long")
+    ranked = ranked.withColumn("_in", per_q("_in", "long")).withColumn(
+        "_prev", per_q("_prev", "double")).withColumn("_next", per_q("_next", "double")).withColumn("_bq", below_q)
+    h = (F.col("_n") - 1) * F.col("_qv")
+    f = F.floor(h).cast("long")
+    start = below_q + F.col("_before")
+    end = start + F.col("_c")  # this value occupies ranks [start, end)
+    at_f = (f >= start) & (f < end)
+    at_f1 = (F.least(f + 1, F.col("_n") - 1) >= start) & (F.least(f + 1, F.col("_n") - 1) < end)
+    picked = ranked.groupBy(group, "_q").agg(
+        F.first("_n").alias("_n"), F.first(h).alias("_h"), F.first("_bq").alias("_bq"), F.first("_in").alias("_in"),
+        F.first("_prev").alias("_prev"), F.first("_next").alias("_next"),
+        F.max(F.when(at_f, v)).alias("_xf"), F.max(F.when(at_f1, v)).alias("_xf1"))
+
+    def at_rank(r, inside):
+        # A rank just outside the bracket is the nearest value below or above it.
+        return F.coalesce(inside, F.when(r < F.col("_bq"), F.col("_prev")),
+                          F.when(r >= F.col("_bq") + F.col("_in"), F.col("_next")))
+
+    fl = F.floor("_h").cast("long")
+    xf = at_rank(fl, F.col("_xf"))
+    xf1 = at_rank(F.least(fl + 1, F.col("_n") - 1), F.col("_xf1"))
+    interp = xf + (F.col("_h") - F.floor("_h")) * (xf1 - xf)
+    out = picked.groupBy(group).agg(F.first("_n").alias("n"), *[
+        F.max(F.when(F.col("_q") == i, interp)).alias(f"p{i}") for i in range(len(qs))])
+    return out
+
+
 def slo_report(requests: DataFrame, p95_ms: float = 2000.0, max_error: float = 0.1) -> DataFrame:
     """Per scenario: requests, exact p95/p99 (linear interpolation), error rate, pass.
 
     Pass needs both ``p95 < p95_ms`` and ``error_rate < max_error``.
     """
-    agg = requests.groupBy("scenario").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.percentile("duration_ms", F.array(F.lit(0.95), F.lit(0.99))).alias("_p"),
-        F.count_if("failed").alias("_failed"),
-    )
-    return agg.select(
-        "scenario", "requests", F.col("_p")[0].alias("p95"), F.col("_p")[1].alias("p99"),
+    pct = exact_percentiles(requests, "scenario", "duration_ms", [0.95, 0.99])
+    errors = requests.groupBy("scenario").agg(F.count(F.lit(1)).alias("requests"),
+                                              F.count_if("failed").alias("_failed"))
+    return errors.join(pct, "scenario").select(
+        "scenario", "requests", F.col("p0").alias("p95"), F.col("p1").alias("p99"),
         (F.col("_failed") / F.col("requests")).alias("error_rate"),
     ).withColumn("pass", (F.col("p95") < p95_ms) & (F.col("error_rate") < max_error))
 

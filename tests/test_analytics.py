@@ -111,3 +111,22 @@ def test_heavy_hitters_against_exact_counts(spark):
             assert p not in got
     for p, est in got.items():
         assert abs(est - exact[p]) <= 0.0005 * n
+
+
+def test_exact_percentiles_against_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    values = {"a": [round(rng.lognormvariate(2, 1), 3) for _ in range(5000)] + [60000.0] * 40,
+              "b": [5.0] * 30, "c": [1.0, 2.0]}
+    rows = [(g, v, False) for g, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "scenario string, duration_ms double, failed boolean")
+    got = {r.scenario: r for r in monitoring.exact_percentiles(df, "scenario", "duration_ms", [0.5, 0.95, 0.99],
+                                                                accuracy=1000).collect()}
+    for g, vs in values.items():
+        xs = sorted(vs)
+        for i, q in enumerate([0.5, 0.95, 0.99]):
+            h = (len(xs) - 1) * q
+            f = int(h)
+            want = xs[f] + (h - f) * (xs[min(f + 1, len(xs) - 1)] - xs[f])
+            assert abs(got[g][f"p{i}"] - want) < 1e-6, (g, q)
