@@ -316,3 +316,19 @@ def top_products_from_requests(spark: SparkSession, root: str) -> DataFrame:
     records = route_outbox(accepted["outbox"])
     good = codec.good_events(records, [ORDER_PLACED])
     return analytics.top_products(analytics.order_lines(good))
+
+
+# ----------------------------------------------------------- reconciliation
+
+def payment_reconciliation(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
+    """Stored payments (current and archived) against the settlement of the log up to the snapshot."""
+    cutoff = ts(as_of)
+    placed = _good(spark, root, [ORDER_PLACED]).filter(F.col("timestamp") <= cutoff)
+    decisions = _decisions(spark, root).filter(F.col("decided_at") <= cutoff)
+    settled = payments.settle_payments(placed, decisions)
+    stored = payments.one_payment_per_order(backfill_payments(spark, root))
+    return audits.payment_reconciliation(settled, stored)
+
+
+def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+    return audits.customer_order_history(orders_with_outcome(spark, root))

@@ -502,3 +502,15 @@ ACCEPTED_ITEMS_PER_PRODUCT_SQL = f"""
 SELECT lower(x.product_id) AS product_id, count(*) AS n
 FROM (SELECT unnest(items) AS x FROM ({VALIDATED_REQUESTS_SQL}) WHERE valid) GROUP BY 1
 """
+
+CUSTOMER_ORDER_HISTORY_SQL = f"""
+WITH o AS ({ORDERS_WITH_PAYMENT_STATUS_SQL})
+SELECT customer_id, count(*) AS orders, count(*) FILTER (WHERE payment_status = 'SUCCESS') AS paid,
+       count(*) FILTER (WHERE payment_status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE payment_status = 'RETRYING') AS retrying,
+       count(*) FILTER (WHERE payment_status IS NULL) AS no_payment,
+       CAST(sum(total_price) AS DECIMAL(38,4)) AS ordered_amount,
+       CAST(coalesce(sum(total_price) FILTER (WHERE payment_status = 'SUCCESS'), 0) AS DECIMAL(38,4)) AS paid_amount,
+       min(created_at) AS first_order_at, max(created_at) AS last_order_at
+FROM o GROUP BY customer_id
+"""

@@ -174,3 +174,13 @@ def test_backfill_prefers_current_rows(spark):
     merged = {r.id: r for r in payments.backfill_payments(cur, arch).collect()}
     assert set(merged) == {"pay-o1", "old-o2"}
     assert merged["pay-o1"].status == "SUCCESS" and merged["old-o2"].total_price == Decimal("0.0000")
+
+
+def test_payment_reconciliation_kinds(spark):
+    from orderflow.operators import audits
+    settled = spark.createDataFrame([("o1", "SUCCESS", 1), ("o2", "RETRYING", 1), ("o3", "FAILED", 3),
+                                     ("o4", "SUCCESS", 2)], "order_id string, status string, attempts int")
+    stored = spark.createDataFrame([("o1", "SUCCESS", 1), ("o2", "SUCCESS", 1), ("o3", "FAILED", 2),
+                                    ("o5", "RETRYING", 1)], "order_id string, status string, attempts int")
+    got = {r.order_id: r.kind for r in audits.payment_reconciliation(settled, stored).collect()}
+    assert got == {"o2": "status", "o3": "attempts", "o4": "not_stored", "o5": "not_settled"}

@@ -49,6 +49,7 @@ CHECKS = {
     "rejection_report": (jobs.rejection_report, sql.REJECTIONS_SQL),
     "accept_orders": (jobs.accept_orders, sql.REQUEST_DECISIONS_SQL),
     "top_products_from_requests": (jobs.top_products_from_requests, sql.ACCEPTED_ITEMS_PER_PRODUCT_SQL),
+    "customer_order_history": (jobs.customer_order_history, sql.CUSTOMER_ORDER_HISTORY_SQL),
 }
 
 
