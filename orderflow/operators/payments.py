@@ -334,3 +334,56 @@ def orders_with_outcome(orders: DataFrame, merged_payments: DataFrame) -> DataFr
     o = orders.select(F.col("id").alias("order_id"), "customer_id", "total_price", "created_at")
     return o.join(pay, "order_id", "left").withColumn("paid", F.coalesce(F.col("payment_status") == "SUCCESS",
                                                                          F.lit(False)))
+
+
+def settlement_tables(events: DataFrame, decisions: DataFrame, settled: DataFrame,
+                      hours: int = 24) -> dict[str, DataFrame]:
+    """What a settlement stores: payment rows, outbox events and idempotency keys.
+
+    * ``payments``: the payments table row of each settled order, created at
+      its first charge, plus the number of ``charges``.
+    * ``outbox``: retry event j (emitted at charge j) and the terminal event
+      (at the last charge), as envelope JSON; retry events carry the order's
+      items from its first placement.
+    * ``keys``: ``idempotency:payment:<order>`` for each success, expiring
+      ``hours`` after the approving charge.
+    """
+    from orderflow.sources.codec import envelope_json, wire_items
+
+    counted = counted_decisions(decisions).select("order_id", "attempt_no", "decided_at")
+    first_charge = counted.filter(F.col("attempt_no") == 1).select("order_id", F.col("decided_at").alias("created_at"))
+    rows = settled.join(first_charge, "order_id", "left").select(
+        derived_uuid("payment", F.col("order_id")).alias("id"), "customer_id", "order_id", "transaction_id", "status",
+        "attempts", "created_at", "total_price", "charges")
+
+    placed = events.filter(F.col("topic") == ORDER_PLACED).select("order_id", "timestamp", "partition", "offset",
+                                                                  "items")
+    items = first_per_key(placed, ["order_id"], ["timestamp", "partition", "offset"]).select("order_id", "items")
+    emitted = settlement_outbox(settled).join(
+        settled.select("order_id", "customer_id", "total_price", "transaction_id", "charges"), "order_id")
+    emitted = emitted.withColumn("attempt_no", F.coalesce(F.col("attempts"), F.col("charges")))
+    emitted = emitted.join(counted, ["order_id", "attempt_no"], "left").join(items, "order_id", "left")
+    topic = F.col("topic")
+    retry = F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
+                     wire_items(F.col("items")).alias("items"), F.col("total_price").alias("totalPrice"),
+                     F.col("attempts").alias("attempts"))
+    processed = F.struct(F.col("order_id").alias("orderId"), F.col("transaction_id").alias("transactionId"),
+                         F.col("customer_id").alias("customerId"), F.col("total_price").alias("totalPrice"))
+    failed = F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
+                      F.lit(FAILED_REASON).alias("reason"))
+    names = {PAYMENT_RETRY: "PaymentRetry", PAYMENT_PROCESSED: "PaymentProcessed", ORDER_FAILED: "OrderFailed"}
+    n = F.coalesce(F.col("attempts"), F.lit(0))
+    parts = []
+    for t, payload in ((PAYMENT_RETRY, retry), (PAYMENT_PROCESSED, processed), (ORDER_FAILED, failed)):
+        sub = emitted.filter(topic == t)
+        parts.append(sub.select(
+            derived_uuid("outbox:payment", F.col("order_id"), topic, n).alias("id"),
+            topic.alias("aggregatetype"), F.col("order_id").alias("aggregateid"), F.lit(names[t]).alias("type"),
+            envelope_json(derived_uuid("event:payment", F.col("order_id"), topic, n), t, F.col("decided_at"),
+                          payload).alias("payload"),
+            F.col("decided_at").alias("createdat")))
+    outbox = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    keys = emitted.filter(topic == PAYMENT_PROCESSED).select(
+        F.concat(F.lit(KEY_PREFIX), F.col("order_id")).alias("key"), "order_id",
+        (F.col("decided_at") + F.make_interval(hours=F.lit(hours))).alias("expires_at"))
+    return {"payments": rows, "outbox": outbox, "keys": keys}

@@ -19,11 +19,29 @@ from orderflow.sources import codec
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import topic_scan as scan_topics
 
+from orderflow.session import run_folder
+from orderflow.sources.store import commit_with_outbox, read_view
+
 SNAPSHOT_AT = "2025-06-29T18:00:00Z"   # when the payments snapshot was taken
 END_OF_LOG = "2025-07-01T00:00:00Z"    # end of the log's span
 KEYS_AT = "2025-06-30T00:00:00Z"
 
 
+def _snapshot(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new snapshot table under a fresh run folder and read it back."""
+    path = f"{run_folder(spark, name)}/{name}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def _append_dead_letters(spark: SparkSession, name: str, dead: DataFrame) -> None:
+    """Append dead-letter records (record schema) to a log partitioned by topic."""
+    dead.write.mode("append").partitionBy("topic").parquet(f"{run_folder(spark, name)}/dead_letters")
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "topic_records")
 
@@ -68,7 +86,8 @@ def orders_table_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_table_export(spark: SparkSession, root: str) -> DataFrame:
-    return codec.export_orders(codec.import_orders(read_table(spark, root, "order_store")))
+    export = codec.export_orders(codec.import_orders(read_table(spark, root, "order_store")))
+    return _snapshot(spark, "orders_export", export)
 
 
 def schema_version_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +99,14 @@ def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.quarantine_dead_letters(codec.decode_events(_records(spark, root), with_declared=True))
+    """Undecodable records, appended to their topic's dead-letter topic; good records are untouched."""
+    bad = maintenance.quarantine_dead_letters(codec.decode_events(_records(spark, root), with_declared=True))
+    stored = _snapshot(spark, "quarantine", bad)
+    ts_of = _records(spark, root).select(F.col("topic").alias("source_topic"), "partition", "offset", "timestamp")
+    dead = stored.join(ts_of.dropDuplicates(["source_topic", "partition", "offset"]),
+                       ["source_topic", "partition", "offset"], "left").withColumn("topic", F.col("source_topic"))
+    _append_dead_letters(spark, "quarantine", maintenance.dead_letter_records(dead, "DeserializationException"))
+    return stored
 
 
 # ------------------------------------------------------------------ orders
@@ -106,8 +132,18 @@ def place_orders(spark: SparkSession, root: str) -> DataFrame:
     return orders.place_orders(orders.validate_orders(_requests(spark, root)))
 
 
-def accept_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders.accept_orders(_requests(spark, root))["decisions"]
+def accept_orders(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Accept the requests and commit orders, outbox rows, rejections and decisions together.
+
+    Rerunning on the same ``store`` adds nothing: every row has a key derived
+    from its request.  Returns one decision per request, read from the store.
+    """
+    store = store or f"{run_folder(spark, 'accept_orders')}/store"
+    out = orders.accept_orders(_requests(spark, root))
+    commit_with_outbox(spark, store, {"decisions": (out["decisions"], "request_id"),
+                                      "orders": (out["orders"], "order_id"), "outbox": (out["outbox"], "id"),
+                                      "rejections": (out["rejections"], "request_id")})
+    return read_view(spark, store, "decisions")
 
 
 def total_mismatches(spark: SparkSession, root: str) -> DataFrame:
@@ -206,16 +242,31 @@ def _decisions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "charge_decisions")
 
 
-def settle_payments(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+def _settled(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
     return payments.settle_payments(_good(spark, root, [ORDER_PLACED]), _decisions(spark, root), max_attempts)
 
 
+def settle_payments(spark: SparkSession, root: str, max_attempts: int = 3, store: str | None = None) -> DataFrame:
+    """Settle every placed order and commit payment rows, outbox events and keys together.
+
+    Returns the settled payment per order, read back from the store.
+    """
+    store = store or f"{run_folder(spark, 'settle_payments')}/store"
+    placed = _good(spark, root, [ORDER_PLACED])
+    decisions = _decisions(spark, root)
+    settled = payments.settle_payments(placed, decisions, max_attempts)
+    t = payments.settlement_tables(placed, decisions, settled)
+    commit_with_outbox(spark, store, {"settled": (settled, "order_id"), "payments": (t["payments"], "order_id"),
+                                      "outbox": (t["outbox"], "id"), "keys": (t["keys"], "order_id")})
+    return read_view(spark, store, "settled")
+
+
 def settle_by_steps(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
     return payments.settle_by_steps(_good(spark, root, [ORDER_PLACED]), _decisions(spark, root), max_attempts)
 
 
 def approval_by_charge(spark: SparkSession, root: str) -> DataFrame:
-    return payments.approval_by_charge(settle_payments(spark, root))
+    return payments.approval_by_charge(_settled(spark, root))
 
 
 def charge_approval_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -233,9 +284,19 @@ def skip_processed(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) ->
 
 
 def match_retries(spark: SparkSession, root: str) -> DataFrame:
-    retries = _good(spark, root, [PAYMENT_RETRY]).select("partition", "offset", "order_id", "attempts")
-    return payments.match_retries(retries, read_table(spark, root, "payments")).select(
-        "partition", "offset", "order_id", "attempts", "payment_id", "payment_status", "payment_attempts", "error")
+    """Retry events with their payment row; orphans are appended to ``payment-retry.DLT``."""
+    retries = _good(spark, root, [PAYMENT_RETRY]).select("topic", "partition", "offset", "key", "timestamp",
+                                                          "order_id", "attempts")
+    cols = ["partition", "offset", "order_id", "attempts", "payment_id", "payment_status", "payment_attempts", "error"]
+    matched = _snapshot(spark, "match_retries", payments.match_retries(retries, read_table(spark, root, "payments"))
+                        .select(*cols, "key", "timestamp"))
+    raw = _records(spark, root).filter(F.col("topic") == PAYMENT_RETRY).select("partition", "offset", "value")
+    orphans = matched.filter(F.col("error").isNotNull()).join(raw.dropDuplicates(["partition", "offset"]),
+                                                              ["partition", "offset"]).withColumn(
+        "topic", F.lit(PAYMENT_RETRY))
+    _append_dead_letters(spark, "match_retries",
+                         maintenance.dead_letter_records(orphans, "IllegalStateException"))
+    return matched.select(*cols)
 
 
 def first_attempt(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
@@ -262,22 +323,29 @@ def due_retries(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> Dat
     return payments.due_retries(_good(spark, root, [PAYMENT_RETRY]), ts(as_of))
 
 
-def backfill_payments(spark: SparkSession, root: str) -> DataFrame:
+def _merged_payments(spark: SparkSession, root: str) -> DataFrame:
     return payments.backfill_payments(read_table(spark, root, "payments"), read_table(spark, root, "payments_archive"))
 
 
+def backfill_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The merged payments table, written as a new table."""
+    return _snapshot(spark, "payments_merged", _merged_payments(spark, root))
+
+
 def orders_with_outcome(spark: SparkSession, root: str) -> DataFrame:
-    return payments.orders_with_outcome(read_table(spark, root, "order_store"), backfill_payments(spark, root))
+    return payments.orders_with_outcome(read_table(spark, root, "order_store"), _merged_payments(spark, root))
 
 
 # -------------------------------------------------------------- maintenance
 
 def purge_outbox(spark: SparkSession, root: str, as_of: str = END_OF_LOG, hours: int = 24) -> DataFrame:
-    return maintenance.purge_outbox(read_table(spark, root, "outbox_events"), ts(as_of), hours)
+    kept = maintenance.purge_outbox(read_table(spark, root, "outbox_events"), ts(as_of), hours)
+    return _snapshot(spark, "outbox_retained", kept)
 
 
 def expire_topics(spark: SparkSession, root: str, as_of: str = END_OF_LOG) -> DataFrame:
-    return maintenance.expire_topics(_records(spark, root), read_table(spark, root, "topic_retention"), ts(as_of))
+    kept = maintenance.expire_topics(_records(spark, root), read_table(spark, root, "topic_retention"), ts(as_of))
+    return _snapshot(spark, "topic_records_retained", kept, ["topic"])
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +394,7 @@ def payment_reconciliation(spark: SparkSession, root: str, as_of: str = SNAPSHOT
     placed = _good(spark, root, [ORDER_PLACED]).filter(F.col("timestamp") <= cutoff)
     decisions = _decisions(spark, root).filter(F.col("decided_at") <= cutoff)
     settled = payments.settle_payments(placed, decisions)
-    stored = payments.one_payment_per_order(backfill_payments(spark, root))
+    stored = payments.one_payment_per_order(_merged_payments(spark, root))
     return audits.payment_reconciliation(settled, stored)
 
 

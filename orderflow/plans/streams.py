@@ -138,9 +138,7 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
     stage writes a table under one run folder; the result lists each table
     with its row count (and the confirmed revenue).
     """
-    from orderflow.functions.ids import derived_uuid
     from orderflow.operators import analytics, notifications, orders as order_ops, payments
-    from orderflow.schemas import ORDER_FAILED, PAYMENT_PROCESSED, PAYMENT_RETRY
     from orderflow.sources import codec
     from orderflow.streaming.intake import route_outbox
 
@@ -157,26 +155,8 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
     settled.write.parquet(f"{run}/payments")
     settled = spark.read.parquet(f"{run}/payments")
 
-    emitted = payments.settlement_outbox(settled).join(
-        settled.select("order_id", "customer_id", "total_price", "transaction_id"), "order_id").join(
-        stored_orders.select("order_id", "items", "created_at"), "order_id")
-    topic = F.col("topic")
-    payload = F.when(topic == PAYMENT_RETRY, F.to_json(F.struct(
-        F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
-        codec.wire_items(F.col("items")).alias("items"), F.col("total_price").alias("totalPrice"),
-        F.col("attempts").alias("attempts")))).when(topic == PAYMENT_PROCESSED, F.to_json(F.struct(
-            F.col("order_id").alias("orderId"), F.col("transaction_id").alias("transactionId"),
-            F.col("customer_id").alias("customerId"), F.col("total_price").alias("totalPrice")))).otherwise(
-        F.to_json(F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
-                           F.lit(payments.FAILED_REASON).alias("reason"))))
-    event_id = derived_uuid("event:payment", F.col("order_id"), topic, F.coalesce(F.col("attempts"), F.lit(0)))
-    envelope = F.format_string('{"eventId":"%s","eventType":"%s","occurredAt":"%s","payload":%s,"schemaVersion":1}',
-                               event_id, topic, F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
-                               payload)
-    payment_outbox = emitted.select(
-        derived_uuid("outbox:payment", F.col("order_id"), topic, F.coalesce(F.col("attempts"), F.lit(0))).alias("id"),
-        topic.alias("aggregatetype"), F.col("order_id").alias("aggregateid"),
-        F.lit("Payment").alias("type"), envelope.alias("payload"), F.col("created_at").alias("createdat"))
+    payment_outbox = payments.settlement_tables(placed, read_table(spark, root, "charge_decisions"),
+                                                settled)["outbox"]
     route_outbox(payment_outbox).write.partitionBy("topic").parquet(f"{run}/log/payments")
 
     full_log = spark.read.parquet(f"{run}/log/placed", f"{run}/log/payments").select(

@@ -184,3 +184,28 @@ def test_payment_reconciliation_kinds(spark):
                                     ("o5", "RETRYING", 1)], "order_id string, status string, attempts int")
     got = {r.order_id: r.kind for r in audits.payment_reconciliation(settled, stored).collect()}
     assert got == {"o2": "status", "o3": "attempts", "o4": "not_stored", "o5": "not_settled"}
+
+
+def test_settlement_tables_round_trip(spark):
+    placed = placed_records(spark, 7)
+    dec = sequence_decisions(spark, SEQUENCES)
+    settled = payments.settle_payments(placed, dec)
+    t = payments.settlement_tables(placed, dec, settled)
+    out = t["outbox"]
+    recs = out.select(F.col("aggregatetype").alias("topic"), F.lit(0).alias("partition"),
+                      F.monotonically_increasing_id().alias("offset"), F.col("aggregateid").alias("key"),
+                      F.col("payload").alias("value"), F.col("createdat").alias("timestamp"),
+                      F.array().cast("array<struct<key:string,value:binary>>").alias("headers"))
+    decoded = codec.decode_events(recs).collect()
+    assert all(r.error is None for r in decoded)
+    got = sorted((r.order_id, r.topic, r.attempts) for r in decoded)
+    expected = []
+    for i, (status, attempts, charges, retries, terminal) in EXPECTED.items():
+        expected += [(uid(1, i), "payment-retry", j) for j in range(1, retries + 1)]
+        if terminal:
+            expected.append((uid(1, i), terminal, None))
+    assert got == sorted(expected)
+    keys = t["keys"].collect()
+    assert sorted(k.order_id for k in keys) == sorted(uid(1, i) for i, e in EXPECTED.items() if e[0] == "SUCCESS")
+    rows = {r.order_id: r for r in t["payments"].collect()}
+    assert rows[uid(1, 3)].charges == 3 and rows[uid(1, 3)].created_at == utc("2025-06-01T00:01:01Z")
