@@ -363,27 +363,49 @@ def settlement_tables(events: DataFrame, decisions: DataFrame, settled: DataFram
         settled.select("order_id", "customer_id", "total_price", "transaction_id", "charges"), "order_id")
     emitted = emitted.withColumn("attempt_no", F.coalesce(F.col("attempts"), F.col("charges")))
     emitted = emitted.join(counted, ["order_id", "attempt_no"], "left").join(items, "order_id", "left")
+    outbox = payment_outbox(emitted, "topic", "attempts", "decided_at")
     topic = F.col("topic")
-    retry = F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
-                     wire_items(F.col("items")).alias("items"), F.col("total_price").alias("totalPrice"),
-                     F.col("attempts").alias("attempts"))
-    processed = F.struct(F.col("order_id").alias("orderId"), F.col("transaction_id").alias("transactionId"),
-                         F.col("customer_id").alias("customerId"), F.col("total_price").alias("totalPrice"))
-    failed = F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
-                      F.lit(FAILED_REASON).alias("reason"))
-    names = {PAYMENT_RETRY: "PaymentRetry", PAYMENT_PROCESSED: "PaymentProcessed", ORDER_FAILED: "OrderFailed"}
-    n = F.coalesce(F.col("attempts"), F.lit(0))
-    parts = []
-    for t, payload in ((PAYMENT_RETRY, retry), (PAYMENT_PROCESSED, processed), (ORDER_FAILED, failed)):
-        sub = emitted.filter(topic == t)
-        parts.append(sub.select(
-            derived_uuid("outbox:payment", F.col("order_id"), topic, n).alias("id"),
-            topic.alias("aggregatetype"), F.col("order_id").alias("aggregateid"), F.lit(names[t]).alias("type"),
-            envelope_json(derived_uuid("event:payment", F.col("order_id"), topic, n), t, F.col("decided_at"),
-                          payload).alias("payload"),
-            F.col("decided_at").alias("createdat")))
-    outbox = parts[0].unionByName(parts[1]).unionByName(parts[2])
     keys = emitted.filter(topic == PAYMENT_PROCESSED).select(
         F.concat(F.lit(KEY_PREFIX), F.col("order_id")).alias("key"), "order_id",
         (F.col("decided_at") + F.make_interval(hours=F.lit(hours))).alias("expires_at"))
     return {"payments": rows, "outbox": outbox, "keys": keys}
+
+
+_PAYMENT_EVENT_NAMES = {PAYMENT_RETRY: "PaymentRetry", PAYMENT_PROCESSED: "PaymentProcessed", ORDER_FAILED: "OrderFailed"}
+
+
+def payment_outbox(df: DataFrame, topic_col: str, attempts_col: str, at_col: str) -> DataFrame:
+    """Outbox rows for payment events named by ``topic_col`` (null emits nothing).
+
+    ``df`` carries ``order_id, customer_id, total_price, transaction_id`` and,
+    for retries, ``items``.  Event and outbox ids derive from the order, the
+    topic and the retry counter, so a replay produces the same rows.
+    """
+    from orderflow.sources.codec import envelope_json, wire_items
+
+    from orderflow.schemas import ITEMS
+
+    for name, dtype in (("items", ITEMS), ("transaction_id", "string")):
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(dtype))
+    topic, n = F.col(topic_col), F.coalesce(F.col(attempts_col), F.lit(0))
+    payloads = {
+        PAYMENT_RETRY: F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
+                                wire_items(F.col("items")).alias("items"), F.col("total_price").alias("totalPrice"),
+                                F.col(attempts_col).alias("attempts")),
+        PAYMENT_PROCESSED: F.struct(F.col("order_id").alias("orderId"), F.col("transaction_id").alias("transactionId"),
+                                    F.col("customer_id").alias("customerId"), F.col("total_price").alias("totalPrice")),
+        ORDER_FAILED: F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
+                               F.lit(FAILED_REASON).alias("reason")),
+    }
+    parts = []
+    for t, payload in payloads.items():
+        sub = df.filter(topic == t)
+        parts.append(sub.select(
+            derived_uuid("outbox:payment", F.col("order_id"), topic, n).alias("id"),
+            topic.alias("aggregatetype"), F.col("order_id").alias("aggregateid"),
+            F.lit(_PAYMENT_EVENT_NAMES[t]).alias("type"),
+            envelope_json(derived_uuid("event:payment", F.col("order_id"), topic, n), t, F.col(at_col),
+                          payload).alias("payload"),
+            F.col(at_col).alias("createdat")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

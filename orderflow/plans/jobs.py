@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.ids import derived_uuid
 from orderflow.operators import analytics, audits, maintenance, monitoring, notifications, orders, payments
-from orderflow.operators.common import ts
+from orderflow.operators.common import first_per_key, ts
 from orderflow.operators.sketches import heavy_hitters
 from orderflow.schemas import LIVE_TOPICS, ORDER_PLACED, PAYMENT_PROCESSED, PAYMENT_RETRY
+from orderflow.session import run_folder
 from orderflow.sources import codec
+from orderflow.sources.store import commit_with_outbox, read_view
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import topic_scan as scan_topics
 
-from orderflow.session import run_folder
-from orderflow.sources.store import commit_with_outbox, read_view
-
 SNAPSHOT_AT = "2025-06-29T18:00:00Z"   # when the payments snapshot was taken
 END_OF_LOG = "2025-07-01T00:00:00Z"    # end of the log's span
 KEYS_AT = "2025-06-30T00:00:00Z"
@@ -73,7 +73,6 @@ def encode_events(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataF
 def outbox_rows(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
     placed = _good(spark, root, [ORDER_PLACED])
     encoded = codec.encode_events(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed")
-    from orderflow.functions.ids import derived_uuid
     return encoded.select(
         F.col("offset").alias("source_offset"), F.col("partition").alias("source_partition"),
         derived_uuid("outbox:export:order-placed", F.col("partition"), F.col("offset")).alias("id"),
@@ -299,23 +298,96 @@ def match_retries(spark: SparkSession, root: str) -> DataFrame:
     return matched.select(*cols)
 
 
-def first_attempt(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
-    gated = _gated(spark, root, as_of)
-    return payments.first_attempt(gated, read_table(spark, root, "payments"), _decisions(spark, root))
-
+def first_attempt(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, store: str | None = None) -> DataFrame:
+    """First charge of each gated order; payment rows, events and keys committed together.
 
-def retry_step(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, max_attempts: int = 3) -> DataFrame:
+    Duplicates (an order that already has a payment row) go to
+    ``order-placed.DLT`` instead.
+    """
+    store = store or f"{run_folder(spark, 'first_attempt')}/store"
+    gated = _gated(spark, root, as_of)
+    decisions = _decisions(spark, root)
+    result = payments.first_attempt(gated, read_table(spark, root, "payments"), decisions)
+    first = payments.counted_decisions(decisions.filter(F.col("attempt_no") == 1)).select(
+        "order_id", F.col("decided_at").alias("at"))
+    placed = gated.filter(F.col("topic") == ORDER_PLACED).select("order_id", "timestamp", "partition", "offset",
+                                                                 "items")
+    items = first_per_key(placed, ["order_id"], ["timestamp", "partition", "offset"]).select("order_id", "items")
+    charged = result.filter(F.col("emits").isNotNull()).join(first, "order_id").join(items, "order_id", "left") \
+        .withColumn("transaction_id", F.when(F.col("outcome") == "SUCCESS",
+                                             derived_uuid("transaction", F.col("order_id"))))
+    rows = charged.select(derived_uuid("payment", F.col("order_id")).alias("id"), "customer_id", "order_id",
+                          "transaction_id", F.col("outcome").alias("status"), "attempts",
+                          F.col("at").alias("created_at"), "total_price")
+    keys = charged.filter(F.col("outcome") == "SUCCESS").select(
+        F.concat(F.lit(payments.KEY_PREFIX), F.col("order_id")).alias("key"), "order_id",
+        (F.col("at") + F.make_interval(hours=F.lit(24))).alias("expires_at"))
+    commit_with_outbox(spark, store, {"result": (result, "order_id"), "payments": (rows, "order_id"),
+                                      "outbox": (payments.payment_outbox(charged, "emits", "attempts", "at"), "id"),
+                                      "keys": (keys, "order_id")})
+    dup = result.filter(F.col("outcome") == "duplicate").select("order_id")
+    raw = _records(spark, root).filter(F.col("topic") == ORDER_PLACED).select("topic", "partition", "offset", "key",
+                                                                             "value", "timestamp")
+    dead = raw.join(gated.select("partition", "offset", "order_id"), ["partition", "offset"]).join(dup, "order_id") \
+        .dropDuplicates(["partition", "offset"]).withColumn("error", F.concat(
+            F.lit("Payment already exists for orderId: "), F.col("order_id")))
+    _append_dead_letters(spark, "first_attempt", maintenance.dead_letter_records(dead, "DataIntegrityViolationException"))
+    return read_view(spark, store, "result")
+
+
+def retry_step(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, max_attempts: int = 3,
+               store: str | None = None) -> DataFrame:
+    """One retry transition per retry event; updated payment rows and events committed together."""
+    store = store or f"{run_folder(spark, 'retry_step')}/store"
     gated = _gated(spark, root, as_of).filter(F.col("topic") == PAYMENT_RETRY)
-    matched = payments.match_retries(gated, read_table(spark, root, "payments"))
-    return payments.retry_step(matched, _decisions(spark, root), max_attempts)
+    pays = read_table(spark, root, "payments")
+    matched = payments.match_retries(gated, pays)
+    decisions = _decisions(spark, root)
+    result = payments.retry_step(matched, decisions, max_attempts)
+    counted = payments.counted_decisions(decisions).select("order_id", F.col("attempt_no").alias("charge_no"),
+                                                           F.col("decided_at").alias("at"))
+    retry_items = first_per_key(gated.select("order_id", "attempts", "timestamp", "partition", "offset", "items"),
+                                ["order_id", "attempts"], ["timestamp", "partition", "offset"]).select(
+        "order_id", F.col("attempts").alias("event_attempts"), "items")
+    row = payments.one_payment_per_order(pays).select("order_id", "id", "customer_id", "total_price", "created_at",
+                                                      F.col("transaction_id").alias("_txn"))
+    moved = result.join(row, "order_id").join(counted, ["order_id", "charge_no"], "left").join(
+        retry_items, ["order_id", "event_attempts"], "left").withColumn(
+        "at", F.coalesce(F.col("at"), ts(as_of))).withColumn(
+        "transaction_id", F.when(F.col("new_status") == "SUCCESS",
+                                 F.coalesce(F.col("_txn"), derived_uuid("transaction", F.col("order_id")))))
+    changed = moved.filter(F.col("emits").isNotNull())
+    updates = changed.select("id", "customer_id", "order_id", "transaction_id", F.col("new_status").alias("status"),
+                             F.col("new_attempts").alias("attempts"), "created_at", "total_price")
+    updates = updates.withColumn("row_key", F.concat_ws(":", "order_id", "status", "attempts"))
+    events = payments.payment_outbox(changed.withColumn("event_attempts_out", F.col("new_attempts")), "emits",
+                                     "event_attempts_out", "at")
+    commit_with_outbox(spark, store, {"result": (result.withColumn(
+        "row_key", F.concat_ws(":", "order_id", F.col("event_attempts").cast("string"))), "row_key"),
+        "payments": (updates, "row_key"), "outbox": (events, "id")})
+    return read_view(spark, store, "result").select("order_id", "event_attempts", "charge_no", "new_status",
+                                                     "new_attempts", "emits")
+
+
+def _confirmed(spark: SparkSession, root: str) -> DataFrame:
+    return payments.confirm_payments(read_table(spark, root, "payments"), _decisions(spark, root))
 
 
-def confirm_payments(spark: SparkSession, root: str) -> DataFrame:
-    return payments.confirm_payments(read_table(spark, root, "payments"), _decisions(spark, root))
+def confirm_payments(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """PaymentProcessed events and 24 h keys for successful payments, committed together."""
+    store = store or f"{run_folder(spark, 'confirm_payments')}/store"
+    confirmed = _confirmed(spark, root)
+    at = confirmed.withColumn("at", F.col("expires_at") - F.make_interval(hours=F.lit(24))).withColumn(
+        "topic", F.lit(PAYMENT_PROCESSED)).withColumn("no_attempts", F.lit(None).cast("int"))
+    commit_with_outbox(spark, store, {
+        "confirmed": (confirmed, "order_id"),
+        "outbox": (payments.payment_outbox(at, "topic", "no_attempts", "at"), "id"),
+        "keys": (confirmed.select("key", "order_id", "expires_at"), "order_id")})
+    return read_view(spark, store, "confirmed")
 
 
 def idempotency_key_set(spark: SparkSession, root: str, as_of: str = KEYS_AT) -> DataFrame:
-    return payments.idempotency_key_set(read_table(spark, root, "payment_keys"), confirm_payments(spark, root),
+    return payments.idempotency_key_set(read_table(spark, root, "payment_keys"), _confirmed(spark, root),
                                         ts(as_of))
 
 
