@@ -105,3 +105,56 @@ def test_intake_stream_adds_each_request_once(spark, small, workdir):
     orders = read_view(spark, store, "orders")
     assert orders.count() == orders.select("order_id").distinct().count() == expected.filter(
         "status_code = 201").count()
+
+
+def test_topic_scan_stream_equals_batch(spark, small, workdir):
+    from orderflow.sources.topics import topic_scan
+    from orderflow.streaming.sinks import batch_log_writer, read_batch_log
+    recs = read_table(spark, small, "topic_records")
+    src, out = f"{workdir}/records", f"{workdir}/scan"
+    deliver(recs.filter(F.col("offset") < 50), src, 0)
+    deliver(recs.filter(F.col("offset") >= 50), src, 1)
+    topics = ["order-placed", "payment-processed"]
+    stream = topic_scan(spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(src), topics, 20)
+    run_until_idle(stream, batch_log_writer(f"{out}/log"), f"{out}/_checkpoint", "append")
+    got = read_batch_log(spark, f"{out}/log").drop("batch_id")
+    assert sorted_rows(got.drop("headers")) == sorted_rows(topic_scan(recs, topics, 20).drop("headers"))
+
+
+def test_relay_stream_restart_neither_loses_nor_repeats(spark, small, workdir):
+    from orderflow.streaming.sinks import read_batch_log
+    outbox = read_table(spark, small, "outbox_events")
+    src, log = f"{workdir}/outbox", f"{workdir}/log"
+    half = outbox.filter(F.pmod(F.xxhash64("id"), F.lit(2)) == 0)
+    deliver(half, src, 0)
+
+    def run():
+        stream = spark.readStream.schema(outbox.schema).parquet(src)
+        run_until_idle(intake.relay_records(stream), intake.relay_sink(log, partitions=4), f"{log}_ckpt", "append")
+
+    run()
+    deliver(outbox.subtract(half), src, 1)
+    run()
+    relayed = read_batch_log(spark, log)
+    assert relayed.count() == outbox.count() == relayed.select("outbox_id").distinct().count()
+    per_partition = relayed.groupBy("topic", "partition", "offset").count()
+    assert per_partition.filter("count > 1").count() == 0
+
+
+def test_notifications_stream_with_dead_letters(spark, small, workdir):
+    from orderflow.operators.notifications import notifications
+    from orderflow.streaming.sinks import read_batch_log
+    recs = read_table(spark, small, "topic_records")
+    src, out = f"{workdir}/records", f"{workdir}/notify"
+    deliver(recs.filter(F.col("offset") % 3 == 0), src, 0)
+
+    def run():
+        stream = spark.readStream.schema(recs.schema).parquet(src)
+        run_until_idle(intake.notification_inputs(stream), intake.notify_sink(out), f"{out}/_checkpoint", "append")
+
+    run()
+    deliver(recs.filter(F.col("offset") % 3 != 0), src, 1)
+    run()
+    messages = read_batch_log(spark, f"{out}/messages").drop("batch_id")
+    expected = notifications(codec.good_events(recs, ["order-failed", "payment-processed", "inventory-reserved"]))
+    assert sorted_rows(messages) == sorted_rows(expected)
