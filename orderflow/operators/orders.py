@@ -141,16 +141,17 @@ def order_outbox_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def accept_orders(requests: DataFrame) -> dict[str, DataFrame]:
+def accept_orders(requests: DataFrame, validated: DataFrame | None = None) -> dict[str, DataFrame]:
     """The whole intake step over a batch of requests.
 
     Returns ``decisions`` (one row per request: ``request_id, status_code,
     order_id, customer_id, total_price, created_at``), ``orders``,
     ``outbox``, ``receipts`` and ``rejections``.  Status 201 is accepted, 400
     a rule failure, 500 a request that cannot be bound (or whose total does
-    not fit the orders table).
+    not fit the orders table).  Pass ``validated`` (``validate_orders`` of the
+    same requests, e.g. persisted) to share it between the outputs.
     """
-    validated = validate_orders(requests)
+    validated = validated if validated is not None else validate_orders(requests)
     total = round_money(request_items_total(F.col("items")))
     decided = validated.withColumn("total_price", F.when(F.col("valid"), total))
     accepted = F.col("valid") & F.col("total_price").isNotNull()

@@ -348,8 +348,6 @@ def settlement_tables(events: DataFrame, decisions: DataFrame, settled: DataFram
     * ``keys``: ``idempotency:payment:<order>`` for each success, expiring
       ``hours`` after the approving charge.
     """
-    from orderflow.sources.codec import envelope_json, wire_items
-
     counted = counted_decisions(decisions).select("order_id", "attempt_no", "decided_at")
     first_charge = counted.filter(F.col("attempt_no") == 1).select("order_id", F.col("decided_at").alias("created_at"))
     rows = settled.join(first_charge, "order_id", "left").select(
@@ -381,31 +379,33 @@ def payment_outbox(df: DataFrame, topic_col: str, attempts_col: str, at_col: str
     for retries, ``items``.  Event and outbox ids derive from the order, the
     topic and the retry counter, so a replay produces the same rows.
     """
-    from orderflow.sources.codec import envelope_json, wire_items
-
     from orderflow.schemas import ITEMS
+    from orderflow.sources.codec import JSON_WRITE_OPTIONS, wire_items
 
     for name, dtype in (("items", ITEMS), ("transaction_id", "string")):
         if name not in df.columns:
             df = df.withColumn(name, F.lit(None).cast(dtype))
     topic, n = F.col(topic_col), F.coalesce(F.col(attempts_col), F.lit(0))
-    payloads = {
-        PAYMENT_RETRY: F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
-                                wire_items(F.col("items")).alias("items"), F.col("total_price").alias("totalPrice"),
-                                F.col(attempts_col).alias("attempts")),
-        PAYMENT_PROCESSED: F.struct(F.col("order_id").alias("orderId"), F.col("transaction_id").alias("transactionId"),
-                                    F.col("customer_id").alias("customerId"), F.col("total_price").alias("totalPrice")),
-        ORDER_FAILED: F.struct(F.col("order_id").alias("orderId"), F.col("customer_id").alias("customerId"),
-                               F.lit(FAILED_REASON).alias("reason")),
-    }
-    parts = []
-    for t, payload in payloads.items():
-        sub = df.filter(topic == t)
-        parts.append(sub.select(
-            derived_uuid("outbox:payment", F.col("order_id"), topic, n).alias("id"),
-            topic.alias("aggregatetype"), F.col("order_id").alias("aggregateid"),
-            F.lit(_PAYMENT_EVENT_NAMES[t]).alias("type"),
-            envelope_json(derived_uuid("event:payment", F.col("order_id"), topic, n), t, F.col(at_col),
-                          payload).alias("payload"),
-            F.col(at_col).alias("createdat")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    is_retry, is_processed, is_failed = topic == PAYMENT_RETRY, topic == PAYMENT_PROCESSED, topic == ORDER_FAILED
+    # One payload struct for the three kinds; fields a kind does not carry are null and left out of the JSON.
+    payload = F.struct(
+        F.col("order_id").alias("orderId"),
+        F.when(is_processed, F.col("transaction_id")).alias("transactionId"),
+        F.col("customer_id").alias("customerId"),
+        F.when(is_retry, wire_items(F.col("items"))).alias("items"),
+        F.when(~is_failed, F.col("total_price")).alias("totalPrice"),
+        F.when(is_retry, F.col(attempts_col)).alias("attempts"),
+        F.when(is_failed, F.lit(FAILED_REASON)).alias("reason"),
+    )
+    envelope = F.struct(
+        derived_uuid("event:payment", F.col("order_id"), topic, n).alias("eventId"),
+        topic.alias("eventType"), F.col(at_col).alias("occurredAt"), payload.alias("payload"),
+        F.lit(1).alias("schemaVersion"))
+    type_name = F.lit(None).cast("string")
+    for t, name in _PAYMENT_EVENT_NAMES.items():
+        type_name = F.when(topic == t, F.lit(name)).otherwise(type_name)
+    return df.filter(topic.isin(list(_PAYMENT_EVENT_NAMES))).select(
+        derived_uuid("outbox:payment", F.col("order_id"), topic, n).alias("id"),
+        topic.alias("aggregatetype"), F.col("order_id").alias("aggregateid"), type_name.alias("type"),
+        F.to_json(envelope, {**JSON_WRITE_OPTIONS, "ignoreNullFields": "true"}).alias("payload"),
+        F.col(at_col).alias("createdat"))

@@ -8,6 +8,9 @@ keyword arguments with the defaults used for the monthly reports.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,19 @@ def _snapshot(spark: SparkSession, name: str, df: DataFrame, partition_by: list[
     return spark.read.parquet(path).select(*df.columns)
 
 
+@contextmanager
+def _shared(df: DataFrame):
+    """Persist ``df`` while several outputs of one commit read it, then release it.
+
+    Memory-and-disk storage; a lost block is recomputed from lineage.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _append_dead_letters(spark: SparkSession, name: str, dead: DataFrame) -> None:
     """Append dead-letter records (record schema) to a log partitioned by topic."""
     dead.write.mode("append").partitionBy("topic").parquet(f"{run_folder(spark, name)}/dead_letters")
@@ -138,10 +154,12 @@ def accept_orders(spark: SparkSession, root: str, store: str | None = None) -> D
     from its request.  Returns one decision per request, read from the store.
     """
     store = store or f"{run_folder(spark, 'accept_orders')}/store"
-    out = orders.accept_orders(_requests(spark, root))
-    commit_with_outbox(spark, store, {"decisions": (out["decisions"], "request_id"),
-                                      "orders": (out["orders"], "order_id"), "outbox": (out["outbox"], "id"),
-                                      "rejections": (out["rejections"], "request_id")})
+    requests = _requests(spark, root)
+    with _shared(orders.validate_orders(requests)) as validated:
+        out = orders.accept_orders(requests, validated)
+        commit_with_outbox(spark, store, {"decisions": (out["decisions"], "request_id"),
+                                          "orders": (out["orders"], "order_id"), "outbox": (out["outbox"], "id"),
+                                          "rejections": (out["rejections"], "request_id")})
     return read_view(spark, store, "decisions")
 
 
@@ -251,12 +269,12 @@ def settle_payments(spark: SparkSession, root: str, max_attempts: int = 3, store
     Returns the settled payment per order, read back from the store.
     """
     store = store or f"{run_folder(spark, 'settle_payments')}/store"
-    placed = _good(spark, root, [ORDER_PLACED])
     decisions = _decisions(spark, root)
-    settled = payments.settle_payments(placed, decisions, max_attempts)
-    t = payments.settlement_tables(placed, decisions, settled)
-    commit_with_outbox(spark, store, {"settled": (settled, "order_id"), "payments": (t["payments"], "order_id"),
-                                      "outbox": (t["outbox"], "id"), "keys": (t["keys"], "order_id")})
+    with _shared(_good(spark, root, [ORDER_PLACED])) as placed, \
+            _shared(payments.settle_payments(placed, decisions, max_attempts)) as settled:
+        t = payments.settlement_tables(placed, decisions, settled)
+        commit_with_outbox(spark, store, {"settled": (settled, "order_id"), "payments": (t["payments"], "order_id"),
+                                          "outbox": (t["outbox"], "id"), "keys": (t["keys"], "order_id")})
     return read_view(spark, store, "settled")
 
 
