@@ -22,16 +22,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def commit_with_outbox(spark: SparkSession, path: str, parts: dict[str, tuple[DataFrame, str]],
-                       batch_id: int | None = None) -> None:
+                       batch_id: int | None = None, skip_stored: bool = True) -> None:
     """Append ``parts`` (kind -> (rows, key column)) to the store at ``path`` in one job.
 
     Keys already stored under the same kind are skipped.  With ``batch_id``
     (streaming micro-batches) rows are written under that batch, and a
     replayed batch first replaces its own earlier output, so a retried batch
-    neither loses nor repeats rows.
+    neither loses nor repeats rows.  ``skip_stored=False`` leaves the check
+    for already stored keys to the caller (who can bound it, as the streaming
+    intake does by receive time).
     """
     existing = None
-    if _exists(spark, path):
+    if skip_stored and _exists(spark, path):
         existing = spark.read.option("mergeSchema", "true").parquet(path)
         if batch_id is not None:
             existing = existing.filter(F.col("batch_id") < batch_id)
