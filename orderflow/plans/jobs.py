@@ -70,23 +70,28 @@ def _good(spark: SparkSession, root: str, topics=None, with_declared: bool = Fal
 
 def topic_scan(spark: SparkSession, root: str, topics=(ORDER_PLACED, PAYMENT_PROCESSED),
                from_offset: int = 100) -> DataFrame:
+    """Records of chosen topics from a start offset, every column unchanged, copies read once."""
     return scan_topics(_records(spark, root), topics, from_offset)
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed envelopes of the five live topics; malformed or incomplete values flagged 'corrupt'."""
     return codec.decode_events(_records(spark, root))
 
 
 def upgrade_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Good records with their envelope version (missing means 1) and whether it was declared."""
     return codec.upgrade_envelopes(codec.decode_events(_records(spark, root), with_declared=True))
 
 
 def encode_events(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
+    """Payment-processed events re-exported as envelope JSON with new, rerun-stable event ids."""
     processed = _good(spark, root, [PAYMENT_PROCESSED])
     return codec.encode_events(processed, PAYMENT_PROCESSED, ts(at), id_kind="export:payment-processed")
 
 
 def outbox_rows(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
+    """One order-placed outbox row per good order-placed record, payload as envelope JSON."""
     placed = _good(spark, root, [ORDER_PLACED])
     encoded = codec.encode_events(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed")
     return encoded.select(
@@ -97,6 +102,7 @@ def outbox_rows(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFra
 
 
 def orders_table_import(spark: SparkSession, root: str) -> DataFrame:
+    """The orders export with its items JSON parsed into a typed item array; bad rows flagged."""
     return codec.import_orders(read_table(spark, root, "order_store"))
 
 
@@ -106,10 +112,12 @@ def orders_table_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_version_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope versions per topic over the log, to follow producer upgrades."""
     return audits.schema_version_mix(_good(spark, root, with_declared=True))
 
 
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-lettered records per dead-letter topic and error class, with first and last time."""
     return maintenance.dead_letter_summary(_records(spark, root))
 
 
@@ -131,19 +139,23 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule failure of each counted request, and whether it could be bound at all."""
     return orders.validate_orders(_requests(spark, root)).select(
         "request_id", "customer_id", "valid", "bind_error", "errors")
 
 
 def rejection_report(spark: SparkSession, root: str) -> DataFrame:
+    """One error response (status, error class, message) per rejected request."""
     return orders.rejection_report(orders.validate_orders(_requests(spark, root)))
 
 
 def price_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Exact total of each valid request, rounded half-up to four decimals."""
     return orders.price_orders(orders.validate_orders(_requests(spark, root)))
 
 
 def place_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows (id, PENDING, items, total, creation time) for the valid requests."""
     return orders.place_orders(orders.validate_orders(_requests(spark, root)))
 
 
@@ -164,92 +176,113 @@ def accept_orders(spark: SparkSession, root: str, store: str | None = None) -> D
 
 
 def total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Placed orders whose stated total differs from the sum of their items."""
     return audits.total_mismatches(_good(spark, root, [ORDER_PLACED]))
 
 
 def relay_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stored orders never relayed or relayed more than once, and relayed orders never stored."""
     return audits.relay_gaps(read_table(spark, root, "order_store"), _records(spark, root))
 
 
 def unrelayed_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox rows whose event never reached its topic, for relay monitoring."""
     return audits.unrelayed_outbox(read_table(spark, root, "outbox_events"), _good(spark, root))
 
 
 # ---------------------------------------------------------------- analytics
 
 def drop_late(spark: SparkSession, root: str) -> DataFrame:
+    """Order-placed records flagged late (window closed before they arrived, zero grace)."""
     return analytics.drop_late(_records(spark, root))
 
 
 def orders_per_minute_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """On-time order-placed records per one-minute window and record key."""
     return analytics.orders_per_minute_by_key(analytics.drop_late(_records(spark, root)))
 
 
 def orders_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """On-time order-placed records per one-minute window."""
     return analytics.orders_per_minute(analytics.drop_late(_records(spark, root)))
 
 
 def current_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per key, the count of the latest window starting in the last minute before the newest record."""
     flagged = analytics.drop_late(_records(spark, root))
     as_of = flagged.filter(~F.col("late")).select(F.max("timestamp")).scalar()
     return analytics.current_minute(analytics.orders_per_minute_by_key(flagged), as_of)
 
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per line item of each good order-placed record."""
     return analytics.order_lines(_good(spark, root, [ORDER_PLACED]))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """All-time line items per product; quantity ignored, unsorted, unlimited."""
     return analytics.top_products(order_lines(spark, root))
 
 
 def top_products_ranked(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k most frequent products by line items, ranked."""
     return analytics.top_products_ranked(top_products(spark, root), k)
 
 
 def heavy_products_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Products holding at least 0.1% of all line items, from a bounded-memory summary."""
     return heavy_hitters(order_lines(spark, root), "product_id", support=0.001, error=0.0005)
 
 
 def outcome_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Payment-processed and order-failed records labelled SUCCESS and FAILED, merged."""
     return analytics.outcome_stream(_records(spark, root))
 
 
 def payment_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """All-time count of SUCCESS and FAILED outcomes."""
     return analytics.payment_outcomes(analytics.outcome_stream(_records(spark, root)))
 
 
 def confirmed_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Exact sum of payment-processed totals (0 when none)."""
     return analytics.confirmed_revenue(_good(spark, root, [PAYMENT_PROCESSED]))
 
 
 def processing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Line items ordered minus payment outcomes, the load-test poller's backlog figure."""
     return analytics.processing_lag(order_lines(spark, root), analytics.outcome_stream(_records(spark, root)))
 
 
 def notify_customers_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Customer messages for the good notifying events of the log, as a batch."""
     return notifications.notifications(_good(spark, root))
 
 
 # --------------------------------------------------------------- monitoring
 
 def slo_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per scenario: requests, exact p95/p99, error rate and pass/fail against the thresholds."""
     return monitoring.slo_report(read_table(spark, root, "http_requests"))
 
 
 def latency_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per scenario p50/p95/p99 latency with a bounded rank error."""
     return monitoring.latency_percentiles_approx(read_table(spark, root, "http_requests"))
 
 
 def request_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, failures and mean latency per scenario per second."""
     return monitoring.request_throughput(read_table(spark, root, "http_requests"))
 
 
 def lag_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative orders, payment outcomes, their difference and revenue every five seconds."""
     return monitoring.lag_trend(_good(spark, root))
 
 
 def peak_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """The largest backlog of the lag trend and when it first occurred."""
     return monitoring.peak_backlog(lag_trend(spark, root))
 
 
@@ -279,14 +312,17 @@ def settle_payments(spark: SparkSession, root: str, max_attempts: int = 3, store
 
 
 def settle_by_steps(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+    """Settlement by applying the retry transitions round by round until nothing changes."""
     return payments.settle_by_steps(_good(spark, root, [ORDER_PLACED]), _decisions(spark, root), max_attempts)
 
 
 def approval_by_charge(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement funnel: orders and amounts per final status and number of charges."""
     return payments.approval_by_charge(_settled(spark, root))
 
 
 def charge_approval_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Gateway approval rate per charge number."""
     return payments.charge_approval_rate(_decisions(spark, root))
 
 
@@ -297,6 +333,7 @@ def _gated(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 
 
 def skip_processed(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
+    """Payment events whose order has neither a live key nor a terminal payment."""
     return _gated(spark, root, as_of).select("topic", "partition", "offset", "order_id", "attempts")
 
 
@@ -405,11 +442,13 @@ def confirm_payments(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def idempotency_key_set(spark: SparkSession, root: str, as_of: str = KEYS_AT) -> DataFrame:
+    """Live idempotency keys at a time: stored plus confirmed, minus expired."""
     return payments.idempotency_key_set(read_table(spark, root, "payment_keys"), _confirmed(spark, root),
                                         ts(as_of))
 
 
 def due_retries(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
+    """Retry events split into due for their next charge and still waiting out the delay."""
     return payments.due_retries(_good(spark, root, [PAYMENT_RETRY]), ts(as_of))
 
 
@@ -423,22 +462,26 @@ def backfill_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_with_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored order with its payment status (orders stay PENDING)."""
     return payments.orders_with_outcome(read_table(spark, root, "order_store"), _merged_payments(spark, root))
 
 
 # -------------------------------------------------------------- maintenance
 
 def purge_outbox(spark: SparkSession, root: str, as_of: str = END_OF_LOG, hours: int = 24) -> DataFrame:
+    """Outbox rows within the retention window, written as a new snapshot."""
     kept = maintenance.purge_outbox(read_table(spark, root, "outbox_events"), ts(as_of), hours)
     return _snapshot(spark, "outbox_retained", kept)
 
 
 def expire_topics(spark: SparkSession, root: str, as_of: str = END_OF_LOG) -> DataFrame:
+    """Log records within their topic's retention, written as a new snapshot."""
     kept = maintenance.expire_topics(_records(spark, root), read_table(spark, root, "topic_retention"), ts(as_of))
     return _snapshot(spark, "topic_records_retained", kept, ["topic"])
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key, unique and not-null violations of the stored tables."""
     names = ["order_store", "outbox_events", "payments", "payments_archive"]
     return maintenance.constraint_violations({n: read_table(spark, root, n) for n in names})
 
@@ -446,18 +489,22 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- audits
 
 def event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event id: its first delivery and how many copies arrived."""
     return audits.event_dedup(_good(spark, root, LIVE_TOPICS))
 
 
 def order_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, its events across topics in time order."""
     return audits.order_timeline(_good(spark, root, LIVE_TOPICS))
 
 
 def settlement_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from an order's placement to its first payment outcome."""
     return audits.settlement_latency(_good(spark, root))
 
 
 def terminal_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with no terminal payment event, several, or both kinds."""
     return audits.terminal_event_audit(_good(spark, root))
 
 
@@ -489,4 +536,5 @@ def payment_reconciliation(spark: SparkSession, root: str, as_of: str = SNAPSHOT
 
 
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, payment outcomes and amounts."""
     return audits.customer_order_history(orders_with_outcome(spark, root))

@@ -27,6 +27,7 @@ def _records_stream(spark: SparkSession, root: str, max_files: int | None = None
 
 
 def live_views(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Keep the four live views current from the log read as a stream; return all their entries."""
     path = path or run_folder(spark, "live_views")
     views.run_live_views(spark, _records_stream(spark, root), path)
     return views.live_views_table(spark, path)
@@ -34,22 +35,26 @@ def live_views(spark: SparkSession, root: str, path: str | None = None) -> DataF
 
 def view_snapshot(spark: SparkSession, root: str, name: str = "top_products", key: str | None = None,
                   path: str | None = None) -> DataFrame:
+    """Bring one live view up to date and read its current entries (or one key's)."""
     path = path or run_folder(spark, "live_views")
     views.run_live_views(spark, _records_stream(spark, root), path, [name])
     return views.view_snapshot(spark, path, name, key)
 
 
 def top_products_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Product line-item counts kept by a stream across restarts."""
     snap = view_snapshot(spark, root, "top_products")
     return snap.select(F.col("key").alias("product_id"), "n")
 
 
 def payment_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """SUCCESS and FAILED counts kept by a stream across restarts."""
     snap = view_snapshot(spark, root, "payment_outcomes")
     return snap.select(F.col("key").alias("outcome"), "n")
 
 
 def confirmed_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Exact confirmed revenue kept by a stream across restarts."""
     return view_snapshot(spark, root, "confirmed_revenue")
 
 
@@ -76,6 +81,7 @@ def orders_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+    """Payments settled incrementally from the log and the gateway log read as streams."""
     path = run_folder(spark, "settle_payments_stream")
     # Minima ignore copies, so the records need no deduplication state here.
     placed = decode_events(_records_stream(spark, root), [ORDER_PLACED], dedupe=False).filter(
@@ -87,6 +93,7 @@ def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3
 
 
 def accept_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Requests accepted from a stream, each request once across micro-batches and restarts."""
     path = run_folder(spark, "accept_orders_stream")
     requests = read_table(spark, root, "order_requests", streaming=True)
     run_until_idle(requests, intake.intake_sink(spark, f"{path}/store"), f"{path}/_checkpoint", "append")
@@ -94,6 +101,7 @@ def accept_orders_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relay_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox rows relayed to log topics by a stream, each row exactly once."""
     path = run_folder(spark, "relay_outbox")
     outbox = read_table(spark, root, "outbox_events", streaming=True)
     run_until_idle(intake.relay_records(outbox), intake.relay_sink(f"{path}/log"), f"{path}/_checkpoint", "append")
@@ -102,6 +110,7 @@ def relay_outbox(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notify_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer messages rendered by a stream; undecodable records go to dead letters."""
     path = run_folder(spark, "notify_customers")
     decoded = intake.notification_inputs(_records_stream(spark, root))
     run_until_idle(decoded, intake.notify_sink(path), f"{path}/_checkpoint", "append")

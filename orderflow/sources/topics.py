@@ -44,3 +44,14 @@ def header_text(headers_col: str, key: str):
     """UTF-8 text of the first header named ``key``, or null."""
     matching = F.filter(F.col(headers_col), lambda h: h["key"] == F.lit(key))
     return F.decode(F.get(matching, 0)["value"], "UTF-8")
+
+
+def from_kafka(df: DataFrame) -> DataFrame:
+    """Records from Spark's Kafka source (batch or stream) in the record schema.
+
+    Key and value bytes are read as UTF-8 text; headers keep their bytes.
+    """
+    return df.select(
+        "topic", "partition", F.col("offset").cast("long").alias("offset"),
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        "timestamp", F.col("headers").cast("array<struct<key:string,value:binary>>").alias("headers"))
