@@ -20,16 +20,22 @@ def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def start_until_idle(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                     output_mode: str = "update", name: str | None = None) -> StreamingQuery:
+    """Start processing everything available now, in micro-batches; the query stops when done."""
+    w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    if name:
+        w = w.queryName(name)
+    return w.trigger(availableNow=True).start()
+
+
 def run_until_idle(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                    output_mode: str = "update", name: str | None = None) -> StreamingQuery:
     """Process everything available now, in micro-batches, then stop.
 
     Rerunning with the same ``checkpoint`` resumes where the last run ended.
     """
-    w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    if name:
-        w = w.queryName(name)
-    q = w.trigger(availableNow=True).start()
+    q = start_until_idle(stream, sink, checkpoint, output_mode, name)
     q.awaitTermination()
     return q
 

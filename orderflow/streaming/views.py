@@ -29,7 +29,7 @@ from orderflow.schemas import MONEY_SUM, ORDER_PLACED, PAYMENT_PROCESSED
 from orderflow.session import ship_package
 from orderflow.sources.codec import decode_events
 from orderflow.sources.topics import distinct_records
-from orderflow.streaming.sinks import batch_log_writer, read_batch_log, run_until_idle
+from orderflow.streaming.sinks import batch_log_writer, read_batch_log, start_until_idle
 
 VIEWS = ["orders_per_minute", "top_products", "payment_outcomes", "confirmed_revenue"]
 
@@ -106,11 +106,14 @@ def run_live_views(spark: SparkSession, records: DataFrame, path: str, views: li
     output under ``path/<view>/log``.
     """
     streams = view_streams(records)
-    for name in views or VIEWS:
+    running = []
+    for name in views or VIEWS:  # independent queries: run them side by side
         stream, mode = streams[name]
         log = f"{path}/{name}/log"
         sink = _minute_deltas(log) if name == "orders_per_minute" else batch_log_writer(log)
-        run_until_idle(stream, sink, f"{path}/{name}/_checkpoint", mode)
+        running.append(start_until_idle(stream, sink, f"{path}/{name}/_checkpoint", mode))
+    for q in running:
+        q.awaitTermination()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
