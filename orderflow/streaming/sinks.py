@@ -40,9 +40,50 @@ def run_until_idle(stream: DataFrame, sink: Callable[[DataFrame, int], None], ch
     return q
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _compacted_upto(spark: SparkSession, path: str) -> int | None:
+    p, fs = _fs_path(spark, f"{path.rstrip('/')}_compacted")
+    if not fs.exists(p):
+        return None
+    done = [st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("upto=")]
+    return max(int(n.split("=", 1)[1]) for n in done) if done else None
+
+
 def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
-    """All batches written by ``batch_log_writer``, with their ``batch_id``."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    """All batches written by ``batch_log_writer``, with their ``batch_id``.
+
+    After ``compact_batch_log`` the compacted base stands in for every batch
+    up to it, and only later batch folders are read (partition pruning).
+    """
+    upto = _compacted_upto(spark, path)
+    log = spark.read.option("mergeSchema", "true").parquet(path)
+    if upto is None:
+        return log
+    base = spark.read.parquet(f"{path.rstrip('/')}_compacted/upto={upto:020d}")
+    return base.unionByName(log.filter(F.col("batch_id") > upto))
+
+
+def compact_batch_log(spark: SparkSession, path: str, key: list[str], value_cols: list[str],
+                      how: str = "latest") -> int:
+    """Fold a batch log into one base: latest value per key, or the sum of deltas.
+
+    Returns the last batch id folded in.  Earlier batch folders stay in
+    place but are no longer read.
+    """
+    log = read_batch_log(spark, path)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if how == "latest":
+        merged = latest_per_key(log, key, value_cols)
+    else:
+        merged = log.groupBy(*key).agg(*[F.sum(c).alias(c) for c in value_cols])
+    merged.withColumn("batch_id", F.lit(upto).cast("int")).write.mode("overwrite").parquet(
+        f"{path.rstrip('/')}_compacted/upto={upto:020d}")
+    return upto
 
 
 def latest_per_key(log: DataFrame, key: list[str], value_cols: list[str]) -> DataFrame:

@@ -158,3 +158,25 @@ def test_notifications_stream_with_dead_letters(spark, small, workdir):
     messages = read_batch_log(spark, f"{out}/messages").drop("batch_id")
     expected = notifications(codec.good_events(recs, ["order-failed", "payment-processed", "inventory-reserved"]))
     assert sorted_rows(messages) == sorted_rows(expected)
+
+
+def test_compacted_view_reads_the_same(spark, small, workdir):
+    from orderflow.streaming.sinks import compact_batch_log
+    recs = read_table(spark, small, "topic_records")
+    src, path = f"{workdir}/records", f"{workdir}/views"
+    deliver(recs.filter(F.col("offset") < 40), src, 0)
+
+    def run():
+        stream = spark.readStream.schema(recs.schema).parquet(src)
+        views.run_live_views(spark, stream, path, ["top_products", "orders_per_minute"])
+
+    run()
+    compact_batch_log(spark, f"{path}/top_products/log", ["product_id"], ["n"], "latest")
+    compact_batch_log(spark, f"{path}/orders_per_minute/log", ["window_start", "key"], ["n"], "sum")
+    deliver(recs.filter(F.col("offset") >= 40), src, 1)
+    run()
+    good = codec.good_events(recs)
+    assert sorted_rows(views.view_snapshot(spark, path, "top_products")) == sorted_rows(
+        analytics.top_products(analytics.order_lines(good)))
+    assert sorted_rows(views.view_snapshot(spark, path, "orders_per_minute")) == sorted_rows(
+        analytics.orders_per_minute_by_key(analytics.drop_late(recs)))
