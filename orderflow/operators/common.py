@@ -64,3 +64,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def blocked_row_number(df: DataFrame, group_cols: list[str], time_col: str, tiebreak: list[str],
+                       block_us: int = 60_000_000, out: str = "offset") -> DataFrame:
+    """0-based position of each row within ``group_cols`` ordered by ``time_col`` then ``tiebreak``.
+
+    A plain ``row_number`` sorts a whole group in one task, so a hot group
+    (one busy log partition) would be one task.  Rows are cut into time
+    blocks of ``block_us``: rows per block are counted, a small window over
+    the block counts gives each block's starting position, and rows are
+    numbered within each block in parallel.
+    """
+    t = F.unix_micros(time_col)
+    d = df.withColumn("_blk", F.floor(t / F.lit(block_us)))
+    counts = d.groupBy(*group_cols, "_blk").agg(F.count(F.lit(1)).alias("_c"))
+    w_blocks = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*group_cols, "_blk", F.coalesce(F.sum("_c").over(w_blocks), F.lit(0)).alias("_start"))
+    d = d.join(starts, [*group_cols, "_blk"], "left")
+    w_rows = Window.partitionBy(*group_cols, "_blk").orderBy(time_col, *tiebreak)
+    return d.withColumn(out, (F.col("_start") + F.row_number().over(w_rows) - 1).cast("long")).drop("_blk", "_start")

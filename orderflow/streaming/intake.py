@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import orders as order_ops
+from orderflow.operators.common import blocked_row_number
 from orderflow.operators.maintenance import quarantine_dead_letters
 from orderflow.operators.notifications import MESSAGES, notifications
 from orderflow.sources.codec import decode_events
@@ -89,9 +90,9 @@ def relay_sink(log: str, partitions: int | None = None):
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         n = partitions or _default_partitions(batch)
-        w = Window.partitionBy("topic", "partition").orderBy("timestamp", "outbox_id")
-        ranked = batch.withColumn("partition", log_partition(F.col("key"), n)).withColumn(
-            "offset", F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.row_number().over(w) - 1)
+        parted = batch.withColumn("partition", log_partition(F.col("key"), n))
+        ranked = blocked_row_number(parted, ["topic", "partition"], "timestamp", ["outbox_id"], out="_pos")
+        ranked = ranked.withColumn("offset", F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("_pos")).drop("_pos")
         ranked.write.mode("overwrite").partitionBy("topic").parquet(f"{log}/batch_id={batch_id}")
 
     return sink
@@ -127,11 +128,11 @@ def route_outbox(outbox: DataFrame, partitions: int | None = None) -> DataFrame:
 
     The partition is a hash of the key, so all events of one order share a
     partition, and offsets rank rows by creation time within each topic and
-    partition.  ``partitions`` defaults to the session's shuffle partitions,
-    so the ranking spreads over as many tasks as the cluster is sized for.
+    partition.  ``partitions`` defaults to the session's shuffle partitions;
+    the ranking runs per time block, so even a hot partition spreads over
+    many tasks.
     """
     n = partitions or _default_partitions(outbox)
     recs = relay_records(outbox).withColumn("partition", log_partition(F.col("key"), n))
-    w = Window.partitionBy("topic", "partition").orderBy("timestamp", "outbox_id")
-    return recs.withColumn("offset", (F.row_number().over(w) - 1).cast("long")).select(
+    return blocked_row_number(recs, ["topic", "partition"], "timestamp", ["outbox_id"]).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "headers")

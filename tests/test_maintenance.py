@@ -62,3 +62,17 @@ def test_relay_gaps(spark):
     ], RECORDS)
     got = {r.order_id: (r.kind, r.records) for r in audits.relay_gaps(orders, recs).collect()}
     assert got == {"o2": ("repeated", 2), "o3": ("missing", 0), "o9": ("unknown", 1)}
+
+
+def test_blocked_row_number_equals_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from orderflow.operators.common import blocked_row_number
+    rows = [("t", i % 3, f"id{i:03d}", utc("2025-06-01T00:00:00Z") + timedelta(seconds=(i * 7) % 200))
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "topic string, partition int, outbox_id string, timestamp timestamp")
+    got = blocked_row_number(df, ["topic", "partition"], "timestamp", ["outbox_id"], block_us=30_000_000)
+    w = Window.partitionBy("topic", "partition").orderBy("timestamp", "outbox_id")
+    want = df.withColumn("offset", (F.row_number().over(w) - 1).cast("long"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
