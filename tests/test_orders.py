@@ -83,3 +83,21 @@ def test_outbox_row_carries_the_order(spark):
     assert row.aggregatetype == "order-placed" and row.type == "OrderPlaced"
     assert env["eventType"] == "order-placed" and env["payload"]["totalPrice"] == 30.0
     assert row.aggregateid == env["payload"]["orderId"]
+
+
+def test_every_request_is_accepted_or_rejected_once(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from orderflow.sources.tables import read_table
+    reqs = read_table(spark, os.path.join(data_dir, "sf0.001"), "order_requests")
+    out = orders.accept_orders(reqs)
+    decisions = out["decisions"]
+    n = reqs.select("request_id").distinct().count()
+    assert decisions.count() == n == decisions.select("request_id").distinct().count()
+    accepted = decisions.filter(F.col("status_code") == 201)
+    assert out["orders"].count() == accepted.count() == out["outbox"].count()
+    assert out["rejections"].count() == n - accepted.count()
+    assert decisions.filter(~F.col("status_code").isin(201, 400, 500)).count() == 0
+    assert accepted.filter(F.col("order_id").isNull() | F.col("total_price").isNull()).count() == 0
