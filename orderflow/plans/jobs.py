@@ -63,7 +63,17 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _good(spark: SparkSession, root: str, topics=None, with_declared: bool = False) -> DataFrame:
-    return codec.good_events(_records(spark, root), topics, with_declared=with_declared)
+    """Good events, copies of one log position kept (parsed in place, nothing shuffled).
+
+    Jobs whose result ignores repeats use this as is; the others deduplicate
+    their own narrow projection with ``_once``.
+    """
+    return codec.good_events(_records(spark, root), topics, with_declared=with_declared, dedupe=False)
+
+
+def _once(df: DataFrame) -> DataFrame:
+    """One row per log position: ``df`` keeps the position columns, and copies are identical."""
+    return df.distinct()
 
 
 # ------------------------------------------------------------------ sources
@@ -81,19 +91,20 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
 
 def upgrade_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Good records with their envelope version (missing means 1) and whether it was declared."""
-    return codec.upgrade_envelopes(codec.decode_events(_records(spark, root), with_declared=True))
+    decoded = codec.decode_events(_records(spark, root), dedupe=False, with_declared=True)
+    return _once(codec.upgrade_envelopes(decoded))
 
 
 def encode_events(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
     """Payment-processed events re-exported as envelope JSON with new, rerun-stable event ids."""
     processed = _good(spark, root, [PAYMENT_PROCESSED])
-    return codec.encode_events(processed, PAYMENT_PROCESSED, ts(at), id_kind="export:payment-processed")
+    return _once(codec.encode_events(processed, PAYMENT_PROCESSED, ts(at), id_kind="export:payment-processed"))
 
 
 def outbox_rows(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
     """One order-placed outbox row per good order-placed record, payload as envelope JSON."""
     placed = _good(spark, root, [ORDER_PLACED])
-    encoded = codec.encode_events(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed")
+    encoded = _once(codec.encode_events(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed"))
     return encoded.select(
         F.col("offset").alias("source_offset"), F.col("partition").alias("source_partition"),
         derived_uuid("outbox:export:order-placed", F.col("partition"), F.col("offset")).alias("id"),
@@ -113,7 +124,9 @@ def orders_table_export(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_version_mix(spark: SparkSession, root: str) -> DataFrame:
     """Envelope versions per topic over the log, to follow producer upgrades."""
-    return audits.schema_version_mix(_good(spark, root, with_declared=True))
+    versions = _good(spark, root, with_declared=True).select("topic", "partition", "offset", "timestamp",
+                                                             "schema_version", "declared")
+    return audits.schema_version_mix(_once(versions))
 
 
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +136,8 @@ def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable records, appended to their topic's dead-letter topic; good records are untouched."""
-    bad = maintenance.quarantine_dead_letters(codec.decode_events(_records(spark, root), with_declared=True))
+    decoded = codec.decode_events(_records(spark, root), dedupe=False, with_declared=True)
+    bad = _once(maintenance.quarantine_dead_letters(decoded))  # only the corrupt records cross a shuffle
     stored = _snapshot(spark, "quarantine", bad)
     ts_of = _records(spark, root).select(F.col("topic").alias("source_topic"), "partition", "offset", "timestamp")
     dead = stored.join(ts_of.dropDuplicates(["source_topic", "partition", "offset"]),
@@ -216,7 +230,7 @@ def current_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line item of each good order-placed record."""
-    return analytics.order_lines(_good(spark, root, [ORDER_PLACED]))
+    return _once(analytics.order_lines(_good(spark, root, [ORDER_PLACED])))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +260,8 @@ def payment_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def confirmed_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Exact sum of payment-processed totals (0 when none)."""
-    return analytics.confirmed_revenue(_good(spark, root, [PAYMENT_PROCESSED]))
+    processed = _good(spark, root, [PAYMENT_PROCESSED]).select("topic", "partition", "offset", "total_price")
+    return analytics.confirmed_revenue(_once(processed))
 
 
 def processing_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +271,7 @@ def processing_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def notify_customers_batch(spark: SparkSession, root: str) -> DataFrame:
     """Customer messages for the good notifying events of the log, as a batch."""
-    return notifications.notifications(_good(spark, root))
+    return _once(notifications.notifications(_good(spark, root)))
 
 
 # --------------------------------------------------------------- monitoring
@@ -278,7 +293,8 @@ def request_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_trend(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative orders, payment outcomes, their difference and revenue every five seconds."""
-    return monitoring.lag_trend(_good(spark, root))
+    events = _good(spark, root).select("topic", "partition", "offset", "timestamp", "total_price")
+    return monitoring.lag_trend(_once(events))
 
 
 def peak_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -334,13 +350,13 @@ def _gated(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 
 def skip_processed(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
     """Payment events whose order has neither a live key nor a terminal payment."""
-    return _gated(spark, root, as_of).select("topic", "partition", "offset", "order_id", "attempts")
+    return _once(_gated(spark, root, as_of).select("topic", "partition", "offset", "order_id", "attempts"))
 
 
 def match_retries(spark: SparkSession, root: str) -> DataFrame:
     """Retry events with their payment row; orphans are appended to ``payment-retry.DLT``."""
-    retries = _good(spark, root, [PAYMENT_RETRY]).select("topic", "partition", "offset", "key", "timestamp",
-                                                          "order_id", "attempts")
+    retries = _once(_good(spark, root, [PAYMENT_RETRY]).select("topic", "partition", "offset", "key", "timestamp",
+                                                                "order_id", "attempts"))
     cols = ["partition", "offset", "order_id", "attempts", "payment_id", "payment_status", "payment_attempts", "error"]
     matched = _snapshot(spark, "match_retries", payments.match_retries(retries, read_table(spark, root, "payments"))
                         .select(*cols, "key", "timestamp"))
@@ -449,7 +465,7 @@ def idempotency_key_set(spark: SparkSession, root: str, as_of: str = KEYS_AT) ->
 
 def due_retries(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) -> DataFrame:
     """Retry events split into due for their next charge and still waiting out the delay."""
-    return payments.due_retries(_good(spark, root, [PAYMENT_RETRY]), ts(as_of))
+    return _once(payments.due_retries(_good(spark, root, [PAYMENT_RETRY]), ts(as_of)))
 
 
 def _merged_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -490,7 +506,9 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per event id: its first delivery and how many copies arrived."""
-    return audits.event_dedup(_good(spark, root, LIVE_TOPICS))
+    events = _good(spark, root, LIVE_TOPICS).select("topic", "partition", "offset", "timestamp", "event_id",
+                                                    "order_id")
+    return audits.event_dedup(_once(events))
 
 
 def order_timeline(spark: SparkSession, root: str) -> DataFrame:

@@ -138,9 +138,17 @@ def decode_events(records: DataFrame, topics: Iterable[str] | None = None, *, de
     return checked.select(*cols)
 
 
-def good_events(records: DataFrame, topics: Iterable[str] | None = None, *, with_declared: bool = False) -> DataFrame:
-    """Only the good decoded records (corrupt and null values dropped)."""
-    ev = decode_events(records, topics, with_declared=with_declared)
+def good_events(records: DataFrame, topics: Iterable[str] | None = None, *, with_declared: bool = False,
+                dedupe: bool = True) -> DataFrame:
+    """Only the good decoded records (corrupt and null values dropped).
+
+    With ``dedupe=False`` copies of one log position are kept and each value
+    is parsed where it lies, with no shuffle.  Copies are identical, so a
+    caller can deduplicate its own narrow projection (keeping the position
+    columns) instead of shuffling raw values, or skip deduplication when its
+    result ignores repeats (minima, first row per key, distinct sets).
+    """
+    ev = decode_events(records, topics, dedupe=dedupe, with_declared=with_declared)
     return ev.filter(F.col("event_id").isNotNull())
 
 
