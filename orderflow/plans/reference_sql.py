@@ -514,3 +514,54 @@ SELECT customer_id, count(*) AS orders, count(*) FILTER (WHERE payment_status =
        min(created_at) AS first_order_at, max(created_at) AS last_order_at
 FROM o GROUP BY customer_id
 """
+
+ENVELOPE_VERSIONS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}
+SELECT topic, "partition", "offset", event_id, event_type, schema_version, declared FROM good
+"""
+
+SCANNED_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "key", value, timezone('UTC', "timestamp") AS "timestamp", headers
+FROM topic_records WHERE topic IN ('order-placed', 'payment-processed') AND "offset" >= 100
+"""
+
+RETAINED_RECORDS_SQL = """
+SELECT DISTINCT r.topic, r."partition", r."offset", r."key", r.value, timezone('UTC', r."timestamp") AS "timestamp",
+       r.headers
+FROM topic_records r LEFT JOIN topic_retention p ON p.topic = r.topic
+WHERE p.retention_ms IS NULL
+   OR r."timestamp" >= TIMESTAMPTZ '2025-07-01 00:00:00+00' - to_milliseconds(p.retention_ms)
+"""
+
+RELAYED_OUTBOX_SQL = """
+SELECT id AS outbox_id, aggregatetype AS topic, aggregateid AS "key", payload AS value, type AS event_type,
+       timezone('UTC', createdat) AS "timestamp"
+FROM outbox_events
+"""
+
+CUSTOMER_MESSAGES_SQL = f"""
+WITH {DECODED_EVENTS_CTE}
+SELECT topic, "partition", "offset", order_id, customer_id,
+       CASE topic WHEN 'order-failed' THEN 'Your order could not be processed. orderId='
+                  WHEN 'payment-processed' THEN 'Your payment was successful. orderId='
+                  ELSE 'Your order is confirmed. orderId=' END || order_id AS message
+FROM good WHERE topic IN ('order-failed', 'payment-processed', 'inventory-reserved')
+"""
+
+QUARANTINED_RECORDS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}
+SELECT topic AS source_topic, "partition", "offset", topic || '.DLT' AS dlt_topic, "key", value, 'corrupt' AS error
+FROM checked WHERE value IS NOT NULL AND NOT good
+"""
+
+ORDER_TIMELINES_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+e AS (SELECT topic, event_id, arg_min(order_id, occurred_at) AS order_id, min(occurred_at) AS occurred_at,
+             arg_min(attempts, occurred_at) AS attempts FROM good GROUP BY topic, event_id)
+SELECT order_id,
+       list({{'topic': topic, 'occurred_at': timezone('UTC', occurred_at), 'attempts': attempts}}
+            ORDER BY occurred_at, topic, event_id) AS events,
+       CAST(count(*) AS INTEGER) AS n_events, timezone('UTC', min(occurred_at)) AS first_at,
+       timezone('UTC', max(occurred_at)) AS last_at
+FROM e GROUP BY order_id
+"""

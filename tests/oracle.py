@@ -35,6 +35,8 @@ def norm(v):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(norm(x) for x in v.values())
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, bool) or v is None or isinstance(v, (int, str)):
         return v
     if hasattr(v, "asDict"):

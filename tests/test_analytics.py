@@ -130,3 +130,48 @@ def test_exact_percentiles_against_brute_force(spark):
             f = int(h)
             want = xs[f] + (h - f) * (xs[min(f + 1, len(xs) - 1)] - xs[f])
             assert abs(got[g][f"p{i}"] - want) < 1e-6, (g, q)
+
+
+def test_approximate_jobs_meet_their_bounds_on_generated_data(spark, data_dir):
+    import os
+
+    from orderflow.plans import jobs
+    from orderflow.sources.tables import read_table
+    root = os.path.join(data_dir, "sf0.01")
+    exact = {r.product_id: r.n for r in jobs.top_products(spark, root).collect()}
+    total = sum(exact.values())
+    heavy = {r.product_id: r.n for r in jobs.heavy_products_approx(spark, root).collect()}
+    for p, n in exact.items():
+        if n >= 0.001 * total:
+            assert p in heavy
+        if n < 0.0005 * total:
+            assert p not in heavy
+    assert all(abs(heavy[p] - exact[p]) <= 0.0005 * total for p in heavy)
+    requests = read_table(spark, root, "http_requests").collect()
+    approx = {r.scenario: r for r in jobs.latency_percentiles_approx(spark, root).collect()}
+    for scenario, row in approx.items():
+        xs = sorted(r.duration_ms for r in requests if r.scenario == scenario)
+        n = len(xs)
+        assert row.requests == n
+        for q, v in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            lo, hi = max(1, int((q - 0.01) * n)), min(n, -int(-(q + 0.01) * n // 1))
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert any(lo <= r <= hi for r in ranks), (scenario, q)
+
+
+def test_outbox_rows_payloads_decode_to_the_source_events(spark, data_dir):
+    import os
+
+    from orderflow.plans import jobs
+    root = os.path.join(data_dir, "sf0.01")
+    rows = jobs.outbox_rows(spark, root)
+    as_records = rows.select(F.col("aggregatetype").alias("topic"), F.col("source_partition").alias("partition"),
+                             F.col("source_offset").alias("offset"), F.col("aggregateid").alias("key"),
+                             F.col("payload").alias("value"), F.col("createdat").alias("timestamp"),
+                             F.array().cast("array<struct<key:string,value:binary>>").alias("headers"))
+    back = codec.good_events(as_records, [ORDER_PLACED]).select("partition", "offset", "order_id", "customer_id",
+                                                                "items", "total_price")
+    source = codec.good_events(jobs._records(spark, root), [ORDER_PLACED]).select(
+        "partition", "offset", "order_id", "customer_id", "items", "total_price")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, source.collect()))
+    assert rows.select("id").distinct().count() == rows.count()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from orderflow.plans import jobs
+from orderflow.plans import jobs, streams
 from orderflow.plans import reference_sql as sql
 from tests.oracle import differences
 
@@ -50,6 +50,16 @@ CHECKS = {
     "accept_orders": (jobs.accept_orders, sql.REQUEST_DECISIONS_SQL),
     "top_products_from_requests": (jobs.top_products_from_requests, sql.ACCEPTED_ITEMS_PER_PRODUCT_SQL),
     "customer_order_history": (jobs.customer_order_history, sql.CUSTOMER_ORDER_HISTORY_SQL),
+    "decode_events": (jobs.decode_events, sql.DECODE_STATUS_SQL),
+    "upgrade_envelopes": (jobs.upgrade_envelopes, sql.ENVELOPE_VERSIONS_SQL),
+    "topic_scan": (jobs.topic_scan, sql.SCANNED_RECORDS_SQL),
+    "expire_topics": (jobs.expire_topics, sql.RETAINED_RECORDS_SQL),
+    "notify_customers": (jobs.notify_customers_batch, sql.CUSTOMER_MESSAGES_SQL),
+    "quarantine_dead_letters": (jobs.quarantine_dead_letters, sql.QUARANTINED_RECORDS_SQL),
+    "order_timeline": (jobs.order_timeline, sql.ORDER_TIMELINES_SQL),
+    "relay_outbox": (streams.relay_outbox, sql.RELAYED_OUTBOX_SQL),
+    "notify_customers_stream": (streams.notify_customers, sql.CUSTOMER_MESSAGES_SQL),
+    "settle_payments_stream": (streams.settle_payments_stream, sql.SETTLED_PAYMENTS_SQL),
 }
 
 
