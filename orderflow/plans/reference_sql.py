@@ -19,6 +19,14 @@ def _money(expr: str) -> str:
     return f"(json_type(j, '{expr}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR (json_type(j, '{expr}') = 'VARCHAR' AND TRY_CAST(j->>'{expr}' AS DECIMAL(19,4)) IS NOT NULL))"
 
 
+def _name_uuid(key_sql: str) -> str:
+    """Name-based id: MD5 of the key text laid out as a version-3 UUID (same rule as the jobs)."""
+    h = f"md5({key_sql})"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-3' || substr({h}, 14, 3) || '-' || "
+            f"substr('89ab', CAST(('0x' || substr({h}, 17, 1))::INTEGER % 4 AS INTEGER) + 1, 1) || "
+            f"substr({h}, 18, 3) || '-' || substr({h}, 21, 12))")
+
+
 def _int(expr: str) -> str:
     return f"json_type(j, '{expr}') IN ('UBIGINT', 'BIGINT')"
 
@@ -493,6 +501,7 @@ WITH v AS ({VALIDATED_REQUESTS_SQL}),
 t AS (SELECT *, CAST(round(list_sum(list_transform(items, lambda x: x.price_per_item * x.quantity)), 4) AS DECIMAL(19,4)) AS total
       FROM v)
 SELECT request_id, CASE WHEN valid THEN 201 WHEN bind_error THEN 500 ELSE 400 END AS status_code,
+       CASE WHEN valid THEN {_name_uuid("'order:' || request_id")} END AS order_id,
        CASE WHEN valid THEN customer_id END AS customer_id, CASE WHEN valid THEN total END AS total_price,
        CASE WHEN valid THEN timezone('UTC', received_at) END AS created_at
 FROM t
@@ -565,3 +574,56 @@ SELECT order_id,
        timezone('UTC', max(occurred_at)) AS last_at
 FROM e GROUP BY order_id
 """
+
+_GATE_CTE = """
+blocked AS (
+  SELECT order_id FROM payment_keys WHERE expires_at > TIMESTAMPTZ '2025-06-29 18:00:00+00'
+  UNION SELECT order_id FROM payments WHERE status IN ('SUCCESS', 'FAILED')
+),
+gated AS (SELECT * FROM good WHERE topic IN ('order-placed', 'payment-retry')
+          AND NOT EXISTS (SELECT 1 FROM blocked b WHERE b.order_id = good.order_id)),
+counted AS (
+  SELECT order_id, attempt_no, arg_min(approved, (decided_at, NOT approved)) AS ok
+  FROM charge_decisions GROUP BY order_id, attempt_no
+)"""
+
+FIRST_CHARGES_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {_GATE_CTE},
+o AS (SELECT order_id, arg_min(customer_id, ("timestamp", "partition", "offset")) AS customer_id,
+             arg_min(total_price, ("timestamp", "partition", "offset")) AS total_price
+      FROM gated WHERE topic = 'order-placed' GROUP BY order_id),
+has AS (SELECT DISTINCT order_id FROM payments),
+d1 AS (SELECT order_id, ok FROM counted WHERE attempt_no = 1)
+SELECT o.order_id, o.customer_id, o.total_price,
+       CASE WHEN has.order_id IS NOT NULL THEN 'duplicate' WHEN d1.ok THEN 'SUCCESS' WHEN NOT d1.ok THEN 'RETRYING'
+            ELSE 'waiting' END AS outcome,
+       CASE WHEN has.order_id IS NULL AND d1.ok IS NOT NULL THEN 1 END AS attempts,
+       CASE WHEN has.order_id IS NOT NULL THEN NULL WHEN d1.ok THEN 'payment-processed'
+            WHEN NOT d1.ok THEN 'payment-retry' END AS emits
+FROM o LEFT JOIN has ON has.order_id = o.order_id LEFT JOIN d1 ON d1.order_id = o.order_id
+"""
+
+RETRY_TRANSITIONS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {_GATE_CTE},
+p AS (SELECT order_id, arg_min(status, (created_at, id)) AS payment_status,
+             arg_min(attempts, (created_at, id)) AS payment_attempts FROM payments GROUP BY order_id),
+m AS (SELECT DISTINCT g.order_id, g.attempts AS a, p.payment_status, p.payment_attempts
+      FROM gated g JOIN p ON p.order_id = g.order_id WHERE g.topic = 'payment-retry')
+SELECT m.order_id, m.a AS event_attempts, CASE WHEN m.a < 3 THEN m.a + 1 END AS charge_no,
+       CASE WHEN m.a >= 3 THEN 'FAILED' WHEN c.ok THEN 'SUCCESS' WHEN NOT c.ok THEN 'RETRYING'
+            ELSE m.payment_status END AS new_status,
+       CASE WHEN m.a >= 3 OR c.ok OR c.ok IS NULL THEN m.payment_attempts ELSE m.a + 1 END AS new_attempts,
+       CASE WHEN m.a >= 3 THEN 'order-failed' WHEN c.ok THEN 'payment-processed' WHEN NOT c.ok THEN 'payment-retry'
+       END AS emits
+FROM m LEFT JOIN counted c ON c.order_id = m.order_id AND c.attempt_no = m.a + 1 AND m.a < 3
+"""
+
+PLACED_ORDERS_SQL = f"""
+SELECT request_id, {_name_uuid("'order:' || request_id")} AS order_id, customer_id, 'PENDING' AS status,
+       list_transform(items, lambda x: {{'product_id': lower(x.product_id), 'quantity': x.quantity,
+                                         'price_per_item': CAST(x.price_per_item AS DECIMAL(19,4))}}) AS items,
+       CAST(round(list_sum(list_transform(items, lambda x: x.price_per_item * x.quantity)), 4) AS DECIMAL(19,4))
+         AS total_price,
+       timezone('UTC', received_at) AS created_at
+FROM ({VALIDATED_REQUESTS_SQL}) WHERE valid
+"""

@@ -58,6 +58,9 @@ CHECKS = {
     "quarantine_dead_letters": (jobs.quarantine_dead_letters, sql.QUARANTINED_RECORDS_SQL),
     "order_timeline": (jobs.order_timeline, sql.ORDER_TIMELINES_SQL),
     "relay_outbox": (streams.relay_outbox, sql.RELAYED_OUTBOX_SQL),
+    "first_attempt": (jobs.first_attempt, sql.FIRST_CHARGES_SQL),
+    "place_orders": (jobs.place_orders, sql.PLACED_ORDERS_SQL),
+    "retry_step": (jobs.retry_step, sql.RETRY_TRANSITIONS_SQL),
     "notify_customers_stream": (streams.notify_customers, sql.CUSTOMER_MESSAGES_SQL),
     "settle_payments_stream": (streams.settle_payments_stream, sql.SETTLED_PAYMENTS_SQL),
 }
