@@ -118,6 +118,7 @@ def orders_table_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_table_export(spark: SparkSession, root: str) -> DataFrame:
+    """Orders exported with items as JSON text in event form, written as a new table."""
     export = codec.export_orders(codec.import_orders(read_table(spark, root, "order_store")))
     return _snapshot(spark, "orders_export", export)
 

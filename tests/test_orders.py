@@ -101,3 +101,21 @@ def test_every_request_is_accepted_or_rejected_once(spark, data_dir):
     assert out["rejections"].count() == n - accepted.count()
     assert decisions.filter(~F.col("status_code").isin(201, 400, 500)).count() == 0
     assert accepted.filter(F.col("order_id").isNull() | F.col("total_price").isNull()).count() == 0
+
+
+def test_store_commit_is_all_or_nothing_per_key_and_replay_adds_nothing(spark, workdir):
+    from orderflow.sources.store import commit_with_outbox, read_view
+    rows = [("r1", T0, C, [(P1, 2, "10.00")]), ("r2", T0, C, []), ("r3", T0, C, [(P2, 1, "5")])]
+    out = orders.accept_orders(requests_df(spark, rows))
+    parts = {"orders": (out["orders"], "order_id"), "outbox": (out["outbox"], "id"),
+             "rejections": (out["rejections"], "request_id")}
+    store = f"{workdir}/store"
+    commit_with_outbox(spark, store, parts)
+    first = {k: read_view(spark, store, k).count() for k in parts}
+    commit_with_outbox(spark, store, parts)  # a replay of the same input
+    again = {k: read_view(spark, store, k).count() for k in parts}
+    assert first == again == {"orders": 2, "outbox": 2, "rejections": 1}
+    more = orders.accept_orders(requests_df(spark, rows + [("r4", T0, C, [(P1, 1, "1")])]))
+    commit_with_outbox(spark, store, {"orders": (more["orders"], "order_id"), "outbox": (more["outbox"], "id"),
+                                      "rejections": (more["rejections"], "request_id")})
+    assert read_view(spark, store, "orders").count() == read_view(spark, store, "outbox").count() == 3
