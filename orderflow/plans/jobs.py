@@ -538,7 +538,8 @@ def top_products_from_requests(spark: SparkSession, root: str) -> DataFrame:
     from orderflow.streaming.intake import route_outbox
     accepted = orders.accept_orders(_requests(spark, root))
     records = route_outbox(accepted["outbox"])
-    good = codec.good_events(records, [ORDER_PLACED])
+    # The relay writes one record per outbox row: positions are unique, nothing to deduplicate.
+    good = codec.good_events(records, [ORDER_PLACED], dedupe=False)
     return analytics.top_products(analytics.order_lines(good))
 
 

@@ -159,7 +159,7 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
     route_outbox(read_view(spark, f"{run}/store", "outbox")).write.partitionBy("topic").parquet(f"{run}/log/placed")
 
     log = spark.read.parquet(f"{run}/log/placed")
-    placed = codec.good_events(log, [ORDER_PLACED])
+    placed = codec.good_events(log, [ORDER_PLACED], dedupe=False)  # relayed here: one record per outbox row
     settled = payments.settle_payments(placed, read_table(spark, root, "charge_decisions"), max_attempts)
     settled.write.parquet(f"{run}/payments")
     settled = spark.read.parquet(f"{run}/payments")
@@ -170,7 +170,7 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
 
     full_log = spark.read.parquet(f"{run}/log/placed", f"{run}/log/payments").select(
         "topic", "partition", "offset", "key", "value", "timestamp", "headers")
-    good = codec.good_events(full_log)
+    good = codec.good_events(full_log, dedupe=False)
     notifications.notifications(good).write.parquet(f"{run}/notifications")
     flagged = analytics.drop_late(full_log)
     aggregates = {
