@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 from orderflow.schemas import RECORD_KEY, RECORDS
 
 
-def distinct_records(records: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_records(records: DataFrame, key: list[str] | None = None, horizon: str | None = None) -> DataFrame:
     """One row per record: copies of one log position collapse to one.
 
     Copies are identical rows, so a batch uses a hash ``distinct`` over the
     columns the caller kept (partial aggregation first, so only locally
     distinct rows cross the shuffle).  A stream keeps only the position key
-    in its deduplication state.
+    in its deduplication state; by default that state is kept for ever
+    (exact).  With ``horizon`` (e.g. ``"1 day"``) a stream deduplicates within
+    an event-time watermark on ``timestamp`` instead: state stays bounded, and
+    records more than ``horizon`` behind the newest one are dropped as late.
     """
     if records.isStreaming:
+        if horizon:
+            return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(key or RECORD_KEY)
         return records.dropDuplicates(key or RECORD_KEY)
     return records.distinct()
 

@@ -180,3 +180,17 @@ def test_compacted_view_reads_the_same(spark, small, workdir):
         analytics.top_products(analytics.order_lines(good)))
     assert sorted_rows(views.view_snapshot(spark, path, "orders_per_minute")) == sorted_rows(
         analytics.orders_per_minute_by_key(analytics.drop_late(recs)))
+
+
+def test_bounded_stream_dedup_matches_batch_within_horizon(spark, small, workdir):
+    from orderflow.sources.topics import distinct_records
+    from orderflow.streaming.sinks import batch_log_writer, read_batch_log
+    recs = read_table(spark, small, "topic_records").select("topic", "partition", "offset", "timestamp")
+    src, out = f"{workdir}/records", f"{workdir}/dedup"
+    deliver(recs, src, 0)
+    deliver(recs.limit(50), src, 1)  # redelivered copies in a later file
+    stream = distinct_records(spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(src),
+                              horizon="3650 days")
+    run_until_idle(stream, batch_log_writer(f"{out}/log"), f"{out}/_checkpoint", "append")
+    got = read_batch_log(spark, f"{out}/log").drop("batch_id")
+    assert sorted_rows(got) == sorted_rows(recs.distinct())
