@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.ids import derived_uuid, is_uuid
 from orderflow.schemas import (
     CORRUPT_COLUMN, EVENTS, INVENTORY_RESERVED, LIVE_TOPICS, ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED,
-    PAYMENT_RETRY, REQUIRED_FIELDS, WIRE_ENVELOPE, WIRE_ITEM,
+    PAYMENT_RETRY, REQUIRED_FIELDS, WIRE_ENVELOPE,
 )
 from orderflow.sources.topics import distinct_records
 

@@ -109,3 +109,11 @@ def test_orders_table_import_and_export_round_trip(spark):
     assert imported[0].bad is False and imported[1].bad is True and imported[1].items is None
     exported = codec.export_orders(codec.import_orders(store).filter("not bad")).collect()[0]
     assert exported.item_count == 2 and '"pricePerItem":10.0000' in exported.items_json
+
+
+def test_decoded_columns_follow_the_declared_event_schema(spark):
+    df = records_df(spark, [(ORDER_PLACED, 0, 0, ORDER, None, "2024-01-01T00:00:11Z")])
+    out = codec.decode_events(df)
+    assert out.columns == codec.EVENT_COLUMNS
+    from orderflow.schemas import EVENTS
+    assert [f.dataType.simpleString() for f in out.schema.fields] == [f.dataType.simpleString() for f in EVENTS.fields]
