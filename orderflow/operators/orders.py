@@ -18,6 +18,7 @@ from orderflow.operators.common import first_per_key
 from orderflow.schemas import MONEY, ORDER_PLACED, PAYLOAD_NAMES
 from orderflow.sources.codec import envelope_json, wire_items
 
+# Validation and error texts as clients receive them.
 EMPTY_ITEMS = "items: must not be empty"
 QUANTITY_MIN = "must be greater than or equal to 1"
 PRICE_MIN = "must be greater than or equal to 0.01"

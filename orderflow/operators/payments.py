@@ -24,6 +24,7 @@ from orderflow.functions.ids import derived_uuid
 from orderflow.operators.common import first_per_key, ts
 from orderflow.schemas import MONEY_SUM, ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED, PAYMENT_RETRY
 
+# Terminal payment statuses, the idempotency key prefix, and the reason carried by order-failed events.
 TERMINAL = ["SUCCESS", "FAILED"]
 KEY_PREFIX = "idempotency:payment:"
 FAILED_REASON = "Order processing failed"

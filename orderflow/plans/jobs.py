@@ -366,7 +366,7 @@ def match_retries(spark: SparkSession, root: str) -> DataFrame:
                                                               ["partition", "offset"]).withColumn(
         "topic", F.lit(PAYMENT_RETRY))
     _append_dead_letters(spark, "match_retries",
-                         maintenance.dead_letter_records(orphans, "IllegalStateException"))
+                         maintenance.dead_letter_records(orphans, "NoPaymentFound"))
     return matched.select(*cols)
 
 
@@ -403,7 +403,7 @@ def first_attempt(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, stor
     dead = raw.join(gated.select("partition", "offset", "order_id"), ["partition", "offset"]).join(dup, "order_id") \
         .dropDuplicates(["partition", "offset"]).withColumn("error", F.concat(
             F.lit("Payment already exists for orderId: "), F.col("order_id")))
-    _append_dead_letters(spark, "first_attempt", maintenance.dead_letter_records(dead, "DataIntegrityViolationException"))
+    _append_dead_letters(spark, "first_attempt", maintenance.dead_letter_records(dead, "DuplicatePayment"))
     return read_view(spark, store, "result")
 
 
