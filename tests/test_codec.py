@@ -117,3 +117,17 @@ def test_decoded_columns_follow_the_declared_event_schema(spark):
     assert out.columns == codec.EVENT_COLUMNS
     from orderflow.schemas import EVENTS
     assert [f.dataType.simpleString() for f in out.schema.fields] == [f.dataType.simpleString() for f in EVENTS.fields]
+
+
+def test_kafka_shaped_records_decode(spark):
+    from datetime import datetime
+
+    from orderflow.sources.topics import from_kafka
+    value = envelope(ORDER_PLACED, placed_payload(ORDER, CUSTOMER, [(PRODUCT, 1, "2.50")], "2.50"), uid(4, 1))
+    kafka = spark.createDataFrame(
+        [(ORDER.encode(), value.encode(), ORDER_PLACED, 3, 7, datetime(2024, 1, 1), 0, [("id", b"x")])],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int, headers array<struct<key:string,value:binary>>")
+    row = codec.decode_events(from_kafka(kafka)).collect()[0]
+    assert (row.partition, row.offset, row.order_id, row.error) == (3, 7, ORDER, None)
+    assert row.total_price == Decimal("2.5000")
