@@ -116,3 +116,16 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dead_letters(decoded: DataFrame, error_class: str = "DeserializationException") -> tuple[DataFrame, DataFrame]:
+    """Split decoded records into good events and dead-letter records.
+
+    ``decoded`` comes from ``decode_events(..., with_declared=True)`` (it
+    keeps the original value).  Good records continue unchanged; corrupt ones
+    become records of ``<topic>.DLT`` with key, value and the cause in their
+    headers.  Null values are neither.
+    """
+    good = decoded.filter(F.col("event_id").isNotNull())
+    bad = decoded.filter(F.col("error") == "corrupt")
+    return good, dead_letter_records(bad, error_class)

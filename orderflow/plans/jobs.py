@@ -104,12 +104,7 @@ def encode_events(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataF
 def outbox_rows(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
     """One order-placed outbox row per good order-placed record, payload as envelope JSON."""
     placed = _good(spark, root, [ORDER_PLACED])
-    encoded = _once(codec.encode_events(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed"))
-    return encoded.select(
-        F.col("offset").alias("source_offset"), F.col("partition").alias("source_partition"),
-        derived_uuid("outbox:export:order-placed", F.col("partition"), F.col("offset")).alias("id"),
-        F.lit(ORDER_PLACED).alias("aggregatetype"), F.col("order_id").alias("aggregateid"),
-        F.lit("OrderPlaced").alias("type"), F.col("value").alias("payload"), ts(at).alias("createdat"))
+    return _once(codec.outbox_rows(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed"))
 
 
 def orders_table_import(spark: SparkSession, root: str) -> DataFrame:

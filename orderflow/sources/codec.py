@@ -247,3 +247,31 @@ def export_orders(orders: DataFrame) -> DataFrame:
 
 
 EVENT_COLUMNS = EVENTS.fieldNames()
+
+
+def outbox_rows(events: DataFrame, topic: str, at, id_kind: str | None = None) -> DataFrame:
+    """One outbox row per decoded event of ``topic`` (order-placed or payment-processed).
+
+    ``aggregatetype`` is the topic, ``aggregateid`` the order id, ``type``
+    the payload name and ``payload`` the envelope JSON; ids derive from the
+    source position, so reruns write the same rows.
+    """
+    from orderflow.schemas import PAYLOAD_NAMES
+
+    at_col = F.lit(at).cast("timestamp") if not isinstance(at, Column) else at
+    kind = id_kind or f"export:{topic}"
+    encoded = encode_events(events, topic, at_col, id_kind=kind)
+    return encoded.select(
+        F.col("offset").alias("source_offset"), F.col("partition").alias("source_partition"),
+        derived_uuid(f"outbox:{kind}", F.col("partition"), F.col("offset")).alias("id"),
+        F.lit(topic).alias("aggregatetype"), F.col("order_id").alias("aggregateid"),
+        F.lit(PAYLOAD_NAMES[topic]).alias("type"), F.col("value").alias("payload"), at_col.alias("createdat"))
+
+
+def orders_table_io(orders: DataFrame, direction: str) -> DataFrame:
+    """Convert a whole orders table: ``"import"`` parses items JSON, ``"export"`` writes it."""
+    if direction == "import":
+        return import_orders(orders)
+    if direction == "export":
+        return export_orders(orders)
+    raise ValueError(f"direction must be 'import' or 'export', not {direction!r}")

@@ -76,3 +76,16 @@ def test_blocked_row_number_equals_row_number(spark):
     w = Window.partitionBy("topic", "partition").orderBy("timestamp", "outbox_id")
     want = df.withColumn("offset", (F.row_number().over(w) - 1).cast("long"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_dead_letters_split(spark):
+    from orderflow.sources import codec
+    recs = spark.createDataFrame([
+        ("order-placed", 0, 1, "k", "{}", utc("2025-06-01T00:00:00Z"), []),
+        ("order-placed", 0, 2, "k", None, utc("2025-06-01T00:00:00Z"), []),
+    ], RECORDS)
+    good, dead = maintenance.dead_letters(codec.decode_events(recs, with_declared=True))
+    assert good.count() == 0
+    row = dead.collect()[0]
+    assert (row.topic, row.key, row.value) == ("order-placed.DLT", "k", "{}")
+    assert dict((h.key, bytes(h.value)) for h in row.headers)["error.class"] == b"DeserializationException"
