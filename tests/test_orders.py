@@ -119,3 +119,47 @@ def test_store_commit_is_all_or_nothing_per_key_and_replay_adds_nothing(spark, w
     commit_with_outbox(spark, store, {"orders": (more["orders"], "order_id"), "outbox": (more["outbox"], "id"),
                                       "rejections": (more["rejections"], "request_id")})
     assert read_view(spark, store, "orders").count() == read_view(spark, store, "outbox").count() == 3
+
+
+def _model(customer, items):
+    """Brute-force statement of the request rules."""
+    import re
+    uuid = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+    bind = (customer is None or items is None or not uuid.match(customer.strip(" "))
+            or any(it is None or it[0] is None or it[1] is None or it[2] is None or not uuid.match(it[0])
+                   for it in items))
+    errors = []
+    if not bind:
+        if not items:
+            errors = ["items: must not be empty"]
+        for i, (_, qty, price) in enumerate(items):
+            if Decimal(price) < Decimal("0.01"):
+                errors.append(f"items[{i}].pricePerItem: must be greater than or equal to 0.01")
+            if qty < 1:
+                errors.append(f"items[{i}].quantity: must be greater than or equal to 1")
+    cust = customer.strip(" ").lower() if customer is not None and uuid.match(customer.strip(" ")) else None
+    return cust, bind, errors
+
+
+def test_validation_matches_a_brute_force_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    customers = st.sampled_from([C, C.upper(), "  " + C + " ", "", None, "not-a-uuid", C[:-1]])
+    item = st.one_of(st.none(), st.tuples(
+        st.sampled_from([P1, P2.upper(), None, "p-1"]), st.sampled_from([None, -1, 0, 1, 3]),
+        st.sampled_from([None, "0", "0.009", "0.00996", "0.01", "5.00", "0.000000000001", "-5.00"])))
+    requests = st.lists(st.tuples(customers, st.one_of(st.none(), st.lists(item, max_size=4))), min_size=1,
+                        max_size=10)
+
+    @settings(max_examples=8, deadline=None)
+    @given(requests)
+    def check(reqs):
+        rows = [(f"r{i}", T0, c, its) for i, (c, its) in enumerate(reqs)]
+        got = {r.request_id: r for r in orders.validate_orders(requests_df(spark, rows)).collect()}
+        for rid, _, c, its in rows:
+            cust, bind, errors = _model(c, its)
+            r = got[rid]
+            assert (r.customer_id, r.bind_error, r.errors, r.valid) == (cust, bind, errors, not bind and not errors)
+
+    check()
