@@ -137,7 +137,8 @@ def commit_with_outbox(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "commit string, kind string, rows bigint")
 
 
-def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3,
+                          decisions: DataFrame | None = None) -> DataFrame:
     """One scheduled run of the whole flow, over the request log and the gateway log.
 
     Requests are accepted into the store (orders, outbox, rejections in one
@@ -146,6 +147,8 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
     log, notifications are rendered and the four aggregates computed.  Each
     stage writes a table under one run folder; the result lists each table
     with its row count (and the confirmed revenue).
+    ``decisions`` is the gateway log to settle against (the
+    ``charge_decisions`` table by default).
     """
     from orderflow.operators import analytics, notifications, orders as order_ops, payments
     from orderflow.sources import codec
@@ -160,16 +163,17 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
 
     log = spark.read.parquet(f"{run}/log/placed")
     placed = codec.good_events(log, [ORDER_PLACED], dedupe=False)  # relayed here: one record per outbox row
-    settled = payments.settle_payments(placed, read_table(spark, root, "charge_decisions"), max_attempts)
+    gateway = decisions if decisions is not None else read_table(spark, root, "charge_decisions")
+    settled = payments.settle_payments(placed, gateway, max_attempts)
     settled.write.parquet(f"{run}/payments")
     settled = spark.read.parquet(f"{run}/payments")
 
-    payment_outbox = payments.settlement_tables(placed, read_table(spark, root, "charge_decisions"),
-                                                settled)["outbox"]
+    payment_outbox = payments.settlement_tables(placed, gateway, settled)["outbox"]
     route_outbox(payment_outbox).write.partitionBy("topic").parquet(f"{run}/log/payments")
 
-    full_log = spark.read.parquet(f"{run}/log/placed", f"{run}/log/payments").select(
-        "topic", "partition", "offset", "key", "value", "timestamp", "headers")
+    cols = ["topic", "partition", "offset", "key", "value", "timestamp", "headers"]
+    full_log = spark.read.parquet(f"{run}/log/placed").select(*cols).unionByName(
+        spark.read.parquet(f"{run}/log/payments").select(*cols))
     good = codec.good_events(full_log, dedupe=False)
     notifications.notifications(good).write.parquet(f"{run}/notifications")
     flagged = analytics.drop_late(full_log)
