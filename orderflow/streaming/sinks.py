@@ -54,6 +54,17 @@ def _compacted_upto(spark: SparkSession, path: str) -> int | None:
     return max(int(n.split("=", 1)[1]) for n in done) if done else None
 
 
+def batches_since_compaction(spark: SparkSession, path: str) -> int:
+    """Number of batch folders written after the last compaction (0 when there is no log)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    upto = _compacted_upto(spark, path)
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+           if st.getPath().getName().startswith("batch_id=")]
+    return sum(1 for i in ids if upto is None or i > upto)
+
+
 def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
     """All batches written by ``batch_log_writer``, with their ``batch_id``.
 

@@ -29,7 +29,9 @@ from orderflow.schemas import MONEY_SUM, ORDER_PLACED, PAYMENT_PROCESSED
 from orderflow.session import ship_package
 from orderflow.sources.codec import decode_events
 from orderflow.sources.topics import distinct_records
-from orderflow.streaming.sinks import batch_log_writer, read_batch_log, start_until_idle
+from orderflow.streaming.sinks import (
+    batch_log_writer, batches_since_compaction, compact_batch_log, read_batch_log, start_until_idle,
+)
 
 VIEWS = ["orders_per_minute", "top_products", "payment_outcomes", "confirmed_revenue"]
 
@@ -99,11 +101,23 @@ def _minute_deltas(path: str):
     return sink
 
 
-def run_live_views(spark: SparkSession, records: DataFrame, path: str, views: list[str] | None = None) -> None:
+# How each view's batch log folds: key columns, value columns, and whether batches replace or add up.
+_FOLD = {
+    "orders_per_minute": (["window_start", "key"], ["n"], "sum"),
+    "top_products": (["product_id"], ["n"], "latest"),
+    "payment_outcomes": (["outcome"], ["n"], "latest"),
+    "confirmed_revenue": ([], ["revenue"], "latest"),
+}
+
+
+def run_live_views(spark: SparkSession, records: DataFrame, path: str, views: list[str] | None = None,
+                   compact_every: int = 100) -> None:
     """Bring the views under ``path`` up to date with ``records`` (a stream), then stop.
 
     Each view keeps its state under ``path/<view>/_checkpoint`` and its
-    output under ``path/<view>/log``.
+    output under ``path/<view>/log``.  A log that has grown by
+    ``compact_every`` batches since it was last folded is folded again, so
+    reading a view never scans more than that many batches.
     """
     streams = view_streams(records)
     running = []
@@ -114,6 +128,11 @@ def run_live_views(spark: SparkSession, records: DataFrame, path: str, views: li
         running.append(start_until_idle(stream, sink, f"{path}/{name}/_checkpoint", mode))
     for q in running:
         q.awaitTermination()
+    for name in views or VIEWS:
+        log = f"{path}/{name}/log"
+        if batches_since_compaction(spark, log) >= compact_every:
+            key, values, how = _FOLD[name]
+            compact_batch_log(spark, log, key, values, how)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -194,3 +194,21 @@ def test_bounded_stream_dedup_matches_batch_within_horizon(spark, small, workdir
     run_until_idle(stream, batch_log_writer(f"{out}/log"), f"{out}/_checkpoint", "append")
     got = read_batch_log(spark, f"{out}/log").drop("batch_id")
     assert sorted_rows(got) == sorted_rows(recs.distinct())
+
+
+def test_views_fold_their_logs_automatically(spark, small, workdir):
+    from orderflow.streaming.sinks import batches_since_compaction
+    recs = read_table(spark, small, "topic_records")
+    src, path = f"{workdir}/records", f"{workdir}/views"
+    for i, (lo, hi) in enumerate([(0, 30), (30, 60), (60, 10**9)]):
+        deliver(recs.filter((F.col("offset") >= lo) & (F.col("offset") < hi)), src, i)
+    stream = spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    views.run_live_views(spark, stream, path, compact_every=2)
+    assert batches_since_compaction(spark, f"{path}/top_products/log") == 0
+    good = codec.good_events(recs)
+    assert sorted_rows(views.view_snapshot(spark, path, "top_products")) == sorted_rows(
+        analytics.top_products(analytics.order_lines(good)))
+    assert views.view_snapshot(spark, path, "confirmed_revenue").collect() == analytics.confirmed_revenue(
+        good).collect()
+    assert sorted_rows(views.view_snapshot(spark, path, "orders_per_minute")) == sorted_rows(
+        analytics.orders_per_minute_by_key(analytics.drop_late(recs)))
