@@ -89,6 +89,7 @@ def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3
     decisions = read_table(spark, root, "charge_decisions", streaming=True)
     changes = settlement.settlement_changes(placed, decisions, max_attempts)
     run_until_idle(changes, settlement.settlement_sink(path), f"{path}/_checkpoint", "update")
+    settlement.fold_logs(spark, path)
     return settlement.current_payments(spark, path)
 
 

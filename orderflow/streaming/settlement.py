@@ -83,3 +83,13 @@ def current_payments(spark: SparkSession, path: str) -> DataFrame:
 def emitted_events(spark: SparkSession, path: str) -> DataFrame:
     """Every event the settlement emitted, once per event id."""
     return read_batch_log(spark, f"{path}/events").dropDuplicates(["event_id"]).drop("batch_id")
+
+
+def fold_logs(spark: SparkSession, path: str, compact_every: int = 100) -> None:
+    """Fold the payment upsert log and the event log once they grew by ``compact_every`` batches."""
+    from orderflow.streaming.sinks import batches_since_compaction, compact_batch_log
+
+    if batches_since_compaction(spark, f"{path}/payments") >= compact_every:
+        compact_batch_log(spark, f"{path}/payments", ["order_id"], [c for c in SETTLED_COLUMNS if c != "order_id"])
+    if batches_since_compaction(spark, f"{path}/events") >= compact_every:
+        compact_batch_log(spark, f"{path}/events", ["event_id"], ["order_id", "topic", "attempts"])

@@ -82,6 +82,10 @@ def test_settlement_stream_equals_closed_form(spark, small, workdir):
     run()
     expected = payments.settle_payments(codec.good_events(recs, [ORDER_PLACED]), dec)
     assert sorted_rows(settlement.current_payments(spark, out)) == sorted_rows(expected)
+    events_before = sorted_rows(settlement.emitted_events(spark, out))
+    settlement.fold_logs(spark, out, compact_every=1)
+    assert sorted_rows(settlement.current_payments(spark, out)) == sorted_rows(expected)
+    assert sorted_rows(settlement.emitted_events(spark, out)) == events_before
 
 
 def test_intake_stream_adds_each_request_once(spark, small, workdir):
