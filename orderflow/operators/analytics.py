@@ -19,12 +19,6 @@ MINUTE_US = 60_000_000
 OUTCOMES = {PAYMENT_PROCESSED: "SUCCESS", ORDER_FAILED: "FAILED"}
 
 
-def floor_time(col: Column, size_us: int) -> Column:
-    """Start of the ``size_us`` tumbling window holding ``col`` (aligned to the epoch, UTC)."""
-    t = F.unix_micros(col)
-    return F.timestamp_micros(t - F.pmod(t, F.lit(size_us)))
-
-
 def drop_late(records: DataFrame, size_us: int = MINUTE_US, block_size: int = 1 << 20) -> DataFrame:
     """Flag order-placed records that arrive after their window closed (zero grace).
 

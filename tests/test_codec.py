@@ -131,3 +131,15 @@ def test_kafka_shaped_records_decode(spark):
     row = codec.decode_events(from_kafka(kafka)).collect()[0]
     assert (row.partition, row.offset, row.order_id, row.error) == (3, 7, ORDER, None)
     assert row.total_price == Decimal("2.5000")
+
+
+def test_orders_table_round_trip_on_generated_table(spark, data_dir):
+    import os
+
+    from orderflow.sources.tables import read_table
+    store = read_table(spark, os.path.join(data_dir, "sf0.01"), "order_store")
+    typed = codec.orders_table_io(store, "import")
+    assert typed.filter("bad").count() == 0
+    exported = codec.orders_table_io(typed, "export")
+    back = codec.orders_table_io(exported.withColumnRenamed("items_json", "items").drop("item_count"), "import")
+    assert sorted(map(tuple, back.drop("bad").collect())) == sorted(map(tuple, typed.drop("bad").collect()))
