@@ -627,3 +627,41 @@ SELECT request_id, {_name_uuid("'order:' || request_id")} AS order_id, customer_
        timezone('UTC', received_at) AS created_at
 FROM ({VALIDATED_REQUESTS_SQL}) WHERE valid
 """
+
+IMPORTED_ORDERS_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN json_valid(items) AND json_type(items::JSON) = 'ARRAY' THEN CAST(items::JSON AS JSON[]) END AS arr
+  FROM order_store
+),
+c AS (
+  SELECT *, arr IS NOT NULL AND coalesce(list_bool_and(list_transform(arr, lambda x: coalesce(
+      json_type(x) = 'OBJECT' AND x->>'$.productId' IS NOT NULL AND json_type(x, '$.quantity') IN ('UBIGINT', 'BIGINT')
+      AND TRY_CAST(x->>'$.pricePerItem' AS DECIMAL(19,4)) IS NOT NULL, false))), true) AS ok
+  FROM p
+)
+SELECT id, customer_id, status,
+       CASE WHEN ok THEN list_transform(arr, lambda x: {{'product_id': lower(x->>'$.productId'),
+                                                         'quantity': CAST(x->>'$.quantity' AS INTEGER),
+                                                         'price_per_item': CAST(x->>'$.pricePerItem' AS DECIMAL(19,4))}})
+       END AS items,
+       total_price, timezone('UTC', created_at) AS created_at, NOT ok AS bad
+FROM c
+"""
+
+LIVE_VIEW_ENTRIES_SQL = f"""
+SELECT 'orders_per_minute' AS view, window_start, "key", n, CAST(NULL AS DECIMAL(38,4)) AS revenue
+FROM ({ON_TIME_PER_MINUTE_AND_KEY_SQL})
+UNION ALL
+SELECT 'top_products', CAST(NULL AS TIMESTAMP), product_id, n, CAST(NULL AS DECIMAL(38,4))
+FROM ({LINE_ITEMS_PER_PRODUCT_SQL})
+UNION ALL
+SELECT 'payment_outcomes', CAST(NULL AS TIMESTAMP), outcome, n, CAST(NULL AS DECIMAL(38,4))
+FROM ({OUTCOME_COUNTS_SQL})
+UNION ALL
+SELECT 'confirmed_revenue', CAST(NULL AS TIMESTAMP), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), revenue
+FROM ({CONFIRMED_REVENUE_SQL})
+"""
+
+PRODUCT_VIEW_SQL = f"""
+SELECT product_id AS "key", n FROM ({LINE_ITEMS_PER_PRODUCT_SQL})
+"""

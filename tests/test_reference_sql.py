@@ -63,6 +63,10 @@ CHECKS = {
     "retry_step": (jobs.retry_step, sql.RETRY_TRANSITIONS_SQL),
     "notify_customers_stream": (streams.notify_customers, sql.CUSTOMER_MESSAGES_SQL),
     "settle_payments_stream": (streams.settle_payments_stream, sql.SETTLED_PAYMENTS_SQL),
+    "orders_table_import": (jobs.orders_table_import, sql.IMPORTED_ORDERS_SQL),
+    "live_views": (streams.live_views, sql.LIVE_VIEW_ENTRIES_SQL),
+    "view_snapshot": (streams.view_snapshot, sql.PRODUCT_VIEW_SQL),
+    "accept_orders_stream": (streams.accept_orders_stream, sql.REQUEST_DECISIONS_SQL),
 }
 
 
