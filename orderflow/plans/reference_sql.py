@@ -186,16 +186,19 @@ SELECT attempt_no, count(*) AS charges, count(*) FILTER (WHERE approved) AS appr
 FROM c GROUP BY attempt_no
 """
 
-SETTLED_PAYMENTS_SQL = f"""
+def _settled_sql(cutoff: str | None = None) -> str:
+    placed_cut = f"AND \"timestamp\" <= TIMESTAMPTZ '{cutoff}'" if cutoff else ""
+    decided_cut = f"AND decided_at <= TIMESTAMPTZ '{cutoff}'" if cutoff else ""
+    return f"""
 WITH {DECODED_EVENTS_CTE},
 placed AS (
   SELECT order_id, arg_min(customer_id, ("timestamp", "partition", "offset")) AS customer_id,
          arg_min(total_price, ("timestamp", "partition", "offset")) AS total_price
-  FROM good WHERE topic = 'order-placed' GROUP BY order_id
+  FROM good WHERE topic = 'order-placed' {placed_cut} GROUP BY order_id
 ),
 c AS (
   SELECT order_id, attempt_no, arg_min(approved, (decided_at, NOT approved)) AS approved
-  FROM charge_decisions WHERE attempt_no BETWEEN 1 AND 3 GROUP BY order_id, attempt_no
+  FROM charge_decisions WHERE attempt_no BETWEEN 1 AND 3 {decided_cut} GROUP BY order_id, attempt_no
 ),
 d AS (
   SELECT order_id, max(approved) FILTER (WHERE attempt_no = 1) AS d1, max(approved) FILTER (WHERE attempt_no = 2) AS d2,
@@ -223,6 +226,9 @@ SELECT order_id, customer_id,
 FROM h
 """
 
+
+SETTLED_PAYMENTS_SQL = _settled_sql()
+
 SETTLEMENT_FUNNEL_SQL = f"""
 SELECT status, charges, count(*) AS n, CAST(sum(total_price) AS DECIMAL(38,4)) AS amount
 FROM ({SETTLED_PAYMENTS_SQL}) GROUP BY status, charges
@@ -665,3 +671,19 @@ FROM ({CONFIRMED_REVENUE_SQL})
 PRODUCT_VIEW_SQL = f"""
 SELECT product_id AS "key", n FROM ({LINE_ITEMS_PER_PRODUCT_SQL})
 """
+
+PAYMENT_MISMATCHES_SQL = f"""
+WITH st AS ({_settled_sql("2025-06-29 18:00:00+00")}),
+m AS ({MERGED_PAYMENTS_SQL}),
+p AS (SELECT order_id, arg_min(status, (created_at, id)) AS stored_status,
+             arg_min(attempts, (created_at, id)) AS stored_attempts FROM m GROUP BY order_id),
+j AS (
+  SELECT coalesce(st.order_id, p.order_id) AS order_id, p.stored_status, p.stored_attempts,
+         st.status AS settled_status, st.attempts AS settled_attempts,
+         CASE WHEN p.order_id IS NULL THEN 'not_stored' WHEN st.order_id IS NULL THEN 'not_settled'
+              WHEN st.status <> p.stored_status THEN 'status' WHEN st.attempts <> p.stored_attempts THEN 'attempts'
+         END AS kind
+  FROM st FULL OUTER JOIN p ON p.order_id = st.order_id
+)
+SELECT * FROM j WHERE kind IS NOT NULL
+"""

@@ -67,6 +67,7 @@ CHECKS = {
     "live_views": (streams.live_views, sql.LIVE_VIEW_ENTRIES_SQL),
     "view_snapshot": (streams.view_snapshot, sql.PRODUCT_VIEW_SQL),
     "accept_orders_stream": (streams.accept_orders_stream, sql.REQUEST_DECISIONS_SQL),
+    "payment_reconciliation": (jobs.payment_reconciliation, sql.PAYMENT_MISMATCHES_SQL),
 }
 
 
