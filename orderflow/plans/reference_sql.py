@@ -687,3 +687,21 @@ j AS (
 )
 SELECT * FROM j WHERE kind IS NOT NULL
 """
+
+EXPORTED_ORDERS_SQL = f"""
+SELECT id, customer_id, status,
+       to_json(list_transform(items, lambda x: {{'productId': x.product_id, 'quantity': x.quantity,
+                                                 'pricePerItem': x.price_per_item}})) AS items_json,
+       CAST(len(items) AS INTEGER) AS item_count, total_price, created_at
+FROM ({IMPORTED_ORDERS_SQL})
+"""
+
+COMMIT_AND_REPLAY_COUNTS_SQL = f"""
+WITH d AS ({REQUEST_DECISIONS_SQL}),
+k AS (
+  SELECT 'orders' AS kind, count(*) FILTER (WHERE status_code = 201) AS n FROM d
+  UNION ALL SELECT 'outbox', count(*) FILTER (WHERE status_code = 201) FROM d
+  UNION ALL SELECT 'rejections', count(*) FILTER (WHERE status_code <> 201) FROM d
+)
+SELECT c."commit", k.kind, k.n AS rows FROM k, (SELECT unnest(['first', 'replay']) AS "commit") c
+"""

@@ -68,6 +68,8 @@ CHECKS = {
     "view_snapshot": (streams.view_snapshot, sql.PRODUCT_VIEW_SQL),
     "accept_orders_stream": (streams.accept_orders_stream, sql.REQUEST_DECISIONS_SQL),
     "payment_reconciliation": (jobs.payment_reconciliation, sql.PAYMENT_MISMATCHES_SQL),
+    "orders_table_export": (jobs.orders_table_export, sql.EXPORTED_ORDERS_SQL),
+    "commit_with_outbox": (streams.commit_with_outbox, sql.COMMIT_AND_REPLAY_COUNTS_SQL),
 }
 
 
