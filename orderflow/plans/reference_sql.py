@@ -705,3 +705,36 @@ k AS (
 )
 SELECT c."commit", k.kind, k.n AS rows FROM k, (SELECT unnest(['first', 'replay']) AS "commit") c
 """
+
+_POS = "\"partition\" || ':' || \"offset\""
+_PROCESSED_EXPORT_ID = _name_uuid("'export:payment-processed:' || topic || ':' || " + _POS)
+_PLACED_EXPORT_ID = _name_uuid("'export:order-placed:' || topic || ':' || " + _POS)
+_PLACED_OUTBOX_ID = _name_uuid("'outbox:export:order-placed:' || " + _POS)
+
+REEXPORTED_PAYMENTS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}
+SELECT "partition", "offset", order_id,
+       to_json({{'eventId': {_PROCESSED_EXPORT_ID},
+                 'eventType': 'payment-processed', 'occurredAt': '2025-07-01T00:00:00.000000Z',
+                 'payload': {{'orderId': order_id, 'transactionId': transaction_id, 'customerId': customer_id,
+                              'totalPrice': total_price}},
+                 'schemaVersion': 1}}) AS value
+FROM good WHERE topic = 'payment-processed'
+"""
+
+ORDER_OUTBOX_EXPORT_SQL = f"""
+WITH {DECODED_EVENTS_CTE}
+SELECT "offset" AS source_offset, "partition" AS source_partition,
+       {_PLACED_OUTBOX_ID} AS id,
+       'order-placed' AS aggregatetype, order_id AS aggregateid, 'OrderPlaced' AS type,
+       to_json({{'eventId': {_PLACED_EXPORT_ID},
+                 'eventType': 'order-placed', 'occurredAt': '2025-07-01T00:00:00.000000Z',
+                 'payload': {{'orderId': order_id, 'customerId': customer_id,
+                              'items': list_transform(items, lambda x: {{'productId': lower(x->>'$.productId'),
+                                                                          'quantity': CAST(x->>'$.quantity' AS INTEGER),
+                                                                          'pricePerItem': CAST(x->>'$.pricePerItem' AS DECIMAL(19,4))}}),
+                              'totalPrice': total_price}},
+                 'schemaVersion': 1}}) AS payload,
+       TIMESTAMP '2025-07-01 00:00:00' AS createdat
+FROM good WHERE topic = 'order-placed'
+"""

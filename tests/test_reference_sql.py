@@ -70,6 +70,8 @@ CHECKS = {
     "payment_reconciliation": (jobs.payment_reconciliation, sql.PAYMENT_MISMATCHES_SQL),
     "orders_table_export": (jobs.orders_table_export, sql.EXPORTED_ORDERS_SQL),
     "commit_with_outbox": (streams.commit_with_outbox, sql.COMMIT_AND_REPLAY_COUNTS_SQL),
+    "encode_events": (jobs.encode_events, sql.REEXPORTED_PAYMENTS_SQL),
+    "outbox_rows": (jobs.outbox_rows, sql.ORDER_OUTBOX_EXPORT_SQL),
 }
 
 
