@@ -738,3 +738,26 @@ SELECT "offset" AS source_offset, "partition" AS source_partition,
        TIMESTAMP '2025-07-01 00:00:00' AS createdat
 FROM good WHERE topic = 'order-placed'
 """
+
+UNRELAYED_OUTBOX_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+o AS (SELECT id, aggregatetype, aggregateid,
+             CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+                  THEN lower(payload::JSON->>'$.eventId') END AS event_id, createdat
+      FROM outbox_events)
+SELECT id, aggregatetype, aggregateid, event_id, timezone('UTC', createdat) AS createdat FROM o
+WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.topic = o.aggregatetype AND g.event_id = o.event_id)
+"""
+
+DECODED_RECORDS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}
+SELECT c.topic, c."partition", c."offset", c."key", timezone('UTC', c."timestamp") AS "timestamp",
+       g.event_id, g.event_type, timezone('UTC', g.occurred_at) AS occurred_at, g.schema_version, g.order_id,
+       g.customer_id, g.transaction_id,
+       list_transform(g.items, lambda x: {{'product_id': lower(x->>'$.productId'),
+                                           'quantity': CAST(x->>'$.quantity' AS INTEGER),
+                                           'price_per_item': CAST(x->>'$.pricePerItem' AS DECIMAL(19,4))}}) AS items,
+       g.total_price, g.attempts, g.reason,
+       CASE WHEN c.value IS NOT NULL AND NOT c.good THEN 'corrupt' END AS error
+FROM checked c LEFT JOIN good g ON g.topic = c.topic AND g."partition" = c."partition" AND g."offset" = c."offset"
+"""

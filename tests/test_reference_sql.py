@@ -50,7 +50,8 @@ CHECKS = {
     "accept_orders": (jobs.accept_orders, sql.REQUEST_DECISIONS_SQL),
     "top_products_from_requests": (jobs.top_products_from_requests, sql.ACCEPTED_ITEMS_PER_PRODUCT_SQL),
     "customer_order_history": (jobs.customer_order_history, sql.CUSTOMER_ORDER_HISTORY_SQL),
-    "decode_events": (jobs.decode_events, sql.DECODE_STATUS_SQL),
+    "decode_events": (jobs.decode_events, sql.DECODED_RECORDS_SQL),
+    "unrelayed_outbox": (jobs.unrelayed_outbox, sql.UNRELAYED_OUTBOX_SQL),
     "upgrade_envelopes": (jobs.upgrade_envelopes, sql.ENVELOPE_VERSIONS_SQL),
     "topic_scan": (jobs.topic_scan, sql.SCANNED_RECORDS_SQL),
     "expire_topics": (jobs.expire_topics, sql.RETAINED_RECORDS_SQL),
