@@ -1,0 +1,40 @@
+"""Credential spans against plain regular expressions. Every credential here is made up for the tests."""
+
+import random
+import re
+
+from orderflow.llm.secrets import secret_spans
+
+ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+ACCESS, HEX = re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+")
+
+
+def base_spans(text):
+    found = [(m.start(), 0, "assign", m.end()) for m in ASSIGN.finditer(text or "") if len(m[2]) >= 6]
+    found += [(m.start(), 1, "access", m.end()) for m in ACCESS.finditer(text or "") if len(m[0]) >= 20]
+    found += [(m.start(), 2, "hex", m.end()) for m in HEX.finditer(text or "") if len(m[0]) >= 24]
+    return sorted(found)
+
+
+def test_strong_spans_equal_a_plain_search(spark):
+    rng = random.Random(6)
+    parts = ["secret=token: abcdefgh", "PassWord = 'abc12'", 'api_key":"x/y+z=1"', "AKIA" + "B7" * 8, "AKIA12", "é👍", "\n",
+             "0123456789abcdef" * 2, "deadbeef", "token=token=token=", "words", "AKIAAKIA" + "Z" * 14, "passwd:", " "]
+    rows = [(i, "".join(rng.choice(parts) for _ in range(rng.randrange(40))), "x") for i in range(300)] + [
+        (900, None, "x"), (901, "", "x"), (None, "secret: 1234567", "x"), (902, "secret: 1234567", "x"), (902, "secret: 1234567", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, weak string")
+    got = sorted(((r.doc_id, [tuple(s) for s in r.base]) for r in secret_spans(docs).collect()), key=str)
+    assert got == sorted(((i, base_spans(t)) for i, t, _ in rows), key=str)
+
+
+def test_weak_candidates_need_another_part_nearby(spark):
+    weak = "q8Zr" + "Tk3vLm9X" * 3
+    rows = [(1, f"see {weak} here"), (2, f"user = bob, {weak}"), (3, f"user = bob {'far away ' * 60}{weak}"),
+            (4, f"https://db.example.com/x and then {weak}"), (5, f"user = bob and token = {weak}")]
+    got = {r.doc_id: [s.kind for s in r.spans] for r in secret_spans(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: ["identifier", "weak"], 3: [], 4: ["endpoint", "weak"], 5: ["assign"]}
+
+
+def test_no_documents(spark):
+    assert secret_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
