@@ -19,6 +19,9 @@ from orderflow.session import ship_package
 #: Hashes retained per document. The smallest 128 of one hash function estimate a similarity of 0.8
 #: with a standard error of 0.035.
 SKETCH = 128
+#: Lists of up to so many classes are compared pair by pair; longer ones in blocks of about so many shingles.
+SHORT_LIST = 16
+BLOCK_ITEMS = 250_000
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -32,9 +35,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     smallest hashes of its shingles; inverted lists of the retained values,
     rarest first, give pairs of classes; the overlap of a pair's union sketch
     drops hopeless ones and the full sets decide.  A list first links
-    everyone to one member; only members that stay in different components
-    are compared with each other, so a group of thousands of near copies
-    costs a few links per member, not all pairs.
+    everyone to one member.  Members that stay in different components are
+    then compared with each other: in short lists pair by pair, in long ones
+    block against block, where only links that join components leave a task.
 
     Null or empty texts have no shingles, link with nothing and are kept.
     Repeated rows share one class.  A null ``doc_id`` takes part in links but
@@ -49,7 +52,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         lambda parts: _sketches(parts, words), "doc_id long, text_hash long, n_shingles long, class long, "
         "sketch array<long>"), "sketches")
     classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"), F.max("n_shingles").alias("n"),
+        F.min(F.struct("doc_id", "text_hash")).alias("row"), F.max("n_shingles").alias("n"),
         F.first("sketch").alias("sketch")), "classes")
     lists = stored(_inverted_lists(classes, percent), "lists")
 
@@ -57,14 +60,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = lists.join(stored(first, "centres"), "value").select(F.col("centre").alias("a"), F.col("class").alias("b"))
     links = _confirmed(texts, classes, pairs, words, percent)
     roots = components(links)
-    left = stored(lists.join(roots, lists["class"] == roots["node"], "left")
-                  .select("value", "class", F.coalesce("root", "class").alias("root")), "rooted")
-    split = stored(left.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
-                                             F.min("class").alias("centre")).where("lo < hi").drop("lo", "hi"), "split")
-    open_ = left.join(split, "value").where("class <> centre").select("value", "class", "root")
-    other = open_.select("value", F.col("class").alias("b"), F.col("root").alias("other"))
-    more = open_.join(other, "value").where("root < other").select(F.col("class").alias("a"), "b")
-    links = links.unionByName(_confirmed(texts, classes, more, words, percent))
+    links = links.unionByName(_between_components(texts, classes, lists, roots, words, percent))
 
     roots = components(links)
     named = stored(rows.select("doc_id", "text_hash", "n_shingles", "class").join(
@@ -129,6 +125,69 @@ def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
     return ranked.where("single + rank <= first").select("value", "class")
 
 
+def _between_components(texts: DataFrame, classes: DataFrame, lists: DataFrame, roots: DataFrame, words: int,
+                        percent: int) -> DataFrame:
+    """Links between classes of one list that ``roots`` still has in different components."""
+    rooted = stored(lists.join(roots, lists["class"] == roots["node"], "left").select(
+        "value", "class", F.coalesce("root", "class").alias("root")), "rooted")
+    sizes = stored(rooted.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("n"))
+                   .where("lo < hi").select("value", "n"), "open")
+    short = rooted.join(sizes.where(F.col("n") <= SHORT_LIST), "value").select("value", "class", "root")
+    other = short.select("value", F.col("class").alias("b"), F.col("root").alias("other"))
+    pairs = short.join(other, "value").where("root < other").select(F.col("class").alias("a"), "b")
+    links = _confirmed(texts, classes, pairs, words, percent)
+
+    long = stored(rooted.join(sizes.where(F.col("n") > SHORT_LIST), "value"), "long")
+    following = Window.partitionBy("class").orderBy("value")
+    beside = long.select(F.col("value").alias("a"), F.lead("value").over(following).alias("b"),
+                         F.greatest("n", F.lead("n").over(following)).alias("n")).where("b is not null")
+    same = components(beside.groupBy("a", "b", "n").agg(F.count("*").alias("both")).where("4 * both >= n"))
+    members = stored(long.join(same.withColumnRenamed("root", "merged"), F.col("value") == F.col("node"), "left").select(
+        F.coalesce("merged", "value").alias("list"), "class", "root").distinct(), "members")
+    sets = members.join(_sets_of(texts, classes, members.select("class").distinct(), words), "class")
+    blocks = stored(members.join(classes.select("class", "n"), "class").groupBy("list").agg(
+        F.ceil(F.sum("n") / BLOCK_ITEMS).cast("int").alias("blocks")), "blocks")
+    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
+    sent = sets.join(blocks, "list").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    found = sent.select("list", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
+                        "block", "class", "root", "items").groupBy("list", "lo", "hi").applyInPandas(
+        lambda part: _joining_links(part, percent), "a long, b long")
+    return links.unionByName(stored(found, "joining"))
+
+
+def _joining_links(part: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Of the similar pairs between two blocks, or within one, those that join components not joined yet."""
+    names, block = part["class"].to_numpy(), part["block"].to_numpy()
+    sizes = np.array([len(x) for x in part["items"]])
+    ends = np.cumsum(sizes)
+    _, item, count = np.unique(np.concatenate(part["items"].tolist()), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(part)), sizes)[np.argsort(item, kind="stable")]
+    first = np.cumsum(count) - count
+    up = {root: root for root in part["root"].tolist()}
+
+    def top(root: int) -> int:
+        while up[root] != root:
+            up[root] = root = up[up[root]]
+        return root
+
+    roots, links = part["root"].tolist(), []
+    lo, hi = part["lo"].iloc[0], part["hi"].iloc[0]
+    for x in np.flatnonzero(block == lo):
+        own = item[ends[x] - sizes[x]:ends[x]]
+        own = own[count[own] > 1]
+        n = count[own]
+        at = np.repeat(first[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        both = np.bincount(holders[at], minlength=len(part))
+        alike = 100 * both >= percent * (sizes[x] + sizes - both)
+        for y in np.flatnonzero(alike & (block == hi)):
+            a, b = top(roots[x]), top(roots[y])
+            if a != b:
+                up[max(a, b)] = min(a, b)
+                links.append((names[x], names[y]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def _confirmed(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` of classes that are similar enough: by size, then union sketch, then full sets."""
     pairs = stored(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -142,20 +201,25 @@ def _confirmed(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: in
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & enough).select("a", "b", "n_a", "n_b"),
         "likely")
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    named = stored(classes.select("class", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-                   .join(wanted, "class"), "wanted")
-    keys = broadcast_if_small(named.select("_hash").distinct(), 1_000_000)
-    chosen = texts.join(keys, texts["text_hash"] == keys["_hash"], "left_semi").select("text_hash", "text")
-    sets = chosen.mapInPandas(lambda parts: _full_sets(parts, words), "text_hash long, items array<long>")
-    full = stored(named.join(sets.dropDuplicates(["text_hash"]), F.col("_hash") == F.col("text_hash"))
-                  .select("class", "items"), "sets")
+    full = _sets_of(texts, classes, likely.select(F.explode(F.array("a", "b")).alias("class")).distinct(), words)
     side = lambda x: full.select(F.col("class").alias(x), F.col("items").alias(f"i_{x}"))
     both = F.size(F.array_intersect("i_a", "i_b"))
     return stored(likely.join(side("a"), "a").join(side("b"), "b").where(
         100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"), "confirmed")
 
 
+def _sets_of(texts: DataFrame, classes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``class, items``: the full shingle sets of the ``wanted`` classes, from one text of each."""
+    named = stored(classes.select("class", F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
+                   .join(wanted, "class"), "wanted")
+    keys = broadcast_if_small(named.select("_id", "_hash").distinct(), 1_000_000)
+    chosen = texts.join(keys, (texts["text_hash"] == keys["_hash"]) & texts["doc_id"].eqNullSafe(keys["_id"]),
+                        "left_semi").select("text_hash", "text")
+    sets = chosen.mapInPandas(lambda parts: _full_sets(parts, words), "text_hash long, items array<long>")
+    return stored(named.join(sets.dropDuplicates(["text_hash"]), F.col("_hash") == F.col("text_hash"))
+                  .select("class", "items"), "sets")
+
+
 def _unsigned(x):
     """Order signed longs as the unsigned hashes they hold."""
     return x.bitwiseXOR(F.lit(-2**63).cast("long"))
