@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
 
 import numpy as np
 
 #: How byte-level BPE splits text before merging: contractions, words, numbers, marks and white space.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_UNSURE = re.compile(r"\s\s|^\s|\s$")
-_MOST_WORDS = 400_000
+_MOST_WORDS = 700_000
 _made: dict[int, Encoder] = {}
 
 
@@ -51,34 +49,40 @@ class Encoder:
         self.opens[[i for t, i in ranks.items() if t[:1] == b" "]] = True
         return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Encode new words in one go; each begins with the only space in it."""
-        if len(self.words) > _MOST_WORDS:
-            self.words.clear()
         order = list(words)
-        ids = np.array(self.fast.encode_ordinary("".join(" " + w for w in order)), dtype="<u4")
-        at = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
+        ids = np.array(self.fast.encode_ordinary("".join([" " + w for w in order])), dtype="<u4")
+        at = (np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4).tolist()
         data = ids.tobytes()
-        self.words.update(zip(order, (data[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist()))))
+        return dict(zip(order, [data[a:b] for a, b in zip(at, at[1:])]))
+
+    def _by_words(self, text: str) -> bytes | None:
+        """The ids of ``text``, or nothing where a space meets other white space or an end."""
+        first, *rest = text.split(" ")
+        found = self.words
+        new = set(rest).difference(found)
+        if rest and (not first or first[-1].isspace()) or any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+            return None
+        if new:
+            learnt = self._learn(new)
+            if len(found) < _MOST_WORDS:  # the first words met are the common ones
+                found.update(learnt)
+            else:
+                found = {w: learnt.get(w) or found[w] for w in set(rest)}
+        head = np.array(self.fast.encode_ordinary(first), dtype="<u4").tobytes()
+        return head + b"".join([found[w] for w in rest])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids per text as bytes; a null text has none."""
         out: list[bytes] = []
         for text in texts:
-            if not text:
-                out.append(b"")
-            elif self.fast is None or _UNSURE.search(text) or any(s in text for s in self.special):
-                ids = self.whole.encode(text, add_special_tokens=False).ids
-                out.append(np.array(ids, dtype="<u4").tobytes())
-            else:
-                first, *rest = text.split(" ")
-                new = {w for w in rest if w not in self.words}
-                if new:
-                    self._learn(new)
-                    if any(w not in self.words for w in rest):
-                        self._learn(set(rest))
-                head = np.array(self.fast.encode_ordinary(first), dtype="<u4").tobytes()
-                out.append(head + b"".join(map(self.words.__getitem__, rest)))
+            ids = b"" if not text else None
+            if text and self.fast is not None and not any(s in text for s in self.special):
+                ids = self._by_words(text)
+            if ids is None:
+                ids = np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            out.append(ids)
         return out
 
 

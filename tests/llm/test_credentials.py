@@ -3,7 +3,7 @@
 import random
 import re
 
-from orderflow.llm.secrets import secret_spans
+from orderflow.llm.credentials import secret_spans
 
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS, HEX = re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+")
