@@ -47,17 +47,15 @@ def fit_severity(texts: list[str | None], toxic: np.ndarray, grades: int = 3, fe
     if not toxic.any() or toxic.all():
         return SeverityModel(np.zeros(0, int), np.zeros(0), np.full(grades, np.inf))
     used = {True: np.zeros(_BUCKETS), False: np.zeros(_BUCKETS)}
-    held = list(_counts(texts, np.arange(_BUCKETS)))
-    for (at, _), is_toxic in zip(held, toxic):
+    for (at, _), is_toxic in zip(_counts(texts, np.arange(_BUCKETS)), toxic):
         used[bool(is_toxic)][at] += 1
     apart = (used[True] / toxic.sum() - used[False] / (~toxic).sum()) / np.sqrt(used[True] + used[False] + 10)
     chosen = np.argsort(-np.abs(apart), kind="stable")[:features]
     table = np.full(_BUCKETS, -1)
     table[chosen] = np.arange(len(chosen))
     x = np.zeros((len(texts), len(chosen)), dtype=np.float32)
-    for i, (at, n) in enumerate(held):
-        inside = table[at] >= 0
-        x[i, table[at[inside]]] = np.log1p(n[inside])
+    for i, (at, n) in enumerate(_counts(texts, table)):
+        x[i, at] = np.log1p(n)
     amount = x @ np.maximum(apart[chosen], 0)
     steps = np.quantile(amount[toxic], np.arange(1, grades) / grades)
     grade = np.where(toxic, 1 + np.searchsorted(steps, amount, side="right"), 0)
