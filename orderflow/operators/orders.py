@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.ids import derived_uuid, is_uuid, normalize_uuid
-from orderflow.functions.money import request_items_total, round_money
+from orderflow.functions.money import request_items_total
 from orderflow.operators.common import first_per_key
 from orderflow.schemas import MONEY, ORDER_PLACED, PAYLOAD_NAMES
 from orderflow.sources.codec import envelope_json, wire_items
@@ -93,7 +93,7 @@ def price_orders(validated: DataFrame) -> DataFrame:
     return valid.select(
         "request_id",
         F.size("items").alias("item_count"),
-        round_money(request_items_total(F.col("items"))).alias("total_price"),
+        request_items_total(F.col("items")).alias("total_price"),
     )
 
 
@@ -101,7 +101,7 @@ def _stored_items(items: Column) -> Column:
     return F.transform(items, lambda x: F.struct(
         F.lower(x["product_id"]).alias("product_id"),
         x["quantity"].alias("quantity"),
-        x["price_per_item"].cast(MONEY).alias("price_per_item"),
+        x["price_per_item"].try_cast(MONEY).alias("price_per_item"),
     ))
 
 
@@ -111,7 +111,7 @@ def place_orders(validated: DataFrame) -> DataFrame:
     The receipt is ``(order_id, status, total_price, created_at)``.
     """
     valid = validated.filter(F.col("valid"))
-    total = round_money(request_items_total(F.col("items")))
+    total = request_items_total(F.col("items"))
     return valid.select(
         "request_id",
         derived_uuid("order", F.col("request_id")).alias("order_id"),
@@ -153,7 +153,7 @@ def accept_orders(requests: DataFrame, validated: DataFrame | None = None) -> di
     same requests, e.g. persisted) to share it between the outputs.
     """
     validated = validated if validated is not None else validate_orders(requests)
-    total = round_money(request_items_total(F.col("items")))
+    total = request_items_total(F.col("items"))
     decided = validated.withColumn("total_price", F.when(F.col("valid"), total))
     accepted = F.col("valid") & F.col("total_price").isNotNull()
     status = (F.when(accepted, F.lit(201))

@@ -425,13 +425,14 @@ def retry_step(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, max_att
                                  F.coalesce(F.col("_txn"), derived_uuid("transaction", F.col("order_id")))))
     changed = moved.filter(F.col("emits").isNotNull())
     updates = changed.select("id", "customer_id", "order_id", "transaction_id", F.col("new_status").alias("status"),
-                             F.col("new_attempts").alias("attempts"), "created_at", "total_price")
-    updates = updates.withColumn("row_key", F.concat_ws(":", "order_id", "status", "attempts"))
+                             F.col("new_attempts").alias("attempts"), "created_at", "total_price", "event_attempts")
+    last = F.max_by(F.struct(*[c for c in updates.columns if c != "event_attempts"]), "event_attempts")
+    updates = updates.groupBy("order_id").agg(last.alias("row")).select("row.*")
     events = payments.payment_outbox(changed.withColumn("event_attempts_out", F.col("new_attempts")), "emits",
                                      "event_attempts_out", "at")
     commit_with_outbox(spark, store, {"result": (result.withColumn(
         "row_key", F.concat_ws(":", "order_id", F.col("event_attempts").cast("string"))), "row_key"),
-        "payments": (updates, "row_key"), "outbox": (events, "id")})
+        "payments": (updates, "order_id"), "outbox": (events, "id")})
     return read_view(spark, store, "result").select("order_id", "event_attempts", "charge_no", "new_status",
                                                      "new_attempts", "emits")
 

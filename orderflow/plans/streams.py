@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.ids import derived_uuid
 from orderflow.operators import analytics
 from orderflow.schemas import ORDER_PLACED
 from orderflow.session import run_folder
@@ -58,26 +59,24 @@ def confirmed_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     return view_snapshot(spark, root, "confirmed_revenue")
 
 
-def orders_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
+def orders_per_minute_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Per-minute counts with Spark's event-time watermark at zero delay.
 
-    Windows are emitted once the watermark passes their end; records behind
-    the watermark of an earlier micro-batch are dropped.  Because the
+    A record counts while its minute is open; one whose minute had ended
+    before an earlier micro-batch's newest record is dropped.  Because the
     watermark only advances between micro-batches, this is looser than the
-    exact per-record rule of ``drop_late``.
+    exact per-record rule of ``drop_late``.  Every micro-batch writes the
+    minutes it changed, so the last, still open one is returned too.
     """
-    path = run_folder(spark, "orders_per_minute_stream")
+    path = path or run_folder(spark, "orders_per_minute_stream")
     recs = _records_stream(spark, root).filter(
         (F.col("topic") == ORDER_PLACED) & F.col("key").isNotNull() & F.col("value").isNotNull())
-    recs = recs.withWatermark("timestamp", "0 seconds").dropDuplicatesWithinWatermark(["partition", "offset"])
-    counts = recs.groupBy(F.window("timestamp", "1 minute")).agg(F.count(F.lit(1)).alias("n"))
+    recs = recs.select("partition", "offset", "timestamp").dropDuplicates(["partition", "offset"])
+    counts = recs.withWatermark("timestamp", "0 seconds").groupBy(F.window("timestamp", "1 minute")).agg(
+        F.count(F.lit(1)).alias("n"))
     out = counts.select(F.col("window.start").alias("window_start"), "n")
-    run_until_idle(out, batch_log_writer(f"{path}/log"), f"{path}/_checkpoint", "append")
-    log = f"{path}/log"
-    try:
-        return read_batch_log(spark, log).select("window_start", "n")
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, n bigint")
+    run_until_idle(out, batch_log_writer(f"{path}/log"), f"{path}/_checkpoint", "update")
+    return read_batch_log(spark, f"{path}/log").groupBy("window_start").agg(F.max("n").alias("n"))
 
 
 def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
@@ -138,8 +137,7 @@ def commit_with_outbox(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "commit string, kind string, rows bigint")
 
 
-def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3,
-                          decisions: DataFrame | None = None) -> DataFrame:
+def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
     """One scheduled run of the whole flow, over the request log and the gateway log.
 
     Requests are accepted into the store (orders, outbox, rejections in one
@@ -147,9 +145,9 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3,
     settled against the charge decisions, the payment events go back to the
     log, notifications are rendered and the four aggregates computed.  Each
     stage writes a table under one run folder; the result lists each table
-    with its row count (and the confirmed revenue).
-    ``decisions`` is the gateway log to settle against (the
-    ``charge_decisions`` table by default).
+    with its row count (and the confirmed revenue).  Charge results come from
+    ``request_charges``, which files them by request; an order without a
+    result yet has no payment.
     """
     from orderflow.operators import analytics, notifications, orders as order_ops, payments
     from orderflow.sources import codec
@@ -164,7 +162,8 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3,
 
     log = spark.read.parquet(f"{run}/log/placed")
     placed = codec.good_events(log, [ORDER_PLACED], dedupe=False)  # relayed here: one record per outbox row
-    gateway = decisions if decisions is not None else read_table(spark, root, "charge_decisions")
+    gateway = read_table(spark, root, "request_charges").select(
+        derived_uuid("order", F.col("request_id")).alias("order_id"), "attempt_no", "approved", "decided_at")
     settled = payments.settle_payments(placed, gateway, max_attempts)
     settled.write.parquet(f"{run}/payments")
     settled = spark.read.parquet(f"{run}/payments")

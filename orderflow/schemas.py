@@ -122,6 +122,8 @@ CHARGE_DECISIONS = T.StructType([
     T.StructField("decided_at", T.TimestampType()),
 ])
 
+REQUEST_CHARGES = T.StructType([T.StructField("request_id", T.StringType()), *CHARGE_DECISIONS.fields[1:]])
+
 HTTP_REQUESTS = T.StructType([
     T.StructField("scenario", T.StringType()),
     T.StructField("vu", T.IntegerType()),
@@ -145,6 +147,7 @@ TABLES = {
     "payments_archive": PAYMENTS_ARCHIVE,
     "payment_keys": PAYMENT_KEYS,
     "charge_decisions": CHARGE_DECISIONS,
+    "request_charges": REQUEST_CHARGES,
     "http_requests": HTTP_REQUESTS,
     "topic_retention": TOPIC_RETENTION,
 }

@@ -34,12 +34,14 @@ def build_session(master: str | None = None, app_name: str = "orderflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (local runs and tests) a fresh folder is made and set.
+    On a cluster this setting must name storage every executor can reach.
+    Where it is unset, a local session gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-checkpoints-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -33,7 +33,10 @@ JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 # ISO-8601 instant with an optional fraction and a zone, as producers write occurredAt.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
+
+# Money as text with a thousands separator, which Spark's decimal parser would drop.
+_GROUPED_MONEY = r'"(totalPrice|pricePerItem)"\s*:\s*"[^"]*,'
 
 # Payload fields each topic carries; other fields are nulled after decoding.
 _TOPIC_FIELDS = {
@@ -76,6 +79,11 @@ def _kept(topic: Column, name: str, value: Column) -> Column:
     return value if topics is None else F.when(topic.isin(topics), value)
 
 
+def _one_json_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it, and no money in it has separators."""
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2) & ~text.rlike(_GROUPED_MONEY)
+
+
 def parse_envelope(value: Column) -> Column:
     return F.from_json(value, WIRE_ENVELOPE, JSON_READ_OPTIONS)
 
@@ -101,7 +109,7 @@ def decode_events(records: DataFrame, topics: Iterable[str] | None = None, *, de
     j, p, topic = F.col("j"), F.col("j.payload"), F.col("topic")
     occurred = j["occurredAt"].try_cast("timestamp")
     good = (
-        F.col("value").isNotNull() & j.isNotNull() & j[CORRUPT_COLUMN].isNull()
+        F.col("value").isNotNull() & j.isNotNull() & j[CORRUPT_COLUMN].isNull() & _one_json_value(F.col("value"))
         & is_uuid(j["eventId"]) & j["eventType"].isNotNull()
         & j["occurredAt"].rlike(ISO_INSTANT) & occurred.isNotNull()
         & p.isNotNull() & _payload_ok(topic, p)
@@ -225,7 +233,7 @@ def import_orders(store: DataFrame) -> DataFrame:
     """
     parsed = store.withColumn("_j", _wrap_items(F.col("items")))
     raw = F.col("_j.items")
-    ok = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT_COLUMN}").isNull() & raw.isNotNull()
+    ok = (F.col("_j").isNotNull() & _one_json_value(F.col("items")) & F.col(f"_j.{CORRUPT_COLUMN}").isNull() & raw.isNotNull()
           & F.forall(raw, lambda x: x.isNotNull() & x["productId"].isNotNull() & x["quantity"].isNotNull()
                      & x["pricePerItem"].isNotNull()))
     ok = F.coalesce(ok, F.lit(False))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,32 +14,25 @@ from orderflow.sources.codec import decode_events
 from orderflow.sources.store import commit_with_outbox, read_view
 
 
-def intake_sink(spark: SparkSession, store: str, resend_horizon_hours: int = 24):
+def intake_sink(spark: SparkSession, store: str):
     """``foreachBatch`` function accepting one micro-batch of requests.
 
     Orders, outbox rows, rejections and per-request decisions of the batch
-    go to the store in one commit.  A request id already stored by an
-    earlier batch is skipped, so a resend arriving later adds nothing.  The
-    check reads a request-id index partitioned by receive hour, and only the
-    hours from ``resend_horizon_hours`` before the batch's earliest request to
-    its latest one: the cost per batch stays bounded as the store grows.  A
-    replayed batch replaces its own output and index entries.
+    go to the store in one commit.  A request id that an earlier batch met is
+    skipped however much later its resend arrives, by an index that holds
+    only the ids and receive times of all requests.  A replayed batch
+    replaces its own output and index entries.
     """
-    index = f"{store.rstrip('/')}_request_index"
+    index = request_index(store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counted = order_ops.counted_requests(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lo, hi = counted.agg(F.min("received_at"), F.max("received_at")).first()
-            if lo is None:
+            if counted.isEmpty():
                 return
-            hour = F.date_format(F.col("received_at"), "yyyyMMddHH")
             fresh = counted
             if _exists(spark, index):
-                start = (lo - timedelta(hours=resend_horizon_hours)).strftime("%Y%m%d%H")
-                seen = spark.read.parquet(index).filter(
-                    (F.col("hour") >= start) & (F.col("hour") <= hi.strftime("%Y%m%d%H"))
-                    & (F.col("batch_id") < batch_id)).select("request_id")
+                seen = spark.read.parquet(index).filter(F.col("batch_id") < batch_id).select("request_id")
                 fresh = counted.join(seen, "request_id", "left_anti")
             out = order_ops.accept_orders(fresh)
             commit_with_outbox(spark, store, {
@@ -50,23 +41,28 @@ def intake_sink(spark: SparkSession, store: str, resend_horizon_hours: int = 24)
                 "outbox": (out["outbox"], "id"),
                 "rejections": (out["rejections"], "request_id"),
             }, batch_id=batch_id, skip_stored=False)
-            fresh.select("request_id", hour.alias("hour")).write.mode("overwrite").partitionBy("hour").parquet(
-                f"{index}/batch_id={batch_id}")
+            counted.select("request_id", "received_at").write.mode("overwrite").parquet(f"{index}/batch_id={batch_id}")
         finally:
             counted.unpersist()
 
     return sink
 
 
+def request_index(store: str) -> str:
+    """Folder of the request ids and receive times met by the intake of ``store``."""
+    return f"{store.rstrip('/')}_request_index"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def accepted_requests(spark: SparkSession, store: str) -> DataFrame:
-    """One decision per request from the store (the first stored one counts)."""
-    d = read_view(spark, store, "decisions")
-    return d.dropDuplicates(["request_id"])
+    """One decision per request from the store, created when its earliest copy was received."""
+    received = spark.read.parquet(request_index(store)).groupBy("request_id").agg(F.min("received_at").alias("_received"))
+    created = F.when(F.col("created_at").isNotNull(), F.col("_received"))
+    return read_view(spark, store, "decisions").join(received, "request_id").withColumn("created_at", created).drop("_received")
 
 
 def relay_records(outbox: DataFrame) -> DataFrame:
