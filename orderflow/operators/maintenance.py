@@ -24,11 +24,11 @@ def expire_topics(records: DataFrame, policy: DataFrame, as_of: Column | str) ->
     topic; it is broadcast only after its size is checked.
     """
     as_of = ts(as_of) if isinstance(as_of, str) else as_of
-    recs = distinct_records(records.select(*RECORDS.fieldNames()))
     pol = broadcast_if_small(policy.select("topic", "retention_ms"))
     limit = F.timestamp_micros(F.unix_micros(as_of) - F.col("retention_ms") * 1000)
-    kept = recs.join(pol, "topic", "left").filter(F.col("retention_ms").isNull() | (F.col("timestamp") >= limit))
-    return kept.select(*RECORDS.fieldNames())
+    kept = records.select(*RECORDS.fieldNames()).join(pol, "topic", "left").filter(
+        F.col("retention_ms").isNull() | (F.col("timestamp") >= limit))
+    return distinct_records(kept.select(*RECORDS.fieldNames()))  # after the filter: expired values are not shuffled
 
 
 def quarantine_dead_letters(decoded: DataFrame) -> DataFrame:

@@ -1,54 +1,25 @@
-"""Heavy hitters in bounded memory: mergeable Misra-Gries summaries.
-
-Each task keeps at most ``k`` counters over its share of the rows (pandas
-``value_counts`` per Arrow batch, then the Misra-Gries reduction), so task
-memory stays bounded whatever the number of distinct keys.  Summaries of all
-tasks are added up by an ordinary aggregation.  Every count is an
-underestimate by at most ``N / (k + 1)`` (N = total rows), which gives the
-guarantees of ``heavy_hitters``.
-"""
+"""Heavy hitters in bounded memory, from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.session import ship_package
-
-
-def _summarise(key: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            for value, n in pdf[key].value_counts(dropna=True).items():
-                counters[value] = counters.get(value, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        rows = [(v, c, False) for v, c in counters.items()]
-        rows.append((None, total, True))
-        yield pd.DataFrame(rows, columns=[key, "n", "_total"])
-
-    return run
-
 
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Keys whose share of rows is at least ``support``, with estimated counts.
 
-    Returned: every key with true count >= ``support * N``; no key below
-    ``(support - error) * N``; each estimate within ``error * N`` of the
-    truth (an underestimate).  Uses ``k = ceil(2 / error)`` counters per task.
+    Returned: every key with true count >= ``support * N`` (N = all rows); no
+    key below ``(support - error) * N``; each estimate within ``error * N`` of
+    the truth (an overestimate).  A sketch of ``m`` counters errs by at most
+    ``3.5 * N / m``, however its parts were merged, which sets their number.
+    Null keys count towards N only.
     """
-    ship_package(df.sparkSession)
-    k = int(2 / error) + 1
-    schema = f"{key} string, n long, _total boolean"
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(_summarise(key, k), schema)
-    merged = summaries.groupBy(key, "_total").agg(F.sum("n").alias("n"))
-    total = merged.filter(F.col("_total")).select(F.sum("n")).scalar()
-    threshold = (support - error / 2) * total
-    return merged.filter(~F.col("_total") & (F.col("n") >= threshold)).select(key, "n")
+    counters = ceil(3.5 / error)
+    most = min(counters, ceil(1 / max(support - error, error)))
+    sketch = F.expr(f"approx_top_k(`{key}`, {most}, {counters})")
+    found = df.select(F.col(key).cast("string").alias(key)).agg(sketch.alias("top"), F.count("*").alias("total"))
+    return found.select("total", F.inline("top").alias(key, "n")).where(
+        F.col(key).isNotNull() & (F.col("n") >= support * F.col("total"))).select(key, "n")

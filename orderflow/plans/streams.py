@@ -1,10 +1,11 @@
 """Streaming jobs over a folder of stored tables.
 
 Each job reads its inputs as streams, processes everything available
-(``availableNow``: any number of micro-batches), writes through checkpointed
-idempotent sinks under a fresh folder below ``spark.checkpoint.dir``, and
-returns the result read back from what the sinks stored.  Rerunning a job
-on the same folder resumes from its checkpoints.
+(``availableNow``: micro-batches of a bounded number of files), writes through
+checkpointed idempotent sinks under the folder ``path``, and returns the
+result read back from what the sinks stored.  A job that runs again with the
+same ``path`` resumes from its checkpoints and reads only new input; without
+one it starts afresh in a new folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -23,8 +24,16 @@ from orderflow.streaming import intake, settlement, views
 from orderflow.streaming.sinks import batch_log_writer, read_batch_log, run_until_idle
 
 
-def _records_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    return read_table(spark, root, "topic_records", streaming=True, max_files_per_trigger=max_files)
+#: Files that one micro-batch reads at most, so that a first run over a long log stays bounded.
+FILES_PER_BATCH = 64
+
+
+def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return read_table(spark, root, table, streaming=True, max_files_per_trigger=FILES_PER_BATCH)
+
+
+def _records_stream(spark: SparkSession, root: str) -> DataFrame:
+    return _stream(spark, root, "topic_records")
 
 
 def live_views(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -42,21 +51,21 @@ def view_snapshot(spark: SparkSession, root: str, name: str = "top_products", ke
     return views.view_snapshot(spark, path, name, key)
 
 
-def top_products_stream(spark: SparkSession, root: str) -> DataFrame:
+def top_products_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Product line-item counts kept by a stream across restarts."""
-    snap = view_snapshot(spark, root, "top_products")
+    snap = view_snapshot(spark, root, "top_products", path=path)
     return snap.select(F.col("key").alias("product_id"), "n")
 
 
-def payment_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+def payment_outcomes_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """SUCCESS and FAILED counts kept by a stream across restarts."""
-    snap = view_snapshot(spark, root, "payment_outcomes")
+    snap = view_snapshot(spark, root, "payment_outcomes", path=path)
     return snap.select(F.col("key").alias("outcome"), "n")
 
 
-def confirmed_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+def confirmed_revenue_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Exact confirmed revenue kept by a stream across restarts."""
-    return view_snapshot(spark, root, "confirmed_revenue")
+    return view_snapshot(spark, root, "confirmed_revenue", path=path)
 
 
 def orders_per_minute_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -79,39 +88,40 @@ def orders_per_minute_stream(spark: SparkSession, root: str, path: str | None =
     return read_batch_log(spark, f"{path}/log").groupBy("window_start").agg(F.max("n").alias("n"))
 
 
-def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
+def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3,
+                           path: str | None = None) -> DataFrame:
     """Payments settled incrementally from the log and the gateway log read as streams."""
-    path = run_folder(spark, "settle_payments_stream")
+    path = path or run_folder(spark, "settle_payments_stream")
     # Minima ignore copies, so the records need no deduplication state here.
     placed = decode_events(_records_stream(spark, root), [ORDER_PLACED], dedupe=False).filter(
         F.col("event_id").isNotNull())
-    decisions = read_table(spark, root, "charge_decisions", streaming=True)
+    decisions = _stream(spark, root, "charge_decisions")
     changes = settlement.settlement_changes(placed, decisions, max_attempts)
     run_until_idle(changes, settlement.settlement_sink(path), f"{path}/_checkpoint", "update")
     settlement.fold_logs(spark, path)
     return settlement.current_payments(spark, path)
 
 
-def accept_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+def accept_orders_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Requests accepted from a stream, each request once across micro-batches and restarts."""
-    path = run_folder(spark, "accept_orders_stream")
-    requests = read_table(spark, root, "order_requests", streaming=True)
+    path = path or run_folder(spark, "accept_orders_stream")
+    requests = _stream(spark, root, "order_requests")
     run_until_idle(requests, intake.intake_sink(spark, f"{path}/store"), f"{path}/_checkpoint", "append")
     return intake.accepted_requests(spark, f"{path}/store")
 
 
-def relay_outbox(spark: SparkSession, root: str) -> DataFrame:
+def relay_outbox(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Outbox rows relayed to log topics by a stream, each row exactly once."""
-    path = run_folder(spark, "relay_outbox")
-    outbox = read_table(spark, root, "outbox_events", streaming=True)
+    path = path or run_folder(spark, "relay_outbox")
+    outbox = _stream(spark, root, "outbox_events")
     run_until_idle(intake.relay_records(outbox), intake.relay_sink(f"{path}/log"), f"{path}/_checkpoint", "append")
     log = read_batch_log(spark, f"{path}/log")
     return log.select("outbox_id", "topic", "key", "value", "event_type", "timestamp")
 
 
-def notify_customers(spark: SparkSession, root: str) -> DataFrame:
+def notify_customers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Customer messages rendered by a stream; undecodable records go to dead letters."""
-    path = run_folder(spark, "notify_customers")
+    path = path or run_folder(spark, "notify_customers")
     decoded = intake.notification_inputs(_records_stream(spark, root))
     run_until_idle(decoded, intake.notify_sink(path), f"{path}/_checkpoint", "append")
     return read_batch_log(spark, f"{path}/messages").select(

@@ -1,58 +1,83 @@
 """Transactional-outbox store: entity rows and their events committed together.
 
 Plain Parquet has no multi-table transaction, so one write job holds every
-kind of row (orders, outbox events, rejections, ...) in a single dataset
-partitioned by ``kind``; each table is a filtered view of it.  The job
-commit makes all kinds visible together or not at all.  Rows carry a
-natural key; a commit first drops keys already stored, so replaying the
-same input adds nothing.
+kind of row (orders, outbox events, rejections, ...) of a commit in a folder
+of its own, partitioned by ``kind``.  Readers look only into folders with the
+marker that Spark writes after the last file is in place, so all kinds of a
+commit become visible together or not at all.  Rows carry a natural key; a
+commit first drops keys already stored, so replaying the same input adds
+nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_DONE = "_SUCCESS"
+
+
+def _commits(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """Folders of the finished commits, oldest first; of numbered ones only those ``before`` a number."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        number = name.removeprefix("commit=")
+        if number == name or (before is not None and number.isdigit() and int(number) >= before):
+            continue
+        if fs.exists(hadoop(status.getPath(), _DONE)):
+            found.append((status.getModificationTime(), f"{path.rstrip('/')}/{name}"))
+    return [folder for _, folder in sorted(found)]
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+
+def _holding(spark: SparkSession, commits: list[str], kind: str) -> list[str]:
+    """Folders with the rows of ``kind`` in those ``commits`` that have any."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = [f"{commit}/kind={kind}" for commit in commits]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return [f for f in folders if hadoop(f).getFileSystem(conf).exists(hadoop(f))]
 
 
 def commit_with_outbox(spark: SparkSession, path: str, parts: dict[str, tuple[DataFrame, str]],
                        batch_id: int | None = None, skip_stored: bool = True) -> None:
-    """Append ``parts`` (kind -> (rows, key column)) to the store at ``path`` in one job.
+    """Add ``parts`` (kind -> (rows, key column)) to the store at ``path`` in one commit.
 
     Keys already stored under the same kind are skipped.  With ``batch_id``
-    (streaming micro-batches) rows are written under that batch, and a
-    replayed batch first replaces its own earlier output, so a retried batch
-    neither loses nor repeats rows.  ``skip_stored=False`` leaves the check
-    for already stored keys to the caller (who can bound it, as the streaming
-    intake does by receive time).
+    (streaming micro-batches) the commit has that number, and a replayed
+    batch replaces its own earlier output, so a retried batch neither loses
+    nor repeats rows.  ``skip_stored=False`` leaves the check for already
+    stored keys to the caller.
     """
-    existing = None
-    if skip_stored and _exists(spark, path):
-        existing = spark.read.option("mergeSchema", "true").parquet(path)
-        if batch_id is not None:
-            existing = existing.filter(F.col("batch_id") < batch_id)
-        existing = existing.select("kind", "row_key")
-    frames = []
+    commits = _commits(spark, path, batch_id) if skip_stored else []
+    out = None
     for kind, (rows, key) in parts.items():
         packed = rows.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("row_key"),
                              F.struct(*rows.columns).alias(kind))
-        if existing is not None:
-            packed = packed.join(existing.filter(F.col("kind") == kind).select("row_key"), "row_key", "left_anti")
-        frames.append(packed)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    target = f"{path.rstrip('/')}/batch_id={-1 if batch_id is None else batch_id}"
-    out.write.partitionBy("kind").mode("append" if batch_id is None else "overwrite").parquet(target)
+        folders = _holding(spark, commits, kind)
+        if folders:
+            packed = packed.join(spark.read.schema("row_key string").parquet(*folders), "row_key", "left_anti")
+        out = packed if out is None else out.unionByName(packed, allowMissingColumns=True)
+    name = uuid.uuid4().hex if batch_id is None else batch_id
+    out.write.partitionBy("kind").mode("errorifexists" if batch_id is None else "overwrite").options(**{
+        "partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }).parquet(f"{path.rstrip('/')}/commit={name}")
 
 
 def read_view(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """One table of the store: the rows of ``kind`` with their own columns."""
-    df = spark.read.option("mergeSchema", "true").parquet(path).filter(F.col("kind") == kind)
-    return df.select(f"{kind}.*")
+    """One table of the store: the rows of ``kind`` in all finished commits, with their own columns.
+
+    The columns are those of the newest commit that has such rows.
+    """
+    commits = _commits(spark, path)
+    folders = _holding(spark, commits, kind)
+    if not folders:
+        return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(*commits).filter(
+            F.col("kind") == kind).select(f"{kind}.*")
+    return spark.read.schema(spark.read.parquet(folders[-1]).schema).parquet(*folders).select(f"{kind}.*")

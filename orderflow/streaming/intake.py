@@ -13,6 +13,9 @@ from orderflow.operators.notifications import MESSAGES, notifications
 from orderflow.sources.codec import decode_events
 from orderflow.sources.store import commit_with_outbox, read_view
 
+#: Partitions of each topic in a relayed log, whatever the session's settings are.
+LOG_PARTITIONS = 64
+
 
 def intake_sink(spark: SparkSession, store: str):
     """``foreachBatch`` function accepting one micro-batch of requests.
@@ -67,8 +70,7 @@ def accepted_requests(spark: SparkSession, store: str) -> DataFrame:
 
 def relay_records(outbox: DataFrame) -> DataFrame:
     """Outbox rows as log records: topic, key, value, eventType header, time."""
-    event_id = F.get_json_object("payload", "$.eventId")
-    headers = F.array(F.struct(F.lit("id").alias("key"), F.encode(event_id, "UTF-8").alias("value")),
+    headers = F.array(F.struct(F.lit("id").alias("key"), F.encode(F.col("id").cast("string"), "UTF-8").alias("value")),
                       F.struct(F.lit("eventType").alias("key"), F.encode(F.col("type"), "UTF-8").alias("value")))
     return outbox.select(F.col("id").alias("outbox_id"), F.col("aggregatetype").alias("topic"),
                          F.col("aggregateid").alias("key"), F.col("payload").alias("value"),
@@ -76,17 +78,16 @@ def relay_records(outbox: DataFrame) -> DataFrame:
                          headers.alias("headers"))
 
 
-def relay_sink(log: str, partitions: int | None = None):
+def relay_sink(log: str, partitions: int = LOG_PARTITIONS):
     """Append each batch to the log, partitioned by topic, with offsets per log partition.
 
     Keys hash into ``partitions`` log partitions (all events of one order in
-    one partition).  Offsets are the batch id in the high bits and the rank
+    one partition), a number that must stay the same for one log.  Offsets are the batch id in the high bits and the rank
     by creation time within the batch, topic and partition in the low bits,
     so they grow with time and a replayed batch writes the same offsets.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        n = partitions or _default_partitions(batch)
-        parted = batch.withColumn("partition", log_partition(F.col("key"), n))
+        parted = batch.withColumn("partition", log_partition(F.col("key"), partitions))
         ranked = blocked_row_number(parted, ["topic", "partition"], "timestamp", ["outbox_id"], out="_pos")
         ranked = ranked.withColumn("offset", F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("_pos")).drop("_pos")
         ranked.write.mode("overwrite").partitionBy("topic").parquet(f"{log}/batch_id={batch_id}")
@@ -94,10 +95,6 @@ def relay_sink(log: str, partitions: int | None = None):
     return sink
 
 
-def _default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def log_partition(key, partitions: int):
     """Log partition of a record key: a stable hash, so one order stays in one partition."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
@@ -119,16 +116,14 @@ def notification_inputs(records: DataFrame) -> DataFrame:
     return decode_events(records, list(MESSAGES), with_declared=True)
 
 
-def route_outbox(outbox: DataFrame, partitions: int | None = None) -> DataFrame:
+def route_outbox(outbox: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Batch relay of outbox rows into log records (record schema).
 
     The partition is a hash of the key, so all events of one order share a
     partition, and offsets rank rows by creation time within each topic and
-    partition.  ``partitions`` defaults to the session's shuffle partitions;
-    the ranking runs per time block, so even a hot partition spreads over
-    many tasks.
+    partition.  The ranking runs per time block, so even a hot partition
+    spreads over many tasks.
     """
-    n = partitions or _default_partitions(outbox)
-    recs = relay_records(outbox).withColumn("partition", log_partition(F.col("key"), n))
+    recs = relay_records(outbox).withColumn("partition", log_partition(F.col("key"), partitions))
     return blocked_row_number(recs, ["topic", "partition"], "timestamp", ["outbox_id"]).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "headers")

@@ -19,8 +19,9 @@ Consequences:
 
 Each micro-batch writes the changed payment rows to an upsert log keyed by
 ``order_id`` and the events those rows imply (retry events 1..r and the
-terminal event) under deterministic event ids; both writes replace their
-own batch folder, so a replayed batch repeats nothing.
+terminal event) under deterministic event ids, leaving out events that an
+earlier batch wrote; both writes replace their own batch folder, so a
+replayed batch repeats nothing.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.ids import derived_uuid
+from orderflow.operators.common import broadcast_if_small
 from orderflow.operators.payments import SETTLED_COLUMNS, _decision_code, settled_from_minima, settlement_outbox
 from orderflow.schemas import ORDER_PLACED
-from orderflow.streaming.sinks import latest_per_key, read_batch_log
+from orderflow.streaming.sinks import batches_since_compaction, compact_batch_log, latest_per_key, read_batch_log
 
 
 def settlement_minima(placed: DataFrame, decisions: DataFrame, max_attempts: int = 3) -> DataFrame:
@@ -67,7 +69,13 @@ def settlement_sink(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{path}/payments/batch_id={batch_id}")
-        _event_rows(batch).write.mode("overwrite").parquet(f"{path}/events/batch_id={batch_id}")
+        events = _event_rows(batch)
+        if batch_id > 0:
+            written = read_batch_log(batch.sparkSession, f"{path}/events", events.schema).filter(
+                F.col("batch_id") < batch_id).select("event_id")
+            again = written.join(broadcast_if_small(events.select("event_id")), "event_id", "left_semi")
+            events = events.join(again, "event_id", "left_anti")
+        events.write.mode("overwrite").parquet(f"{path}/events/batch_id={batch_id}")
         batch.unpersist()
 
     return sink
@@ -81,14 +89,12 @@ def current_payments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def emitted_events(spark: SparkSession, path: str) -> DataFrame:
-    """Every event the settlement emitted, once per event id."""
-    return read_batch_log(spark, f"{path}/events").dropDuplicates(["event_id"]).drop("batch_id")
+    """Every event the settlement emitted; each was written once."""
+    return read_batch_log(spark, f"{path}/events").drop("batch_id")
 
 
 def fold_logs(spark: SparkSession, path: str, compact_every: int = 100) -> None:
     """Fold the payment upsert log and the event log once they grew by ``compact_every`` batches."""
-    from orderflow.streaming.sinks import batches_since_compaction, compact_batch_log
-
     if batches_since_compaction(spark, f"{path}/payments") >= compact_every:
         compact_batch_log(spark, f"{path}/payments", ["order_id"], [c for c in SETTLED_COLUMNS if c != "order_id"])
     if batches_since_compaction(spark, f"{path}/events") >= compact_every:

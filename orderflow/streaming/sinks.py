@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -56,27 +57,31 @@ def _compacted_upto(spark: SparkSession, path: str) -> int | None:
 
 def batches_since_compaction(spark: SparkSession, path: str) -> int:
     """Number of batch folders written after the last compaction (0 when there is no log)."""
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return 0
     upto = _compacted_upto(spark, path)
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
-           if st.getPath().getName().startswith("batch_id=")]
-    return sum(1 for i in ids if upto is None or i > upto)
+    return sum(1 for i in _batch_ids(spark, path) if upto is None or i > upto)
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    p, fs = _fs_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
 
 
-def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
+def read_batch_log(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All batches written by ``batch_log_writer``, with their ``batch_id``.
 
     After ``compact_batch_log`` the compacted base stands in for every batch
-    up to it, and only later batch folders are read (partition pruning).
+    up to it, and only later batch folders are listed and read.  With the
+    ``schema`` of the batches no file is opened to find it.
     """
+    reader = spark.read.option("basePath", path)
+    reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
     upto = _compacted_upto(spark, path)
-    log = spark.read.option("mergeSchema", "true").parquet(path)
     if upto is None:
-        return log
+        return reader.parquet(path)
     base = spark.read.parquet(f"{path.rstrip('/')}_compacted/upto={upto:020d}")
-    return base.unionByName(log.filter(F.col("batch_id") > upto))
+    newer = [f"{path.rstrip('/')}/batch_id={i}" for i in _batch_ids(spark, path) if i > upto]
+    return base.unionByName(reader.parquet(*newer)) if newer else base
 
 
 def compact_batch_log(spark: SparkSession, path: str, key: list[str], value_cols: list[str],
