@@ -183,6 +183,30 @@ def settlement_outbox(settled: DataFrame, placed_at: DataFrame | None = None) ->
     return retry_rows.unionByName(terminal)
 
 
+def settlement_events(settled: DataFrame) -> DataFrame:
+    """The events that settling each order emits, numbered by ``step``, with the ids under which they are stored.
+
+    Retry events come first; an order that is paid or has failed ends with
+    one event of its terminal topic.
+    """
+    last = F.col("retry_events") + F.col("terminal_topic").isNotNull().cast("int")
+    steps = settled.filter(last >= 1).withColumn("step", F.explode(F.sequence(F.lit(1), last)))
+    is_retry = F.col("step") <= F.col("retry_events")
+    topic = F.when(is_retry, F.lit(PAYMENT_RETRY)).otherwise(F.col("terminal_topic"))
+    events = steps.withColumn("topic", topic).withColumn("attempts", F.when(is_retry, F.col("step")))
+    topic = F.col("topic")
+    return events.select(
+        "order_id", "step", payment_event_id(topic, F.col("attempts")).alias("event_id"), "topic", "attempts",
+        "customer_id", F.when(topic != ORDER_FAILED, F.col("total_price")).alias("total_price"),
+        F.when(topic == PAYMENT_PROCESSED, F.col("transaction_id")).alias("transaction_id"),
+        F.when(topic == ORDER_FAILED, F.lit(FAILED_REASON)).alias("reason"))
+
+
+def payment_event_id(topic: Column, attempts: Column) -> Column:
+    """The id of an order's payment event: the same whenever the event is written."""
+    return derived_uuid("event:payment", F.col("order_id"), topic, F.coalesce(attempts, F.lit(0)))
+
+
 # ------------------------------------------------------------- gate and lookups
 
 def processed_orders(keys: DataFrame, payments: DataFrame, as_of: Column) -> DataFrame:
@@ -328,6 +352,36 @@ def backfill_payments(payments: DataFrame, archive: DataFrame) -> DataFrame:
     return payments.select(*cols).unionByName(old.select(*cols))
 
 
+def restore_payments(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """The payments table after a loss: its last ``snapshot`` brought up to date with the logged payment events.
+
+    Paid and failed payments of the snapshot stay as they are.  Any other
+    order takes the outcome of its earliest processed or failed event, and is
+    still retrying without one.  Orders that the snapshot lacks get a derived
+    id and their values from their first events.  Redelivered events change
+    nothing, nor does a second run on the restored table.
+    """
+    topic, at = F.col("topic"), F.col("occurred_at")
+    first_with = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("occurred_at", "event_id", c)))[c]
+    ends = F.struct("occurred_at", (topic == ORDER_FAILED).alias("failed"), "event_id", "transaction_id")
+    logged = events.filter(topic.isin(PAYMENT_RETRY, PAYMENT_PROCESSED, ORDER_FAILED)).groupBy("order_id").agg(
+        F.min(F.when(topic != PAYMENT_RETRY, ends)).alias("_end"),
+        F.max(F.when(topic == PAYMENT_RETRY, F.col("attempts"))).alias("_attempts"), F.min(at).alias("_at"),
+        first_with("customer_id").alias("_customer"), first_with("total_price").alias("_total"))
+    both = one_payment_per_order(snapshot).join(logged, "order_id", "full")
+    known, final = F.col("id").isNotNull(), F.coalesce(F.col("status").isin(TERMINAL), F.lit(False))
+    ended = F.when(F.col("_end").isNull(), "RETRYING").when(F.col("_end.failed"), "FAILED").otherwise("SUCCESS")
+    paid_by = F.when(~F.col("_end.failed"), F.col("_end.transaction_id"))
+    return both.select(
+        "order_id", F.coalesce("id", derived_uuid("payment", F.col("order_id"))).alias("id"),
+        F.when(known, F.col("customer_id")).otherwise(F.col("_customer")).alias("customer_id"),
+        F.when(final, F.col("transaction_id")).otherwise(paid_by).alias("transaction_id"),
+        F.when(final, F.col("status")).otherwise(ended).alias("status"),
+        F.when(final, F.col("attempts")).otherwise(F.greatest(F.lit(1), "attempts", "_attempts")).alias("attempts"),
+        F.coalesce("created_at", "_at").alias("created_at"),
+        F.when(known, F.col("total_price")).otherwise(F.col("_total")).alias("total_price"))
+
+
 def orders_with_outcome(orders: DataFrame, merged_payments: DataFrame) -> DataFrame:
     """Every stored order with its payment status (orders stay PENDING for ever)."""
     pay = one_payment_per_order(merged_payments).select(
@@ -399,7 +453,7 @@ def payment_outbox(df: DataFrame, topic_col: str, attempts_col: str, at_col: str
         F.when(is_failed, F.lit(FAILED_REASON)).alias("reason"),
     )
     envelope = F.struct(
-        derived_uuid("event:payment", F.col("order_id"), topic, n).alias("eventId"),
+        payment_event_id(topic, F.col(attempts_col)).alias("eventId"),
         topic.alias("eventType"), F.col(at_col).alias("occurredAt"), payload.alias("payload"),
         F.lit(1).alias("schemaVersion"))
     type_name = F.lit(None).cast("string")

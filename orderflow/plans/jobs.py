@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.ids import derived_uuid
-from orderflow.operators import analytics, audits, maintenance, monitoring, notifications, orders, payments
+from orderflow.operators import analytics, audits, maintenance, monitoring, notifications, orders, payments, retries, sales
 from orderflow.operators.common import first_per_key, ts
 from orderflow.operators.sketches import heavy_hitters
-from orderflow.schemas import LIVE_TOPICS, ORDER_PLACED, PAYMENT_PROCESSED, PAYMENT_RETRY
+from orderflow.schemas import LIVE_TOPICS, ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED, PAYMENT_RETRY, RECORD_KEY
 from orderflow.session import run_folder
 from orderflow.sources import codec
 from orderflow.sources.store import commit_with_outbox, read_view
-from orderflow.sources.tables import read_table
-from orderflow.sources.topics import topic_scan as scan_topics
+from orderflow.sources.tables import exists, read_table
+from orderflow.sources.topics import topic_scan as scan_topics, topic_tail as tail_of_topics
 
 SNAPSHOT_AT = "2025-06-29T18:00:00Z"   # when the payments snapshot was taken
 END_OF_LOG = "2025-07-01T00:00:00Z"    # end of the log's span
@@ -84,11 +84,33 @@ def topic_scan(spark: SparkSession, root: str, topics=(ORDER_PLACED, PAYMENT_PRO
     return scan_topics(_records(spark, root), topics, from_offset)
 
 
+def topic_tail(spark: SparkSession, root: str, start_at: str = SNAPSHOT_AT) -> DataFrame:
+    """What a payment consumer without stored offsets reads after joining at ``start_at``."""
+    return tail_of_topics(_records(spark, root), [ORDER_PLACED, PAYMENT_RETRY], ts(start_at))
+
+
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed envelopes of the five live topics; malformed or incomplete values flagged 'corrupt'."""
     return codec.decode_events(_records(spark, root))
 
 
+def decoded_events_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Good events written once, split by topic and event date, so that later jobs need not parse JSON.
+
+    A run on a ``path`` that holds the table adds only records it lacks.
+    """
+    path = path or f"{run_folder(spark, 'decoded_events')}/events"
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("occurred_at") / 86_400).cast("int"))
+    events = _once(_good(spark, root).drop("error")).withColumn("event_date", day)
+    columns = ["topic", "event_date", *[c for c in events.columns if c not in ("topic", "event_date")]]
+    events = events.select(*columns)
+    stored = spark.read.schema(events.schema)
+    if exists(spark, path):
+        events = events.join(stored.parquet(path).select(*RECORD_KEY), RECORD_KEY, "left_anti").select(*columns)
+    events.hint("rebalance", "topic", "event_date").write.mode("append").partitionBy("topic", "event_date").parquet(path)
+    return stored.parquet(path).select(*columns)
+
+
 def upgrade_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Good records with their envelope version (missing means 1) and whether it was declared."""
     decoded = codec.decode_events(_records(spark, root), dedupe=False, with_declared=True)
@@ -185,6 +207,12 @@ def accept_orders(spark: SparkSession, root: str, store: str | None = None) -> D
     return read_view(spark, store, "decisions")
 
 
+def price_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Items of accepted requests priced differently from the product's usual price."""
+    return sales.price_audit(orders.validate_orders(_requests(spark, root)),
+                             codec.import_orders(read_table(spark, root, "order_store")))
+
+
 def total_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Placed orders whose stated total differs from the sum of their items."""
     return audits.total_mismatches(_good(spark, root, [ORDER_PLACED]))
@@ -270,6 +298,11 @@ def notify_customers_batch(spark: SparkSession, root: str) -> DataFrame:
     return _once(notifications.notifications(_good(spark, root)))
 
 
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily orders, units and amount per product, ordered and paid."""
+    return sales.product_sales(codec.import_orders(read_table(spark, root, "order_store")), _merged_payments(spark, root))
+
+
 # --------------------------------------------------------------- monitoring
 
 def slo_report(spark: SparkSession, root: str) -> DataFrame:
@@ -298,6 +331,17 @@ def peak_backlog(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.peak_backlog(lag_trend(spark, root))
 
 
+def retry_backlog_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Retry events emitted, due and charged per minute, with the backlog at its end."""
+    return retries.retry_backlog_by_minute(_good(spark, root, [PAYMENT_RETRY]), _decisions(spark, root))
+
+
+def retry_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """When a blocking consumer would handle each retry record, and how many wait behind it."""
+    records = _good(spark, root, [PAYMENT_RETRY]).select("partition", "offset", "timestamp", "order_id", "attempts")
+    return retries.retry_consumer_lag(_once(records))
+
+
 # ----------------------------------------------------------------- payments
 
 def _decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -323,6 +367,11 @@ def settle_payments(spark: SparkSession, root: str, max_attempts: int = 3, store
     return read_view(spark, store, "settled")
 
 
+def settlement_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every event that settling the placed orders emits, with the id it is stored under."""
+    return payments.settlement_events(_settled(spark, root))
+
+
 def settle_by_steps(spark: SparkSession, root: str, max_attempts: int = 3) -> DataFrame:
     """Settlement by applying the retry transitions round by round until nothing changes."""
     return payments.settle_by_steps(_good(spark, root, [ORDER_PLACED]), _decisions(spark, root), max_attempts)
@@ -351,10 +400,10 @@ def skip_processed(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT) ->
 
 def match_retries(spark: SparkSession, root: str) -> DataFrame:
     """Retry events with their payment row; orphans are appended to ``payment-retry.DLT``."""
-    retries = _once(_good(spark, root, [PAYMENT_RETRY]).select("topic", "partition", "offset", "key", "timestamp",
+    events = _once(_good(spark, root, [PAYMENT_RETRY]).select("topic", "partition", "offset", "key", "timestamp",
                                                                 "order_id", "attempts"))
     cols = ["partition", "offset", "order_id", "attempts", "payment_id", "payment_status", "payment_attempts", "error"]
-    matched = _snapshot(spark, "match_retries", payments.match_retries(retries, read_table(spark, root, "payments"))
+    matched = _snapshot(spark, "match_retries", payments.match_retries(events, read_table(spark, root, "payments"))
                         .select(*cols, "key", "timestamp"))
     raw = _records(spark, root).filter(F.col("topic") == PAYMENT_RETRY).select("partition", "offset", "value")
     orphans = matched.filter(F.col("error").isNotNull()).join(raw.dropDuplicates(["partition", "offset"]),
@@ -474,6 +523,12 @@ def backfill_payments(spark: SparkSession, root: str) -> DataFrame:
     return _snapshot(spark, "payments_merged", _merged_payments(spark, root))
 
 
+def restore_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The payments table restored from its last snapshot and the payment events in the log."""
+    events = _good(spark, root, [PAYMENT_RETRY, PAYMENT_PROCESSED, ORDER_FAILED])
+    return _snapshot(spark, "payments_restored", payments.restore_payments(_merged_payments(spark, root), events))
+
+
 def orders_with_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Every stored order with its payment status (orders stay PENDING)."""
     return payments.orders_with_outcome(read_table(spark, root, "order_store"), _merged_payments(spark, root))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.ids import derived_uuid
 from orderflow.operators import analytics
-from orderflow.schemas import ORDER_PLACED
+from orderflow.schemas import ORDER_PLACED, PAYMENT_RETRY, RECORDS
 from orderflow.session import run_folder
 from orderflow.sources.store import commit_with_outbox as store_commit, read_view
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import exists, read_table
+from orderflow.sources.topics import distinct_records, log_ends
 from orderflow.sources.codec import decode_events
 from orderflow.streaming import intake, settlement, views
 from orderflow.streaming.sinks import batch_log_writer, read_batch_log, run_until_idle
@@ -128,6 +129,23 @@ def notify_customers(spark: SparkSession, root: str, path: str | None = None) ->
         "topic", "partition", "offset", "order_id", "customer_id", "message")
 
 
+def follow_topics(spark: SparkSession, root: str, path: str, topics=(ORDER_PLACED, PAYMENT_RETRY)) -> DataFrame:
+    """Records added to ``topics`` since the first run with ``path``, which starts at the log's present end.
+
+    The ends found by the first run are stored beside the stream's
+    checkpoint, so a later run goes on where the last one stopped.
+    """
+    ends = f"{path}/ends"
+    if not exists(spark, f"{ends}/_SUCCESS"):
+        log_ends(read_table(spark, root, "topic_records"), topics).write.mode("overwrite").parquet(ends)
+    start = spark.read.schema("topic string, partition int, end long").parquet(ends)
+    added = _records_stream(spark, root).filter(F.col("topic").isin(list(topics))).join(
+        start, ["topic", "partition"], "left").filter(F.col("end").isNull() | (F.col("offset") > F.col("end")))
+    run_until_idle(distinct_records(added.select(*RECORDS.fieldNames())), batch_log_writer(f"{path}/log"),
+                   f"{path}/_checkpoint", "append")
+    return read_batch_log(spark, f"{path}/log", RECORDS).select(*RECORDS.fieldNames())
+
+
 def commit_with_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Accept the requests, commit orders and outbox rows together, then replay the commit.
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.common import broadcast_if_small
 from orderflow.schemas import RECORD_KEY, RECORDS
 
 
@@ -45,6 +46,26 @@ def topic_scan(records: DataFrame, topics: Iterable[str], from_offset: int = 0)
     return distinct_records(scanned).select(*RECORDS.fieldNames())
 
 
+def topic_tail(records: DataFrame, topics: Iterable[str], start_at: Column) -> DataFrame:
+    """Records of ``topics`` that a consumer without stored offsets reads after joining at ``start_at``.
+
+    Each partition starts at its smallest offset with a timestamp from then
+    on; later offsets follow whatever their timestamp.  A partition without
+    such a record gives nothing.
+    """
+    chosen = records.filter(F.col("topic").isin(list(topics)))
+    starts = chosen.filter(F.col("timestamp") >= start_at).groupBy("topic", "partition").agg(
+        F.min("offset").alias("_start"))
+    tail = chosen.join(broadcast_if_small(starts), ["topic", "partition"]).filter(F.col("offset") >= F.col("_start"))
+    return distinct_records(tail.select(*RECORDS.fieldNames()))
+
+
+def log_ends(records: DataFrame, topics: Iterable[str]) -> DataFrame:
+    """The last offset of each partition of ``topics``."""
+    return records.filter(F.col("topic").isin(list(topics))).groupBy("topic", "partition").agg(
+        F.max("offset").alias("end"))
+
+
 def header_text(headers_col: str, key: str):
     """UTF-8 text of the first header named ``key``, or null."""
     matching = F.filter(F.col(headers_col), lambda h: h["key"] == F.lit(key))
