@@ -39,7 +39,8 @@ def quarantine_dead_letters(decoded: DataFrame) -> DataFrame:
     """
     bad = decoded.filter(F.col("error") == "corrupt")
     return bad.select(F.col("topic").alias("source_topic"), "partition", "offset",
-                      F.concat(F.col("topic"), F.lit(DEAD_LETTER_SUFFIX)).alias("dlt_topic"), "key", "value", "error")
+                      F.concat(F.col("topic"), F.lit(DEAD_LETTER_SUFFIX)).alias("dlt_topic"), "key", "value", "error",
+                      "timestamp")
 
 
 def dead_letter_records(failed: DataFrame, error_class: str, message_col: str = "error") -> DataFrame:

@@ -409,8 +409,10 @@ def settlement_tables(events: DataFrame, decisions: DataFrame, settled: DataFram
         derived_uuid("payment", F.col("order_id")).alias("id"), "customer_id", "order_id", "transaction_id", "status",
         "attempts", "created_at", "total_price", "charges")
 
-    placed = events.filter(F.col("topic") == ORDER_PLACED).select("order_id", "timestamp", "partition", "offset",
-                                                                  "items")
+    # Only retry events carry items, so only orders that have any bring theirs.
+    retried = settled.filter(F.col("retry_events") >= 1).select("order_id")
+    placed = events.filter(F.col("topic") == ORDER_PLACED).select(
+        "order_id", "timestamp", "partition", "offset", "items").join(retried, "order_id", "left_semi")
     items = first_per_key(placed, ["order_id"], ["timestamp", "partition", "offset"]).select("order_id", "items")
     emitted = settlement_outbox(settled).join(
         settled.select("order_id", "customer_id", "total_price", "transaction_id", "charges"), "order_id")

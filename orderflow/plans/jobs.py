@@ -119,14 +119,16 @@ def upgrade_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_events(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
     """Payment-processed events re-exported as envelope JSON with new, rerun-stable event ids."""
-    processed = _good(spark, root, [PAYMENT_PROCESSED])
-    return _once(codec.encode_events(processed, PAYMENT_PROCESSED, ts(at), id_kind="export:payment-processed"))
+    processed = _once(_good(spark, root, [PAYMENT_PROCESSED]).select(
+        "topic", "partition", "offset", "order_id", "transaction_id", "customer_id", "total_price"))
+    return codec.encode_events(processed, PAYMENT_PROCESSED, ts(at), id_kind="export:payment-processed")
 
 
 def outbox_rows(spark: SparkSession, root: str, at: str = END_OF_LOG) -> DataFrame:
     """One order-placed outbox row per good order-placed record, payload as envelope JSON."""
-    placed = _good(spark, root, [ORDER_PLACED])
-    return _once(codec.outbox_rows(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed"))
+    placed = _once(_good(spark, root, [ORDER_PLACED]).select(
+        "topic", "partition", "offset", "order_id", "customer_id", "items", "total_price"))
+    return codec.outbox_rows(placed, ORDER_PLACED, ts(at), id_kind="export:order-placed")
 
 
 def orders_table_import(spark: SparkSession, root: str) -> DataFrame:
@@ -157,11 +159,9 @@ def quarantine_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     decoded = codec.decode_events(_records(spark, root), dedupe=False, with_declared=True)
     bad = _once(maintenance.quarantine_dead_letters(decoded))  # only the corrupt records cross a shuffle
     stored = _snapshot(spark, "quarantine", bad)
-    ts_of = _records(spark, root).select(F.col("topic").alias("source_topic"), "partition", "offset", "timestamp")
-    dead = stored.join(ts_of.dropDuplicates(["source_topic", "partition", "offset"]),
-                       ["source_topic", "partition", "offset"], "left").withColumn("topic", F.col("source_topic"))
+    dead = stored.withColumn("topic", F.col("source_topic"))
     _append_dead_letters(spark, "quarantine", maintenance.dead_letter_records(dead, "DeserializationException"))
-    return stored
+    return stored.drop("timestamp")
 
 
 # ------------------------------------------------------------------ orders
@@ -257,9 +257,15 @@ def order_lines(spark: SparkSession, root: str) -> DataFrame:
     return _once(analytics.order_lines(_good(spark, root, [ORDER_PLACED])))
 
 
+def _product_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The product of each line item; copies are removed by its position alone."""
+    lines = analytics.order_lines(_good(spark, root, [ORDER_PLACED]))
+    return _once(lines.select("partition", "offset", "line_no", "product_id"))
+
+
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """All-time line items per product; quantity ignored, unsorted, unlimited."""
-    return analytics.top_products(order_lines(spark, root))
+    return analytics.top_products(_product_lines(spark, root))
 
 
 def top_products_ranked(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -269,7 +275,7 @@ def top_products_ranked(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 def heavy_products_approx(spark: SparkSession, root: str) -> DataFrame:
     """Products holding at least 0.1% of all line items, from a bounded-memory summary."""
-    return heavy_hitters(order_lines(spark, root), "product_id", support=0.001, error=0.0005)
+    return heavy_hitters(_product_lines(spark, root), "product_id", support=0.001, error=0.0005)
 
 
 def outcome_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +296,7 @@ def confirmed_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def processing_lag(spark: SparkSession, root: str) -> DataFrame:
     """Line items ordered minus payment outcomes, the load-test poller's backlog figure."""
-    return analytics.processing_lag(order_lines(spark, root), analytics.outcome_stream(_records(spark, root)))
+    return analytics.processing_lag(_product_lines(spark, root), analytics.outcome_stream(_records(spark, root)))
 
 
 def notify_customers_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -406,9 +412,8 @@ def match_retries(spark: SparkSession, root: str) -> DataFrame:
     matched = _snapshot(spark, "match_retries", payments.match_retries(events, read_table(spark, root, "payments"))
                         .select(*cols, "key", "timestamp"))
     raw = _records(spark, root).filter(F.col("topic") == PAYMENT_RETRY).select("partition", "offset", "value")
-    orphans = matched.filter(F.col("error").isNotNull()).join(raw.dropDuplicates(["partition", "offset"]),
-                                                              ["partition", "offset"]).withColumn(
-        "topic", F.lit(PAYMENT_RETRY))
+    orphans = matched.filter(F.col("error").isNotNull()).join(raw, ["partition", "offset"]).dropDuplicates(
+        ["partition", "offset"]).withColumn("topic", F.lit(PAYMENT_RETRY))
     _append_dead_letters(spark, "match_retries",
                          maintenance.dead_letter_records(orphans, "NoPaymentFound"))
     return matched.select(*cols)
@@ -421,33 +426,33 @@ def first_attempt(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, stor
     ``order-placed.DLT`` instead.
     """
     store = store or f"{run_folder(spark, 'first_attempt')}/store"
-    gated = _gated(spark, root, as_of)
-    decisions = _decisions(spark, root)
-    result = payments.first_attempt(gated, read_table(spark, root, "payments"), decisions)
-    first = payments.counted_decisions(decisions.filter(F.col("attempt_no") == 1)).select(
-        "order_id", F.col("decided_at").alias("at"))
-    placed = gated.filter(F.col("topic") == ORDER_PLACED).select("order_id", "timestamp", "partition", "offset",
-                                                                 "items")
-    items = first_per_key(placed, ["order_id"], ["timestamp", "partition", "offset"]).select("order_id", "items")
-    charged = result.filter(F.col("emits").isNotNull()).join(first, "order_id").join(items, "order_id", "left") \
-        .withColumn("transaction_id", F.when(F.col("outcome") == "SUCCESS",
-                                             derived_uuid("transaction", F.col("order_id"))))
-    rows = charged.select(derived_uuid("payment", F.col("order_id")).alias("id"), "customer_id", "order_id",
-                          "transaction_id", F.col("outcome").alias("status"), "attempts",
-                          F.col("at").alias("created_at"), "total_price")
-    keys = charged.filter(F.col("outcome") == "SUCCESS").select(
-        F.concat(F.lit(payments.KEY_PREFIX), F.col("order_id")).alias("key"), "order_id",
-        (F.col("at") + F.make_interval(hours=F.lit(24))).alias("expires_at"))
-    commit_with_outbox(spark, store, {"result": (result, "order_id"), "payments": (rows, "order_id"),
-                                      "outbox": (payments.payment_outbox(charged, "emits", "attempts", "at"), "id"),
-                                      "keys": (keys, "order_id")})
-    dup = result.filter(F.col("outcome") == "duplicate").select("order_id")
-    raw = _records(spark, root).filter(F.col("topic") == ORDER_PLACED).select("topic", "partition", "offset", "key",
-                                                                             "value", "timestamp")
-    dead = raw.join(gated.select("partition", "offset", "order_id"), ["partition", "offset"]).join(dup, "order_id") \
-        .dropDuplicates(["partition", "offset"]).withColumn("error", F.concat(
-            F.lit("Payment already exists for orderId: "), F.col("order_id")))
-    _append_dead_letters(spark, "first_attempt", maintenance.dead_letter_records(dead, "DuplicatePayment"))
+    with _shared(_gated(spark, root, as_of)) as gated:  # parsed once for all that is committed
+        decisions = _decisions(spark, root)
+        result = payments.first_attempt(gated, read_table(spark, root, "payments"), decisions)
+        first = payments.counted_decisions(decisions.filter(F.col("attempt_no") == 1)).select(
+            "order_id", F.col("decided_at").alias("at"))
+        placed = gated.filter(F.col("topic") == ORDER_PLACED).select("order_id", "timestamp", "partition", "offset",
+                                                                     "items")
+        items = first_per_key(placed, ["order_id"], ["timestamp", "partition", "offset"]).select("order_id", "items")
+        charged = result.filter(F.col("emits").isNotNull()).join(first, "order_id").join(items, "order_id", "left") \
+            .withColumn("transaction_id", F.when(F.col("outcome") == "SUCCESS",
+                                                 derived_uuid("transaction", F.col("order_id"))))
+        rows = charged.select(derived_uuid("payment", F.col("order_id")).alias("id"), "customer_id", "order_id",
+                              "transaction_id", F.col("outcome").alias("status"), "attempts",
+                              F.col("at").alias("created_at"), "total_price")
+        keys = charged.filter(F.col("outcome") == "SUCCESS").select(
+            F.concat(F.lit(payments.KEY_PREFIX), F.col("order_id")).alias("key"), "order_id",
+            (F.col("at") + F.make_interval(hours=F.lit(24))).alias("expires_at"))
+        commit_with_outbox(spark, store, {"result": (result, "order_id"), "payments": (rows, "order_id"),
+                                          "outbox": (payments.payment_outbox(charged, "emits", "attempts", "at"), "id"),
+                                          "keys": (keys, "order_id")})
+        dup = result.filter(F.col("outcome") == "duplicate").select("order_id")
+        raw = _records(spark, root).filter(F.col("topic") == ORDER_PLACED).select("topic", "partition", "offset", "key",
+                                                                                 "value", "timestamp")
+        dead = raw.join(gated.select("partition", "offset", "order_id"), ["partition", "offset"]).join(dup, "order_id") \
+            .dropDuplicates(["partition", "offset"]).withColumn("error", F.concat(
+                F.lit("Payment already exists for orderId: "), F.col("order_id")))
+        _append_dead_letters(spark, "first_attempt", maintenance.dead_letter_records(dead, "DuplicatePayment"))
     return read_view(spark, store, "result")
 
 
@@ -455,33 +460,33 @@ def retry_step(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, max_att
                store: str | None = None) -> DataFrame:
     """One retry transition per retry event; updated payment rows and events committed together."""
     store = store or f"{run_folder(spark, 'retry_step')}/store"
-    gated = _gated(spark, root, as_of).filter(F.col("topic") == PAYMENT_RETRY)
-    pays = read_table(spark, root, "payments")
-    matched = payments.match_retries(gated, pays)
-    decisions = _decisions(spark, root)
-    result = payments.retry_step(matched, decisions, max_attempts)
-    counted = payments.counted_decisions(decisions).select("order_id", F.col("attempt_no").alias("charge_no"),
-                                                           F.col("decided_at").alias("at"))
-    retry_items = first_per_key(gated.select("order_id", "attempts", "timestamp", "partition", "offset", "items"),
-                                ["order_id", "attempts"], ["timestamp", "partition", "offset"]).select(
-        "order_id", F.col("attempts").alias("event_attempts"), "items")
-    row = payments.one_payment_per_order(pays).select("order_id", "id", "customer_id", "total_price", "created_at",
-                                                      F.col("transaction_id").alias("_txn"))
-    moved = result.join(row, "order_id").join(counted, ["order_id", "charge_no"], "left").join(
-        retry_items, ["order_id", "event_attempts"], "left").withColumn(
-        "at", F.coalesce(F.col("at"), ts(as_of))).withColumn(
-        "transaction_id", F.when(F.col("new_status") == "SUCCESS",
-                                 F.coalesce(F.col("_txn"), derived_uuid("transaction", F.col("order_id")))))
-    changed = moved.filter(F.col("emits").isNotNull())
-    updates = changed.select("id", "customer_id", "order_id", "transaction_id", F.col("new_status").alias("status"),
-                             F.col("new_attempts").alias("attempts"), "created_at", "total_price", "event_attempts")
-    last = F.max_by(F.struct(*[c for c in updates.columns if c != "event_attempts"]), "event_attempts")
-    updates = updates.groupBy("order_id").agg(last.alias("row")).select("row.*")
-    events = payments.payment_outbox(changed.withColumn("event_attempts_out", F.col("new_attempts")), "emits",
-                                     "event_attempts_out", "at")
-    commit_with_outbox(spark, store, {"result": (result.withColumn(
-        "row_key", F.concat_ws(":", "order_id", F.col("event_attempts").cast("string"))), "row_key"),
-        "payments": (updates, "order_id"), "outbox": (events, "id")})
+    with _shared(_gated(spark, root, as_of).filter(F.col("topic") == PAYMENT_RETRY)) as gated:
+        pays = read_table(spark, root, "payments")
+        matched = payments.match_retries(gated, pays)
+        decisions = _decisions(spark, root)
+        result = payments.retry_step(matched, decisions, max_attempts)
+        counted = payments.counted_decisions(decisions).select("order_id", F.col("attempt_no").alias("charge_no"),
+                                                               F.col("decided_at").alias("at"))
+        retry_items = first_per_key(gated.select("order_id", "attempts", "timestamp", "partition", "offset", "items"),
+                                    ["order_id", "attempts"], ["timestamp", "partition", "offset"]).select(
+            "order_id", F.col("attempts").alias("event_attempts"), "items")
+        row = payments.one_payment_per_order(pays).select("order_id", "id", "customer_id", "total_price", "created_at",
+                                                          F.col("transaction_id").alias("_txn"))
+        moved = result.join(row, "order_id").join(counted, ["order_id", "charge_no"], "left").join(
+            retry_items, ["order_id", "event_attempts"], "left").withColumn(
+            "at", F.coalesce(F.col("at"), ts(as_of))).withColumn(
+            "transaction_id", F.when(F.col("new_status") == "SUCCESS",
+                                     F.coalesce(F.col("_txn"), derived_uuid("transaction", F.col("order_id")))))
+        changed = moved.filter(F.col("emits").isNotNull())
+        updates = changed.select("id", "customer_id", "order_id", "transaction_id", F.col("new_status").alias("status"),
+                                 F.col("new_attempts").alias("attempts"), "created_at", "total_price", "event_attempts")
+        last = F.max_by(F.struct(*[c for c in updates.columns if c != "event_attempts"]), "event_attempts")
+        updates = updates.groupBy("order_id").agg(last.alias("row")).select("row.*")
+        events = payments.payment_outbox(changed.withColumn("event_attempts_out", F.col("new_attempts")), "emits",
+                                         "event_attempts_out", "at")
+        commit_with_outbox(spark, store, {"result": (result.withColumn(
+            "row_key", F.concat_ws(":", "order_id", F.col("event_attempts").cast("string"))), "row_key"),
+            "payments": (updates, "order_id"), "outbox": (events, "id")})
     return read_view(spark, store, "result").select("order_id", "event_attempts", "charge_no", "new_status",
                                                      "new_attempts", "emits")
 
