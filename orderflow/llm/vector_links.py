@@ -15,6 +15,8 @@ from orderflow.session import ship_package
 
 #: Vectors that the cluster centres are fitted on, vectors per centre, and most vectors in a graph.
 SAMPLE, PER_CENTRE, BLOCK = 20_000, 500, 1500
+#: A shard of more vectors than ``CROWD`` is compared directly, in blocks of ``WIDE``.
+CROWD, WIDE = 4 * BLOCK, 8 * BLOCK
 #: Neighbours considered and kept per vector, how much closer a kept neighbour must be to prune
 #: another, and the width of the greedy search.
 CANDIDATES, DEGREE, ALPHA, BEAM = 48, 16, 1.2, 24
@@ -29,19 +31,21 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
     directly), ``component_id`` (smallest id reachable, itself included) and
     ``kept`` (true for that vector).
 
-    Method: cluster centres are fitted on at most ``SAMPLE`` vectors, and each
-    vector joins the shards of its ``overlap`` nearest centres.  Every shard
-    builds a pruned neighbour graph; a vector's lists from all its shards are
-    united.  Each vector then searches its shards' graphs greedily from the
-    medoid, and expands from everything in range until nothing new is.  Links
-    count only if the cosine in double precision confirms them.  An audit
-    compares some vectors with all; below ``recall`` the shards overlap more.
-
-    Equal vectors are one class with a count.  A crowded shard is searched
-    block against block, and tasks return counts and the links that join
-    components, never all pairs.  Vectors that are null, zero or hold null or
-    non-finite components link with nothing, and those of another length than
-    the longest only with their copies.
+    Method: cluster centres are fitted on at most ``SAMPLE`` vectors, those
+    closer together than a link are merged, and each vector joins the shards
+    of its ``overlap`` nearest centres.  Every shard builds a pruned neighbour
+    graph; a vector's lists from all its shards are united.  Each vector then
+    searches its shards' graphs greedily from the medoid, and expands from
+    everything in range until nothing new is.  Links count only if the cosine
+    in double precision confirms them.  An audit compares some vectors with
+    all; below ``recall`` the shards overlap more.  Once they would hold as many pairs as the table, all its
+    vectors are compared directly, which finds every link.
+
+    Equal vectors are one class with a count.  A crowded shard is
+    compared directly, block against block, and tasks return counts and the
+    links that join components, never all pairs.  Vectors that are null, zero
+    or hold null or non-finite components link with nothing, and those of
+    another length than the longest only with their copies.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -51,15 +55,20 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
         "vec_id", F.when(F.col("v").isNotNull(), F.xxhash64("v")).alias("class"), "v"), "vectors")
     classes = stored(rows.where("class is not null").groupBy("class").agg(
         F.first("v").alias("v"), F.count("*").alias("copies")), "classes")
-    size, total = classes.agg(F.max(F.size("v")), F.count("*")).first()
-    usable = classes.where(F.size("v") == (size or 0))
+    lengths = classes.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("length")).limit(1).collect()
+    cover = {length: _cover(classes.where(F.size("v") == length), length, total, least, overlap)
+             for length, total in lengths}
 
     while True:
-        found = stored(_search(usable, total, least, overlap), "found")
+        found = stored(_search(classes.where(F.size("v").isin(list(cover))), cover, least), "found")
         counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
-        if not total or overlap >= 8 or _audit(usable, counts, least) >= recall:
+        missed = [length for length, (centres, _) in cover.items()
+                  if len(centres) > 1 and _audit(classes.where(F.size("v") == length), counts, least) < recall]
+        if not missed:
             break
-        overlap *= 2
+        for length in missed:
+            centres, width = cover[length]
+            cover[length] = _affordable(centres, 2 * width)
     roots = components(found.where("b is not null").select("a", "b"))
     named = rows.select("vec_id", "class").join(
         classes.select("class", "copies").join(counts, F.col("class") == F.col("a"), "left").select(
@@ -74,46 +83,61 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
         F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
-def _centres(vectors: DataFrame, total: int) -> np.ndarray:
+def _cover(vectors: DataFrame, length: int, total: int, least: float, overlap: int) -> tuple[np.ndarray, int]:
+    """Centres for the vectors of one length, and how many of them each vector is filed under."""
+    if total < 2 * PER_CENTRE:
+        return _affordable(np.ones((1, length)), overlap)
     sample = vectors.orderBy("class").limit(SAMPLE).select("v").toPandas()["v"].tolist()
     x = _unit(np.array(sample, dtype=np.float64))
-    k = max(1, min(total // PER_CENTRE, len(x) // 8))
+    centres = _centres(x, max(1, min(total // PER_CENTRE, len(x) // 8)), least)
+    return _affordable(centres, overlap)
+
+
+def _affordable(centres: np.ndarray, overlap: int) -> tuple[np.ndarray, int]:
+    """One shard for all once the shards would hold as many pairs as there are."""
+    return (centres, overlap) if overlap ** 2 < len(centres) else (np.ones((1, centres.shape[1])), 1)
+
+
+def _centres(x: np.ndarray, k: int, least: float) -> np.ndarray:
+    """At most ``k`` cluster centres, none within ``least`` of another: a large group of near copies has one."""
     centres = x[np.random.default_rng(0).permutation(len(x))[:k]]
     for _ in range(8):
         near = (x @ centres.T).argmax(1)
         sums = np.zeros_like(centres)
         np.add.at(sums, near, x)
         centres = np.where(np.bincount(near, minlength=k)[:, None] > 0, _unit(sums), centres)
-    return centres
+    kept: list[int] = []
+    for i in np.argsort(-np.bincount(near, minlength=k), kind="stable"):
+        if not kept or (centres[kept] @ centres[i]).max() < least:
+            kept.append(i)
+    return centres[kept]
 
 
-def _unit(x: np.ndarray) -> np.ndarray:
-    x = x / np.maximum(np.abs(x).max(1, keepdims=True), 1e-300)
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
-
-
-def _search(vectors: DataFrame, total: int, least: float, overlap: int) -> DataFrame:
+def _search(vectors: DataFrame, cover: dict[int, tuple[np.ndarray, int]], least: float) -> DataFrame:
     """``a, b, n``: without ``b`` a number of links of ``a``, with it a link that joins components."""
-    if not total:
-        return vectors.select(F.col("class").alias("a"), F.col("class").alias("b"), F.lit(0).cast("long").alias("n"))
-    centres = vectors.sparkSession.sparkContext.broadcast(_centres(vectors, total))
+    first = dict(zip(cover, np.cumsum([0] + [len(centres) for centres, _ in cover.values()])))
+    shared = vectors.sparkSession.sparkContext.broadcast((first, cover))
 
     def sharded(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, cover = shared.value
         for part in parts:
-            if len(part):
-                near = np.argsort(-(_unit(np.stack(part["v"])) @ centres.value.T), axis=1, kind="stable")[:, :overlap]
-                yield part.assign(shards=list(np.sort(near, axis=1).astype(np.int32)))
+            for length, rows in part.groupby(part["v"].map(len)):
+                centres, overlap = cover[length]
+                near = np.argsort(-(_unit(np.stack(rows["v"])) @ centres.T), axis=1, kind="stable")[:, :overlap]
+                yield rows.assign(shards=list((np.sort(near, axis=1) + first[length]).astype(np.int32)))
 
     placed = stored(vectors.mapInPandas(sharded, "class long, v array<double>, copies long, shards array<int>"), "shards")
     members = placed.withColumn("shard", F.explode("shards"))
-    blocks = F.broadcast(members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
+    direct = (F.count("*") > CROWD) | (F.max(F.size("shards")) == 1)
+    blocks = F.broadcast(members.groupBy("shard").agg(
+        direct.alias("direct"), F.ceil(F.count("*") / F.when(direct, WIDE).otherwise(BLOCK)).cast("int").alias("blocks")))
     members = members.join(blocks, "shard").withColumn("block", F.pmod(F.hash("class"), F.col("blocks")))
-    lists = members.select("class", "v", "shard", "block").groupBy("shard", "block").applyInPandas(
+    lists = members.where(~F.col("direct")).select("class", "v", "shard", "block").groupBy("shard", "block").applyInPandas(
         _neighbours, "class long, beside array<long>")
     united = stored(lists.groupBy("class").agg(F.array_distinct(F.flatten(F.collect_list("beside"))).alias("beside")), "lists")
-    sent = members.join(united, "class").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sent = sent.select("shard", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
-                       "block", "class", "v", "copies", "shards", "beside")
+    sent = members.join(united, "class", "left").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sent = sent.select("shard", "direct", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
+                       "block", "class", "v", "copies", "shards", F.when(~F.col("direct"), F.col("beside")).alias("beside"))
     return sent.groupBy("shard", "lo", "hi").applyInPandas(lambda part: _links(part, least), "a long, b long, n long")
 
 
@@ -140,45 +164,73 @@ def _neighbours(part: pd.DataFrame) -> pd.DataFrame:
 
 
 def _links(part: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Search the graph of block ``hi`` for the vectors of block ``lo`` of one shard."""
+    """Links between blocks ``lo`` and ``hi`` of one shard, found directly or by searching the graph of ``hi``."""
     lo, hi, shard = part["lo"].iloc[0], part["hi"].iloc[0], part["shard"].iloc[0]
     graph, asked = part[part["block"] == hi], part[part["block"] == lo]
     if graph.empty or asked.empty:
         return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
     x, q = _unit(np.stack(graph["v"])), _unit(np.stack(asked["v"]))
+    pairs = _compared(x, q, least) if part["direct"].iloc[0] else [_in_range(x, q, _table(graph), least)]
+
+    both = graph if lo == hi else pd.concat([graph, asked])
+    names, copies, shards = both["class"].to_numpy(), both["copies"].to_numpy(), np.stack(both["shards"])
+    n, up, joining = np.zeros(len(both), dtype=np.int64), np.arange(len(both)), []
+    for i, j in pairs:
+        i = i + (len(both) - len(asked))
+        i, j = i[i != j], j[i != j]
+        common = np.full(len(i), np.iinfo(np.int32).max)
+        for own in shards.T:
+            common = np.minimum(common, np.where((own[i][:, None] == shards[j]).any(1), own[i], common))
+        a, b = i[common == shard], j[common == shard]
+        n += np.bincount(a, copies[b], len(n)).astype(np.int64)
+        if lo != hi:
+            n += np.bincount(b, copies[a], len(n)).astype(np.int64)
+        joining += _joining(i, j, up)
+    linked = n > 0
+    a, b = np.array(joining, dtype=np.int64).reshape(-1, 2).T
+    return pd.concat([pd.DataFrame({"a": names[linked], "b": None, "n": n[linked]}).astype("Int64"),
+                      pd.DataFrame({"a": names[a], "b": names[b], "n": 0}).astype("Int64")])
+
+
+def _compared(x: np.ndarray, q: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs (query, vector) in range, for some queries at a time."""
+    step = max(1, 2_000_000 // len(x))
+    for at in range(0, len(q), step):
+        i, j = np.nonzero(q[at:at + step] @ x.T >= least)
+        yield i + at, j
+
+
+def _joining(i: np.ndarray, j: np.ndarray, up: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the links that join components; ``up`` holds the root of each vector and is updated."""
+    out = []
+    while True:
+        apart = up[i] != up[j]
+        i, j = i[apart], j[apart]
+        if not len(i):
+            return out
+        one = np.full(len(up), -1)
+        one[up[i]] = one[up[j]] = np.arange(len(i))
+        for link in np.unique(one[one >= 0]):
+            r, s = i[link], j[link]
+            while up[r] != r:
+                r = up[r]
+            while up[s] != s:
+                s = up[s]
+            if r != s:
+                up[r] = s
+                out.append((i[link], j[link]))
+        while (up[up] != up).any():
+            up[:] = up[up]
+
+
+def _table(graph: pd.DataFrame) -> np.ndarray:
+    """The neighbour lists as positions in ``graph``, filled up with -1."""
     at = pd.Series(np.arange(len(graph)), index=graph["class"].to_numpy())
     lists = [at.reindex(ids).dropna().to_numpy(dtype=int) for ids in graph["beside"]]
-    beside = np.full((len(x), max(1, *map(len, lists)) if len(lists) > 1 else 1), -1)
+    beside = np.full((len(lists), max(1, *map(len, lists)) if len(lists) > 1 else 1), -1)
     for i, own in enumerate(lists):
         beside[i, :len(own)] = own[:beside.shape[1]]
-    i, j = _in_range(x, q, beside, least)
-    a, b = asked["class"].to_numpy()[i], graph["class"].to_numpy()[j]
-    other = a != b
-    i, j, a, b = i[other], j[other], a[other], b[other]
-
-    mine, theirs = np.stack(asked["shards"])[i], np.stack(graph["shards"])[j]
-    common = np.where((mine[:, :, None] == theirs[:, None, :]).any(2), mine, np.iinfo(np.int32).max).min(1)
-    count = common == shard
-    out = [pd.DataFrame({"a": a[count], "n": graph["copies"].to_numpy()[j][count]})]
-    if lo != hi:
-        out.append(pd.DataFrame({"a": b[count], "n": asked["copies"].to_numpy()[i][count]}))
-    counts = pd.concat(out).groupby("a", as_index=False)["n"].sum().assign(b=None)
-
-    up: dict[int, int] = {}
-
-    def top(node: int) -> int:
-        while up.setdefault(node, node) != node:
-            up[node] = node = up[up[node]]
-        return node
-
-    joining = []
-    for one, two in zip(a.tolist(), b.tolist()):
-        r, s = top(one), top(two)
-        if r != s:
-            up[r] = s
-            joining.append((one, two, 0))
-    links = pd.DataFrame(joining, columns=["a", "b", "n"])
-    return pd.concat([counts[["a", "b", "n"]].astype({"b": "Int64"}), links.astype("Int64")]).astype("Int64")
+    return beside
 
 
 def _in_range(x: np.ndarray, q: np.ndarray, beside: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:

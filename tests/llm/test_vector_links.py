@@ -2,9 +2,28 @@
 
 import numpy as np
 
+from orderflow.llm import vector_links
 from orderflow.llm.vector_links import linked_vectors
 
 
+def near_copies(rng, x, cosine):
+    """One vector at the given cosine from each of ``x``."""
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    return cosine * x + np.sqrt(1 - cosine ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def share_found(spark, x):
+    """Per vector with links, the share of them that is found."""
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = np.array([n for _, n in sorted((r.vec_id, r.n_links) for r in linked_vectors(table).collect())])
+    assert (got <= want).all()
+    return np.where(want > 0, got / np.maximum(want, 1), np.nan)
+
+
 def test_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(300, 24))
@@ -32,5 +51,13 @@ def test_links_equal_all_pairs(spark):
         (0, 1, True), (0, 2, True), (0, 3, True), (1, 4, True), (1, 4, False), (0, 6, True)]
 
 
+def test_a_large_group_of_near_copies_is_found_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "PER_CENTRE", 15)  # as many shards as a large table has
+    rng = np.random.default_rng(4)
+    group = near_copies(rng, np.repeat(rng.normal(size=(1, 64)), 2000, axis=0), 0.96)
+    found = share_found(spark, np.vstack([group, rng.normal(size=(4000, 64))]))
+    assert found[:2000].mean() >= 0.95
+
+
 def test_no_vectors(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
