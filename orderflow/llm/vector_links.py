@@ -22,6 +22,8 @@ CROWD, WIDE = 4 * BLOCK, 8 * BLOCK
 CANDIDATES, DEGREE, ALPHA, BEAM = 48, 16, 1.2, 24
 #: The search passes through vectors this much less similar than asked for.
 SLACK = 0.08
+#: Vectors that get made-up near copies; vectors with at most ``FEW`` links are audited by themselves.
+TRIED, FEW = 2000, 10
 
 
 def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, recall: float = 0.95) -> DataFrame:
@@ -33,12 +35,14 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
 
     Method: cluster centres are fitted on at most ``SAMPLE`` vectors, those
     closer together than a link are merged, and each vector joins the shards
-    of its ``overlap`` nearest centres.  Every shard builds a pruned neighbour
+    of its nearest centres: of ``overlap``, or of more if made-up near copies
+    would share a shard too rarely.  Every shard builds a pruned neighbour
     graph; a vector's lists from all its shards are united.  Each vector then
     searches its shards' graphs greedily from the medoid, and expands from
     everything in range until nothing new is.  Links count only if the cosine
     in double precision confirms them.  An audit compares some vectors with
-    all; below ``recall`` the shards overlap more.  Once they would hold as many pairs as the table, all its
+    all; below ``recall``, for vectors with few links or with many, the shards
+    overlap more.  Once they would hold as many pairs as the table, all its
     vectors are compared directly, which finds every link.
 
     Equal vectors are one class with a count.  A crowded shard is
@@ -56,7 +60,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
     classes = stored(rows.where("class is not null").groupBy("class").agg(
         F.first("v").alias("v"), F.count("*").alias("copies")), "classes")
     lengths = classes.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("length")).limit(1).collect()
-    cover = {length: _cover(classes.where(F.size("v") == length), length, total, least, overlap)
+    cover = {length: _cover(classes.where(F.size("v") == length), length, total, least, overlap, recall)
              for length, total in lengths}
 
     while True:
@@ -83,14 +87,15 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
         F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
-def _cover(vectors: DataFrame, length: int, total: int, least: float, overlap: int) -> tuple[np.ndarray, int]:
+def _cover(vectors: DataFrame, length: int, total: int, least: float, overlap: int, recall: float) -> tuple[np.ndarray, int]:
     """Centres for the vectors of one length, and how many of them each vector is filed under."""
     if total < 2 * PER_CENTRE:
         return _affordable(np.ones((1, length)), overlap)
-    sample = vectors.orderBy("class").limit(SAMPLE).select("v").toPandas()["v"].tolist()
+    sample = vectors.orderBy("class").limit(SAMPLE + TRIED).select("v").toPandas()["v"].tolist()
     x = _unit(np.array(sample, dtype=np.float64))
-    centres = _centres(x, max(1, min(total // PER_CENTRE, len(x) // 8)), least)
-    return _affordable(centres, overlap)
+    fitted = x[:SAMPLE]
+    centres = _centres(fitted, max(1, min(total // PER_CENTRE, len(fitted) // 8)), least)
+    return _affordable(centres, _width(x[-TRIED:], centres, least, overlap, recall))
 
 
 def _affordable(centres: np.ndarray, overlap: int) -> tuple[np.ndarray, int]:
@@ -113,6 +118,25 @@ def _centres(x: np.ndarray, k: int, least: float) -> np.ndarray:
     return centres[kept]
 
 
+def _width(x: np.ndarray, centres: np.ndarray, least: float, overlap: int, recall: float) -> int:
+    """Nearest centres needed for lone vectors to share one with a near copy, tried on copies moved as the data vary."""
+    lone = (x @ x.T >= least).sum(1) == 1
+    rng, q = np.random.default_rng(0), x[lone]
+    aside = rng.normal(size=(len(q), len(x))) @ x
+    aside = _unit(aside - np.einsum("id,id->i", aside, q)[:, None] * q)
+    cosine = rng.uniform(least, 1, (len(q), 1))
+    one, two = (np.argsort(-(t @ centres.T), axis=1) for t in (q, cosine * q + np.sqrt(1 - cosine ** 2) * aside))
+    while len(q) and overlap ** 2 < len(centres) and np.mean(
+            (one[:, :overlap, None] == two[:, None, :overlap]).any((1, 2))) < recall:
+        overlap *= 2
+    return overlap
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x / np.maximum(np.abs(x).max(1, keepdims=True), 1e-300)
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+
+
 def _search(vectors: DataFrame, cover: dict[int, tuple[np.ndarray, int]], least: float) -> DataFrame:
     """``a, b, n``: without ``b`` a number of links of ``a``, with it a link that joins components."""
     first = dict(zip(cover, np.cumsum([0] + [len(centres) for centres, _ in cover.values()])))
@@ -285,24 +309,31 @@ def _unseen(i: np.ndarray, j: np.ndarray, beside: np.ndarray, seen: np.ndarray)
     return flat // seen.shape[1], flat % seen.shape[1]
 
 
-def _audit(vectors: DataFrame, counts: DataFrame, least: float, sample: int = 500) -> float:
-    """The share of links found, for some vectors compared with all."""
-    asked = vectors.orderBy(F.xxhash64("class")).limit(sample).select("class", "v").toPandas()
+def _audit(vectors: DataFrame, counts: DataFrame, least: float, sample: int = 2000) -> float:
+    """The mean share of its links that a vector has found, for some vectors compared with all.
+
+    Vectors with few links and with many are drawn and judged apart, so that
+    large groups do not hide missed pairs; the lower share counts.
+    """
+    known = vectors.join(counts, F.col("class") == F.col("a"), "left").select("class", "v", F.coalesce("n", F.lit(0)).alias("n"))
+    asked = pd.concat([known.where(group).orderBy(F.xxhash64("class")).limit(size).toPandas()
+                       for group, size in ((F.col("n") <= FEW, sample), (F.col("n") > FEW, sample // 4))], ignore_index=True)
     shared = vectors.sparkSession.sparkContext.broadcast((asked["class"].to_numpy(), _unit(np.stack(asked["v"]))))
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, q = shared.value
         total = np.zeros(len(names), dtype=np.int64)
         for part in parts:
-            if len(part):
-                near = (_unit(np.stack(part["v"])) @ q.T >= least) & (part["class"].to_numpy()[:, None] != names)
-                total += part["copies"].to_numpy() @ near
+            for at in range(0, len(part), 1000):
+                some = part.iloc[at:at + 1000]
+                near = (_unit(np.stack(some["v"])) @ q.T >= least) & (some["class"].to_numpy()[:, None] != names)
+                total += some["copies"].to_numpy() @ near
         yield pd.DataFrame({"class": names, "real": total})
 
-    real = vectors.mapInPandas(compare, "class long, real long").groupBy("class").agg(F.sum("real").alias("real"))
-    both = real.join(counts, F.col("class") == F.col("a"), "left").agg(
-        F.sum(F.least("real", F.coalesce("n", F.lit(0)))), F.sum("real")).first()
-    return both[0] / both[1] if both[1] else 1.0
+    real = vectors.mapInPandas(compare, "class long, real long").groupBy("class").agg(F.sum("real").alias("real")).toPandas()
+    both = asked[["class", "n"]].merge(real[real["real"] > 0], on="class")
+    share = (both["n"] / both["real"]).clip(upper=1).groupby(both["real"] <= FEW).mean()
+    return share.min() if len(share) else 1.0
 
 
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:

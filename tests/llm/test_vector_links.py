@@ -59,5 +59,15 @@ def test_a_large_group_of_near_copies_is_found_whole(spark, monkeypatch):
     assert found[:2000].mean() >= 0.95
 
 
+def test_large_groups_do_not_hide_missed_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "PER_CENTRE", 15)
+    monkeypatch.setattr(vector_links, "SAMPLE", 1500)  # most pairs lie outside the sample, as in a large table
+    rng = np.random.default_rng(5)
+    groups = np.repeat(near_copies(rng, np.repeat(rng.normal(size=(20, 64)), 10, axis=0), 0.999), 20, axis=0)
+    one = rng.normal(size=(300, 64))
+    found = share_found(spark, np.vstack([groups, one, near_copies(rng, one, 0.902), rng.normal(size=(4000, 64))]))
+    assert found[4000:4600].mean() >= 0.93
+
+
 def test_no_vectors(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
