@@ -45,11 +45,11 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
     overlap more.  Once they would hold as many pairs as the table, all its
     vectors are compared directly, which finds every link.
 
-    Equal vectors are one class with a count.  A crowded shard is
+    Vectors of different lengths never link, and each length has its own
+    shards.  Equal vectors are one class with a count.  A crowded shard is
     compared directly, block against block, and tasks return counts and the
     links that join components, never all pairs.  Vectors that are null, zero
-    or hold null or non-finite components link with nothing, and those of
-    another length than the longest only with their copies.
+    or hold null or non-finite components link with nothing.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -59,12 +59,12 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
         "vec_id", F.when(F.col("v").isNotNull(), F.xxhash64("v")).alias("class"), "v"), "vectors")
     classes = stored(rows.where("class is not null").groupBy("class").agg(
         F.first("v").alias("v"), F.count("*").alias("copies")), "classes")
-    lengths = classes.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("length")).limit(1).collect()
+    lengths = classes.groupBy(F.size("v").alias("length")).count().collect()
     cover = {length: _cover(classes.where(F.size("v") == length), length, total, least, overlap, recall)
              for length, total in lengths}
 
     while True:
-        found = stored(_search(classes.where(F.size("v").isin(list(cover))), cover, least), "found")
+        found = stored(_search(classes, cover, least), "found")
         counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
         missed = [length for length, (centres, _) in cover.items()
                   if len(centres) > 1 and _audit(classes.where(F.size("v") == length), counts, least) < recall]

@@ -69,5 +69,15 @@ def test_large_groups_do_not_hide_missed_pairs(spark, monkeypatch):
     assert found[4000:4600].mean() >= 0.93
 
 
+def test_a_stray_length_affects_only_itself(spark):
+    rng = np.random.default_rng(6)
+    one = rng.normal(size=(20, 8))
+    x = [*one, *near_copies(rng, one, 0.97), np.ones(9), np.ones(9) + np.eye(9)[0] / 9, np.ones(3)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in linked_vectors(table).collect()}
+    assert all(got[i].n_links >= 1 and got[i].component_id == got[i + 20].component_id for i in range(20))
+    assert [(got[i].n_links, got[i].component_id) for i in (40, 41, 42)] == [(1, 40), (1, 40), (0, 42)]
+
+
 def test_no_vectors(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
