@@ -30,10 +30,10 @@ def secret_spans(docs: DataFrame, reach: int = 200) -> DataFrame:
     and the linked ones), arrays of ``start, rank, kind, end`` in that order.
 
     A weak candidate, a long string of mixed case and digits, is reported
-    only if an identifier or an endpoint begins within ``reach`` characters
-    of it; those parts are then reported with it.  This is an interval join:
-    every part is filed under its scope, a stretch of ``reach`` characters,
-    and candidates look into their own scope and its neighbours.  A scope
+    only if at most ``reach`` characters lie between it and an identifier or
+    an endpoint; those parts are then reported with it.  This is an interval
+    join: every part is filed under each scope it covers, a stretch of
+    ``reach`` characters, and candidates look into theirs and the neighbours.  A scope
     holds few parts however long the document is, so the join grows with the
     text.
 
@@ -49,12 +49,12 @@ def secret_spans(docs: DataFrame, reach: int = 200) -> DataFrame:
     strong = F.concat(*STRONG)
     weak = parts.select("doc_key", F.explode(F.filter("weak", lambda w: ~F.exists(
         strong, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))).alias("weak"))
-    scope = F.floor(F.col("weak.start") / reach)
-    weak = weak.select("doc_key", "weak", F.explode(F.array(scope - 1, scope, scope + 1)).alias("scope"))
+    scope = lambda at: F.floor(F.col(at) / reach)
+    weak = weak.select("doc_key", "weak", F.explode(F.sequence(scope("weak.start") - 1, scope("weak.end") + 1)).alias("scope"))
     other = parts.select("doc_key", F.explode(F.concat("access", "identifier", "endpoint")).alias("other")).select(
-        "doc_key", "other", F.floor(F.col("other.start") / reach).alias("scope"))
+        "doc_key", "other", F.explode(F.sequence(scope("other.start"), scope("other.end"))).alias("scope"))
     linked = weak.join(other, ["doc_key", "scope"]).where(
-        F.abs(F.col("weak.start") - F.col("other.start")) <= reach)
+        F.greatest(F.col("weak.start") - F.col("other.end"), F.col("other.start") - F.col("weak.end")) <= reach)
     linked = linked.select("doc_key", F.explode(F.array("weak", "other")).alias("span")).groupBy("doc_key").agg(
         F.collect_set("span").alias("linked"))
 

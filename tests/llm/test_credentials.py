@@ -36,5 +36,15 @@ def test_weak_candidates_need_another_part_nearby(spark):
     assert got == {1: [], 2: ["identifier", "weak"], 3: [], 4: ["endpoint", "weak"], 5: ["assign"]}
 
 
+def test_nearness_is_the_gap_between_spans(spark):
+    weak, long_weak = "q8Zr" + "Tk3vLm9X" * 3, "q8Zr" + "Tk3vLm9X" * 60
+    url = "https://db.example.com/" + "x" * 450
+    rows = [(1, f"{long_weak} user = bob"), (2, f"{url} {weak}"), (3, f"{url}{' ' * 200}{weak}"), (4, f"{url}{' ' * 201}{weak}"),
+            (5, f"{long_weak}{' ' * 201}user = bob")]
+    got = {r.doc_id: [s.kind for s in r.spans] for r in secret_spans(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["weak", "identifier"], 2: ["endpoint", "weak"], 3: ["endpoint", "weak"], 4: [], 5: []}
+
+
 def test_no_documents(spark):
     assert secret_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
