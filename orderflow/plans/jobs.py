@@ -37,7 +37,7 @@ def _snapshot(spark: SparkSession, name: str, df: DataFrame, partition_by: list[
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)  # without rows there may be no file
 
 
 @contextmanager
@@ -204,7 +204,7 @@ def accept_orders(spark: SparkSession, root: str, store: str | None = None) -> D
         commit_with_outbox(spark, store, {"decisions": (out["decisions"], "request_id"),
                                           "orders": (out["orders"], "order_id"), "outbox": (out["outbox"], "id"),
                                           "rejections": (out["rejections"], "request_id")})
-    return read_view(spark, store, "decisions")
+    return read_view(spark, store, "decisions", out["decisions"])
 
 
 def price_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -370,7 +370,7 @@ def settle_payments(spark: SparkSession, root: str, max_attempts: int = 3, store
         t = payments.settlement_tables(placed, decisions, settled)
         commit_with_outbox(spark, store, {"settled": (settled, "order_id"), "payments": (t["payments"], "order_id"),
                                           "outbox": (t["outbox"], "id"), "keys": (t["keys"], "order_id")})
-    return read_view(spark, store, "settled")
+    return read_view(spark, store, "settled", settled)
 
 
 def settlement_events(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +453,7 @@ def first_attempt(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, stor
             .dropDuplicates(["partition", "offset"]).withColumn("error", F.concat(
                 F.lit("Payment already exists for orderId: "), F.col("order_id")))
         _append_dead_letters(spark, "first_attempt", maintenance.dead_letter_records(dead, "DuplicatePayment"))
-    return read_view(spark, store, "result")
+    return read_view(spark, store, "result", result)
 
 
 def retry_step(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, max_attempts: int = 3,
@@ -487,7 +487,7 @@ def retry_step(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AT, max_att
         commit_with_outbox(spark, store, {"result": (result.withColumn(
             "row_key", F.concat_ws(":", "order_id", F.col("event_attempts").cast("string"))), "row_key"),
             "payments": (updates, "order_id"), "outbox": (events, "id")})
-    return read_view(spark, store, "result").select("order_id", "event_attempts", "charge_no", "new_status",
+    return read_view(spark, store, "result", result).select("order_id", "event_attempts", "charge_no", "new_status",
                                                      "new_attempts", "emits")
 
 
@@ -505,7 +505,7 @@ def confirm_payments(spark: SparkSession, root: str, store: str | None = None) -
         "confirmed": (confirmed, "order_id"),
         "outbox": (payments.payment_outbox(at, "topic", "no_attempts", "at"), "id"),
         "keys": (confirmed.select("key", "order_id", "expires_at"), "order_id")})
-    return read_view(spark, store, "confirmed")
+    return read_view(spark, store, "confirmed", confirmed)
 
 
 def idempotency_key_set(spark: SparkSession, root: str, as_of: str = KEYS_AT) -> DataFrame:

@@ -115,9 +115,9 @@ def relay_outbox(spark: SparkSession, root: str, path: str | None = None) -> Dat
     """Outbox rows relayed to log topics by a stream, each row exactly once."""
     path = path or run_folder(spark, "relay_outbox")
     outbox = _stream(spark, root, "outbox_events")
-    run_until_idle(intake.relay_records(outbox), intake.relay_sink(f"{path}/log"), f"{path}/_checkpoint", "append")
-    log = read_batch_log(spark, f"{path}/log")
-    return log.select("outbox_id", "topic", "key", "value", "event_type", "timestamp")
+    relayed = intake.relay_records(outbox)
+    run_until_idle(relayed, intake.relay_sink(f"{path}/log"), f"{path}/_checkpoint", "append")
+    return read_batch_log(spark, f"{path}/log", relayed.schema).select("outbox_id", "topic", "key", "value", "event_type", "timestamp")
 
 
 def notify_customers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -161,7 +161,7 @@ def commit_with_outbox(spark: SparkSession, root: str) -> DataFrame:
     for attempt in ("first", "replay"):
         store_commit(spark, store, parts)
         for kind in parts:
-            counts.append((attempt, kind, read_view(spark, store, kind).count()))
+            counts.append((attempt, kind, read_view(spark, store, kind, parts[kind][0]).count()))
     return spark.createDataFrame(counts, "commit string, kind string, rows bigint")
 
 
@@ -185,10 +185,11 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
     out = order_ops.accept_orders(read_table(spark, root, "order_requests"))
     store_commit(spark, f"{run}/store", {"orders": (out["orders"], "order_id"), "outbox": (out["outbox"], "id"),
                                          "rejections": (out["rejections"], "request_id")})
-    stored_orders = read_view(spark, f"{run}/store", "orders")
-    route_outbox(read_view(spark, f"{run}/store", "outbox")).write.partitionBy("topic").parquet(f"{run}/log/placed")
+    stored_orders = read_view(spark, f"{run}/store", "orders", out["orders"])
+    stored_outbox = read_view(spark, f"{run}/store", "outbox", out["outbox"])
+    route_outbox(stored_outbox).write.partitionBy("topic").parquet(f"{run}/log/placed")
 
-    log = spark.read.parquet(f"{run}/log/placed")
+    log = spark.read.schema(RECORDS).parquet(f"{run}/log/placed")
     placed = codec.good_events(log, [ORDER_PLACED], dedupe=False)  # relayed here: one record per outbox row
     gateway = read_table(spark, root, "request_charges").select(
         derived_uuid("order", F.col("request_id")).alias("order_id"), "attempt_no", "approved", "decided_at")
@@ -199,9 +200,7 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
     payment_outbox = payments.settlement_tables(placed, gateway, settled)["outbox"]
     route_outbox(payment_outbox).write.partitionBy("topic").parquet(f"{run}/log/payments")
 
-    cols = ["topic", "partition", "offset", "key", "value", "timestamp", "headers"]
-    full_log = spark.read.parquet(f"{run}/log/placed").select(*cols).unionByName(
-        spark.read.parquet(f"{run}/log/payments").select(*cols))
+    full_log = log.unionByName(spark.read.schema(RECORDS).parquet(f"{run}/log/payments"))
     good = codec.good_events(full_log, dedupe=False)
     notifications.notifications(good).write.parquet(f"{run}/notifications")
     flagged = analytics.drop_late(full_log)
@@ -215,8 +214,8 @@ def order_flow_end_to_end(spark: SparkSession, root: str, max_attempts: int = 3)
         df.write.parquet(f"{run}/views/{name}")
     revenue = spark.read.parquet(f"{run}/views/confirmed_revenue").select(F.first("revenue").alias("revenue"))
     tables = {
-        "orders": stored_orders, "outbox": read_view(spark, f"{run}/store", "outbox"),
-        "rejections": read_view(spark, f"{run}/store", "rejections"), "log": full_log, "payments": settled,
+        "orders": stored_orders, "outbox": stored_outbox,
+        "rejections": read_view(spark, f"{run}/store", "rejections", out["rejections"]), "log": full_log, "payments": settled,
         "notifications": spark.read.parquet(f"{run}/notifications"),
         **{f"view:{n}": spark.read.parquet(f"{run}/views/{n}") for n in aggregates},
     }

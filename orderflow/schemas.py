@@ -159,8 +159,7 @@ WIRE_ITEM = T.StructType([
     T.StructField("pricePerItem", MONEY),
 ])
 
-# One payload schema covering all five topics; the fields a topic does not
-# use are masked to null after parsing, so the schema is still chosen by topic.
+# Every payload field of the five topics; each topic carries those in REQUIRED_FIELDS.
 WIRE_PAYLOAD = T.StructType([
     T.StructField("orderId", T.StringType()),
     T.StructField("customerId", T.StringType()),
@@ -173,14 +172,25 @@ WIRE_PAYLOAD = T.StructType([
 
 CORRUPT_COLUMN = "_corrupt_record"
 
-WIRE_ENVELOPE = T.StructType([
-    T.StructField("eventId", T.StringType()),
-    T.StructField("eventType", T.StringType()),
-    T.StructField("occurredAt", T.StringType()),
-    T.StructField("payload", WIRE_PAYLOAD),
-    T.StructField("schemaVersion", T.IntegerType()),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
-])
+_AS_WRITTEN = {
+    "totalPrice": T.StringType(),
+    "items": T.ArrayType(T.StructType([*WIRE_ITEM.fields[:2], T.StructField("pricePerItem", T.StringType())])),
+}
+
+
+def wire_envelope(fields: list[str]) -> T.StructType:
+    """The envelope whose payload has ``fields``; money is read as written, to be checked by the reader."""
+    payload = T.StructType([T.StructField(f.name, _AS_WRITTEN.get(f.name, f.dataType))
+                            for f in WIRE_PAYLOAD.fields if f.name in fields])
+    return T.StructType([
+        T.StructField("eventId", T.StringType()),
+        T.StructField("eventType", T.StringType()),
+        T.StructField("occurredAt", T.StringType()),
+        T.StructField("payload", payload),
+        T.StructField("schemaVersion", T.IntegerType()),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ])
+
 
 # Decoded event table (one row per record of a live topic).
 EVENTS = T.StructType([

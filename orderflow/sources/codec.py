@@ -1,8 +1,7 @@
 """JSON event codec: bulk decode of raw log records and bulk encode of events.
 
-Decoding parses each value once with one explicit envelope schema whose
-payload covers the five topics; the topic alone then decides which payload
-fields are required and which are kept.  A value is good only when it is a
+Decoding parses each value once, with the explicit envelope schema of its
+topic; what other topics carry is unknown there and ignored.  A value is good only when it is a
 JSON object with ``eventId``, ``eventType``, ``occurredAt`` and an object
 ``payload`` holding every field of its topic, all ids UUID text.  Totals are
 never re-checked: consumers trust the stated total.
@@ -10,15 +9,15 @@ never re-checked: consumers trust the stated total.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.ids import derived_uuid, is_uuid
 from orderflow.schemas import (
-    CORRUPT_COLUMN, EVENTS, INVENTORY_RESERVED, LIVE_TOPICS, ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED,
-    PAYMENT_RETRY, REQUIRED_FIELDS, WIRE_ENVELOPE,
+    CORRUPT_COLUMN, EVENTS, LIVE_TOPICS, MONEY, ORDER_PLACED, PAYMENT_PROCESSED, REQUIRED_FIELDS, WIRE_PAYLOAD,
+    wire_envelope,
 )
 from orderflow.sources.topics import distinct_records
 
@@ -35,17 +34,6 @@ JSON_WRITE_OPTIONS = {
 # ISO-8601 instant with an optional fraction and a zone, as producers write occurredAt.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
-# Money as text with a thousands separator, which Spark's decimal parser would drop.
-_GROUPED_MONEY = r'"(totalPrice|pricePerItem)"\s*:\s*"[^"]*,'
-
-# Payload fields each topic carries; other fields are nulled after decoding.
-_TOPIC_FIELDS = {
-    "transactionId": [PAYMENT_PROCESSED],
-    "items": [ORDER_PLACED, PAYMENT_RETRY, INVENTORY_RESERVED],
-    "totalPrice": [ORDER_PLACED, PAYMENT_RETRY, PAYMENT_PROCESSED],
-    "attempts": [PAYMENT_RETRY],
-    "reason": [ORDER_FAILED],
-}
 _ID_FIELDS = {"orderId", "customerId", "transactionId"}
 
 
@@ -74,18 +62,42 @@ def _payload_ok(topic: Column, payload: Column) -> Column:
     return expr.otherwise(F.lit(False))
 
 
-def _kept(topic: Column, name: str, value: Column) -> Column:
-    topics = _TOPIC_FIELDS.get(name)
-    return value if topics is None else F.when(topic.isin(topics), value)
+def _one_json_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing after it."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
 
 
-def _one_json_value(text: Column) -> Column:
-    """Whether ``text`` is one JSON value with nothing after it, and no money in it has separators."""
-    return (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2) & ~text.rlike(_GROUPED_MONEY)
+def _typed(field: str, value: Column) -> Column:
+    """A payload field as parsed (money as written) in its own type; money that is no number becomes null."""
+    if field == "totalPrice":
+        return value.try_cast(MONEY)
+    if field == "items":
+        return F.transform(value, lambda x: F.when(x.isNotNull(), F.struct(
+            x["productId"].alias("productId"), x["quantity"].alias("quantity"),
+            x["pricePerItem"].try_cast(MONEY).alias("pricePerItem"))))
+    return value
+
+
+def _common(fields: list[str]) -> Callable[[Column], Column]:
+    """Turns an envelope whose payload has ``fields`` into one with the fields of all topics."""
+    def envelope(j: Column) -> Column:
+        payload = F.struct(*[(_typed(f.name, j["payload"][f.name]) if f.name in fields else F.lit(None).cast(f.dataType))
+                             .alias(f.name) for f in WIRE_PAYLOAD])
+        return F.when(j.isNotNull(), F.struct(
+            *[j[c].alias(c) for c in ("eventId", "eventType", "occurredAt", "schemaVersion", CORRUPT_COLUMN)],
+            F.when(j["payload"].isNotNull(), payload).alias("payload")))
+
+    return envelope
 
 
-def parse_envelope(value: Column) -> Column:
-    return F.from_json(value, WIRE_ENVELOPE, JSON_READ_OPTIONS)
+def parse_envelope(topic: Column, value: Column) -> Column:
+    """The envelope in ``value``, read with the payload schema of its ``topic``; fields of other topics are null."""
+    parsed = F.when(F.lit(False), F.lit(None))
+    for name, fields in REQUIRED_FIELDS.items():
+        # A lambda's argument is computed once, however often its body refers to it.
+        read = F.array(F.from_json(value, wire_envelope(fields), JSON_READ_OPTIONS))
+        parsed = parsed.when(topic == name, F.get(F.transform(read, _common(fields)), 0))
+    return parsed
 
 
 def decode_events(records: DataFrame, topics: Iterable[str] | None = None, *, dedupe: bool = True,
@@ -105,7 +117,7 @@ def decode_events(records: DataFrame, topics: Iterable[str] | None = None, *, de
     # The envelope comes out of a one-element explode: predicates on parsed fields cannot be pushed
     # below a Generate, so each value is parsed exactly once (not again inside a pushed-down filter).
     parsed = recs.select("topic", "partition", "offset", "key", "timestamp", "value",
-                         F.explode(F.array(parse_envelope(F.col("value")))).alias("j"))
+                         F.explode(F.array(parse_envelope(F.col("topic"), F.col("value")))).alias("j"))
     j, p, topic = F.col("j"), F.col("j.payload"), F.col("topic")
     occurred = j["occurredAt"].try_cast("timestamp")
     good = (
@@ -133,11 +145,11 @@ def decode_events(records: DataFrame, topics: Iterable[str] | None = None, *, de
         keep(F.coalesce(j["schemaVersion"], F.lit(1))).alias("schema_version"),
         keep(F.lower(p["orderId"])).alias("order_id"),
         keep(F.lower(p["customerId"])).alias("customer_id"),
-        keep(_kept(topic, "transactionId", F.lower(p["transactionId"]))).alias("transaction_id"),
-        keep(_kept(topic, "items", items)).alias("items"),
-        keep(_kept(topic, "totalPrice", p["totalPrice"])).alias("total_price"),
-        keep(_kept(topic, "attempts", p["attempts"])).alias("attempts"),
-        keep(_kept(topic, "reason", p["reason"])).alias("reason"),
+        keep(F.lower(p["transactionId"])).alias("transaction_id"),
+        keep(items).alias("items"),
+        keep(p["totalPrice"]).alias("total_price"),
+        keep(p["attempts"]).alias("attempts"),
+        keep(p["reason"]).alias("reason"),
         F.when(F.col("value").isNotNull() & ~g, F.lit("corrupt")).alias("error"),
     ]
     if with_declared:
@@ -220,7 +232,7 @@ def encode_events(events: DataFrame, topic: str, at, id_kind: str | None = None)
 def _wrap_items(text: Column) -> Column:
     """Parse an items JSON list, flagging text that is not such a list."""
     wrapped = F.concat(F.lit('{"items":'), text, F.lit("}"))
-    schema = f"items array<struct<productId:string,quantity:int,pricePerItem:decimal(19,4)>>, {CORRUPT_COLUMN} string"
+    schema = f"items array<struct<productId:string,quantity:int,pricePerItem:string>>, {CORRUPT_COLUMN} string"
     return F.from_json(wrapped, schema, JSON_READ_OPTIONS)
 
 
@@ -235,11 +247,11 @@ def import_orders(store: DataFrame) -> DataFrame:
     raw = F.col("_j.items")
     ok = (F.col("_j").isNotNull() & _one_json_value(F.col("items")) & F.col(f"_j.{CORRUPT_COLUMN}").isNull() & raw.isNotNull()
           & F.forall(raw, lambda x: x.isNotNull() & x["productId"].isNotNull() & x["quantity"].isNotNull()
-                     & x["pricePerItem"].isNotNull()))
+                     & x["pricePerItem"].try_cast(MONEY).isNotNull()))
     ok = F.coalesce(ok, F.lit(False))
     items = F.transform(raw, lambda x: F.struct(F.lower(x["productId"]).alias("product_id"),
                                                 x["quantity"].alias("quantity"),
-                                                x["pricePerItem"].alias("price_per_item")))
+                                                x["pricePerItem"].try_cast(MONEY).alias("price_per_item")))
     return parsed.select("id", "customer_id", "status", F.when(ok, items).alias("items"), "total_price", "created_at",
                          (~ok).alias("bad"))
 

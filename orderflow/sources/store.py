@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 _DONE = "_SUCCESS"
 
@@ -70,14 +71,18 @@ def commit_with_outbox(spark: SparkSession, path: str, parts: dict[str, tuple[Da
     }).parquet(f"{path.rstrip('/')}/commit={name}")
 
 
-def read_view(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """One table of the store: the rows of ``kind`` in all finished commits, with their own columns.
+def read_view(spark: SparkSession, path: str, kind: str, like: DataFrame | None = None) -> DataFrame:
+    """One table of the store: the rows of ``kind`` in all finished commits.
 
-    The columns are those of the newest commit that has such rows.
+    Its columns are those of ``like``, which also serves where nothing of the
+    kind is stored yet.  Without ``like`` they are those of the newest commit
+    that has such rows.
     """
-    commits = _commits(spark, path)
-    folders = _holding(spark, commits, kind)
-    if not folders:
-        return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(*commits).filter(
-            F.col("kind") == kind).select(f"{kind}.*")
-    return spark.read.schema(spark.read.parquet(folders[-1]).schema).parquet(*folders).select(f"{kind}.*")
+    folders = _holding(spark, _commits(spark, path), kind)
+    if like is None:
+        schema = spark.read.parquet(folders[-1]).schema
+    elif folders:
+        schema = StructType([StructField(kind, like.schema)])
+    else:
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(schema).parquet(*folders).select(f"{kind}.*")

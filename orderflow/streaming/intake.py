@@ -10,8 +10,10 @@ from orderflow.operators import orders as order_ops
 from orderflow.operators.common import blocked_row_number
 from orderflow.operators.maintenance import quarantine_dead_letters
 from orderflow.operators.notifications import MESSAGES, notifications
+from orderflow.schemas import ORDER_REQUESTS
 from orderflow.sources.codec import decode_events
 from orderflow.sources.store import commit_with_outbox, read_view
+from orderflow.sources.tables import exists
 
 #: Partitions of each topic in a relayed log, whatever the session's settings are.
 LOG_PARTITIONS = 64
@@ -34,7 +36,7 @@ def intake_sink(spark: SparkSession, store: str):
             if counted.isEmpty():
                 return
             fresh = counted
-            if _exists(spark, index):
+            if exists(spark, index):
                 seen = spark.read.parquet(index).filter(F.col("batch_id") < batch_id).select("request_id")
                 fresh = counted.join(seen, "request_id", "left_anti")
             out = order_ops.accept_orders(fresh)
@@ -56,16 +58,15 @@ def request_index(store: str) -> str:
     return f"{store.rstrip('/')}_request_index"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def accepted_requests(spark: SparkSession, store: str) -> DataFrame:
     """One decision per request from the store, created when its earliest copy was received."""
+    decisions = order_ops.accept_orders(spark.createDataFrame([], ORDER_REQUESTS))["decisions"]
+    if not exists(spark, request_index(store)):
+        return decisions  # no request has arrived yet
     received = spark.read.parquet(request_index(store)).groupBy("request_id").agg(F.min("received_at").alias("_received"))
     created = F.when(F.col("created_at").isNotNull(), F.col("_received"))
-    return read_view(spark, store, "decisions").join(received, "request_id").withColumn("created_at", created).drop("_received")
+    return read_view(spark, store, "decisions", decisions).join(received, "request_id").withColumn(
+        "created_at", created).drop("_received")
 
 
 def relay_records(outbox: DataFrame) -> DataFrame:

@@ -72,8 +72,11 @@ def read_batch_log(spark: SparkSession, path: str, schema: StructType | None = N
 
     After ``compact_batch_log`` the compacted base stands in for every batch
     up to it, and only later batch folders are listed and read.  With the
-    ``schema`` of the batches no file is opened to find it.
+    ``schema`` of the batches no file is opened to find it, and a log without
+    any batch reads as empty.
     """
+    if schema and not _batch_ids(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.option("basePath", path)
     reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
     upto = _compacted_upto(spark, path)

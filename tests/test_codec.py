@@ -143,3 +143,14 @@ def test_orders_table_round_trip_on_generated_table(spark, data_dir):
     exported = codec.orders_table_io(typed, "export")
     back = codec.orders_table_io(exported.withColumnRenamed("items_json", "items").drop("item_count"), "import")
     assert sorted(map(tuple, back.drop("bad").collect())) == sorted(map(tuple, typed.drop("bad").collect()))
+
+
+def test_fields_of_other_topics_are_ignored(spark):
+    failed = {"orderId": ORDER, "customerId": CUSTOMER, "reason": "declined", "totalPrice": "n/a, 1", "attempts": "many"}
+    paid = {"orderId": ORDER, "customerId": CUSTOMER, "transactionId": uid(5, 1), "totalPrice": 12.5, "items": 3, "reason": {}}
+    row = decode_one(spark, "order-failed", envelope("order-failed", failed, uid(4, 1)))
+    assert (row.error, row.reason, row.total_price, row.attempts) == (None, "declined", None, None)
+    row = decode_one(spark, PAYMENT_PROCESSED, envelope(PAYMENT_PROCESSED, paid, uid(4, 2)))
+    assert (row.error, row.total_price, row.items, row.reason) == (None, Decimal("12.5000"), None, None)
+    for money in ("1,000.00", "", True, {"amount": 1}, [1]):
+        assert decode_one(spark, PAYMENT_PROCESSED, envelope(PAYMENT_PROCESSED, paid | {"totalPrice": money}, uid(4, 3))).error == "corrupt"
