@@ -316,13 +316,17 @@ def idempotency_key_set(keys: DataFrame, confirmed: DataFrame, as_of: Column | s
     return live.select(F.concat(F.lit(KEY_PREFIX), F.col("order_id")).alias("key"), "order_id", "expires_at")
 
 
+def retry_due_at(delay_ms: int = 2000, max_attempts: int = 3) -> Column:
+    """When a retry event may be charged: after the delay, or at once if its attempts are used up."""
+    delay = F.timestamp_micros(F.unix_micros("occurred_at") + F.lit(delay_ms * 1000))
+    return F.when(F.col("attempts") < max_attempts, delay).otherwise(F.col("occurred_at"))
+
+
 def due_retries(retries: DataFrame, as_of: Column | str, delay_ms: int = 2000, max_attempts: int = 3) -> DataFrame:
     """Split retry events into due and waiting; exhausted retries are due at once."""
     as_of = ts(as_of) if isinstance(as_of, str) else as_of
-    delay = F.timestamp_micros(F.unix_micros("occurred_at") + F.lit(delay_ms * 1000))
-    due_at = F.when(F.col("attempts") < max_attempts, delay).otherwise(F.col("occurred_at"))
-    return retries.select("partition", "offset", "order_id", "attempts", due_at.alias("due_at")).withColumn(
-        "due", F.col("due_at") <= as_of)
+    return retries.select("partition", "offset", "order_id", "attempts", retry_due_at(delay_ms, max_attempts).alias(
+        "due_at")).withColumn("due", F.col("due_at") <= as_of)
 
 
 def approval_by_charge(settled: DataFrame) -> DataFrame:
@@ -352,6 +356,50 @@ def backfill_payments(payments: DataFrame, archive: DataFrame) -> DataFrame:
     return payments.select(*cols).unionByName(old.select(*cols))
 
 
+def payment_news(events: DataFrame) -> DataFrame:
+    """What payment events tell about each order, as minima and maxima that later events can be added to.
+
+    ``ended`` is the earliest processed or failed event, ``retried`` the
+    largest retry counter, ``first_at`` the earliest event, ``customer`` and
+    ``total`` the earliest values given.
+    """
+    topic = F.col("topic")
+    first_with = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("occurred_at", "event_id", c)))
+    ends = F.struct("occurred_at", (topic == ORDER_FAILED).alias("failed"), "event_id", "transaction_id")
+    return events.filter(topic.isin(PAYMENT_RETRY, PAYMENT_PROCESSED, ORDER_FAILED)).groupBy("order_id").agg(
+        F.min(F.when(topic != PAYMENT_RETRY, ends)).alias("ended"),
+        F.max(F.when(topic == PAYMENT_RETRY, F.col("attempts"))).alias("retried"), F.min("occurred_at").alias("first_at"),
+        first_with("customer_id").alias("customer"), first_with("total_price").alias("total"))
+
+
+def combined_news(rows: DataFrame) -> DataFrame:
+    """One row per order from several of ``payment_news``, and its ``known`` payment if a row has it."""
+    return rows.groupBy("order_id").agg(*[(F.max if c in ("known", "retried") else F.min)(c).alias(c) for c in (
+        "known", "ended", "retried", "first_at", "customer", "total")])
+
+
+def known_payments(snapshot: DataFrame) -> DataFrame:
+    """``order_id`` and its stored payment as one column, ``known``."""
+    rest = ["id", "customer_id", "transaction_id", "status", "attempts", "created_at", "total_price"]
+    return one_payment_per_order(snapshot).select("order_id", F.struct(*rest).alias("known"))
+
+
+def restored_payments(rows: DataFrame) -> DataFrame:
+    """Payment rows from what was ``known`` of each order and the news about it."""
+    known = F.col("known").isNotNull()
+    final = F.coalesce(F.col("known.status").isin(TERMINAL), F.lit(False))
+    ended = F.when(F.col("ended").isNull(), "RETRYING").when(F.col("ended.failed"), "FAILED").otherwise("SUCCESS")
+    paid_by = F.when(~F.col("ended.failed"), F.col("ended.transaction_id"))
+    return rows.select(
+        "order_id", F.coalesce("known.id", derived_uuid("payment", F.col("order_id"))).alias("id"),
+        F.when(known, F.col("known.customer_id")).otherwise(F.col("customer.customer_id")).alias("customer_id"),
+        F.when(final, F.col("known.transaction_id")).otherwise(paid_by).alias("transaction_id"),
+        F.when(final, F.col("known.status")).otherwise(ended).alias("status"),
+        F.when(final, F.col("known.attempts")).otherwise(F.greatest(F.lit(1), "known.attempts", "retried")).alias("attempts"),
+        F.coalesce("known.created_at", "first_at").alias("created_at"),
+        F.when(known, F.col("known.total_price")).otherwise(F.col("total.total_price")).alias("total_price"))
+
+
 def restore_payments(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """The payments table after a loss: its last ``snapshot`` brought up to date with the logged payment events.
 
@@ -361,25 +409,7 @@ def restore_payments(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     id and their values from their first events.  Redelivered events change
     nothing, nor does a second run on the restored table.
     """
-    topic, at = F.col("topic"), F.col("occurred_at")
-    first_with = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("occurred_at", "event_id", c)))[c]
-    ends = F.struct("occurred_at", (topic == ORDER_FAILED).alias("failed"), "event_id", "transaction_id")
-    logged = events.filter(topic.isin(PAYMENT_RETRY, PAYMENT_PROCESSED, ORDER_FAILED)).groupBy("order_id").agg(
-        F.min(F.when(topic != PAYMENT_RETRY, ends)).alias("_end"),
-        F.max(F.when(topic == PAYMENT_RETRY, F.col("attempts"))).alias("_attempts"), F.min(at).alias("_at"),
-        first_with("customer_id").alias("_customer"), first_with("total_price").alias("_total"))
-    both = one_payment_per_order(snapshot).join(logged, "order_id", "full")
-    known, final = F.col("id").isNotNull(), F.coalesce(F.col("status").isin(TERMINAL), F.lit(False))
-    ended = F.when(F.col("_end").isNull(), "RETRYING").when(F.col("_end.failed"), "FAILED").otherwise("SUCCESS")
-    paid_by = F.when(~F.col("_end.failed"), F.col("_end.transaction_id"))
-    return both.select(
-        "order_id", F.coalesce("id", derived_uuid("payment", F.col("order_id"))).alias("id"),
-        F.when(known, F.col("customer_id")).otherwise(F.col("_customer")).alias("customer_id"),
-        F.when(final, F.col("transaction_id")).otherwise(paid_by).alias("transaction_id"),
-        F.when(final, F.col("status")).otherwise(ended).alias("status"),
-        F.when(final, F.col("attempts")).otherwise(F.greatest(F.lit(1), "attempts", "_attempts")).alias("attempts"),
-        F.coalesce("created_at", "_at").alias("created_at"),
-        F.when(known, F.col("total_price")).otherwise(F.col("_total")).alias("total_price"))
+    return restored_payments(known_payments(snapshot).join(payment_news(events), "order_id", "full"))
 
 
 def orders_with_outcome(orders: DataFrame, merged_payments: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.ids import derived_uuid
-from orderflow.operators import analytics, audits, maintenance, monitoring, notifications, orders, payments, retries, sales
+from orderflow.operators import analytics, audits, dead_letters, maintenance, monitoring, notifications, orders, payments, retries, sales
 from orderflow.operators.common import first_per_key, ts
 from orderflow.operators.sketches import heavy_hitters
 from orderflow.schemas import LIVE_TOPICS, ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED, PAYMENT_RETRY, RECORD_KEY
@@ -164,6 +164,18 @@ def quarantine_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return stored.drop("timestamp")
 
 
+def redrive_dead_letters(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The fate of every dead-lettered event; those that can be restored are published to their topic again.
+
+    ``store`` keeps the published records.  A rerun on it publishes nothing twice.
+    """
+    store = store or f"{run_folder(spark, 'redrive_dead_letters')}/store"
+    redriven = _snapshot(spark, "redriven", dead_letters.redrive_dead_letters(
+        _records(spark, root), *[read_table(spark, root, t) for t in ("outbox_events", "order_store", "payments")]))
+    commit_with_outbox(spark, store, {"records": (dead_letters.records_to_publish(redriven), "event_key")})
+    return redriven
+
+
 # ------------------------------------------------------------------ orders
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:

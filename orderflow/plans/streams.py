@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.ids import derived_uuid
 from orderflow.operators import analytics
-from orderflow.schemas import ORDER_PLACED, PAYMENT_RETRY, RECORDS
+from orderflow.operators.payments import backfill_payments
+from orderflow.schemas import ORDER_FAILED, ORDER_PLACED, PAYMENT_PROCESSED, PAYMENT_RETRY, RECORDS
 from orderflow.session import run_folder
 from orderflow.sources.store import commit_with_outbox as store_commit, read_view
 from orderflow.sources.tables import exists, read_table
 from orderflow.sources.topics import distinct_records, log_ends
-from orderflow.sources.codec import decode_events
-from orderflow.streaming import intake, settlement, views
+from orderflow.sources.codec import decode_events, good_events
+from orderflow.streaming import delay_topic, intake, payments_table, settlement, views
 from orderflow.streaming.sinks import batch_log_writer, read_batch_log, run_until_idle
 
 
@@ -146,6 +147,22 @@ def follow_topics(spark: SparkSession, root: str, path: str, topics=(ORDER_PLACE
     return read_batch_log(spark, f"{path}/log", RECORDS).select(*RECORDS.fieldNames())
 
 
+def retry_delay_topic(spark: SparkSession, root: str, as_of: str = "2025-06-29T18:00:00Z", path: str | None = None) -> DataFrame:
+    """Payment retries held in a delay topic and released once each when due; all released by ``as_of``."""
+    path = path or run_folder(spark, "retry_delay_topic")
+    delay_topic.hold_retries(_records_stream(spark, root), path)
+    return delay_topic.release_due(spark, path, as_of)
+
+
+def payments_table_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The payments table kept current from the payment events of the log, rewriting only buckets with news."""
+    path = path or run_folder(spark, "payments_table_stream")
+    payments_table.start_table(backfill_payments(read_table(spark, root, "payments"), read_table(spark, root, "payments_archive")), path)
+    events = good_events(_records_stream(spark, root), [PAYMENT_RETRY, PAYMENT_PROCESSED, ORDER_FAILED], dedupe=False)
+    payments_table.keep_current(events, path)  # minima and maxima ignore copies
+    return payments_table.payments_table(spark, path)
+
+
 def commit_with_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Accept the requests, commit orders and outbox rows together, then replay the commit.
 

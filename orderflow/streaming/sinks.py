@@ -62,9 +62,16 @@ def batches_since_compaction(spark: SparkSession, path: str) -> int:
 
 
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    return numbered(spark, path, "batch_id")
+
+
+def numbered(spark: SparkSession, path: str, name: str, finished: bool = False) -> list[int]:
+    """The numbers ``n`` of the folders ``path/name=n``, in order; only ``finished`` writes if asked for."""
     p, fs = _fs_path(spark, path)
-    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+    folders = [st.getPath() for st in fs.listStatus(p)] if fs.exists(p) else []
+    folders = [f for f in folders if f.getName().startswith(f"{name}=")]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(f.getName().split("=", 1)[1]) for f in folders if not finished or fs.exists(done(f, "_SUCCESS")))
 
 
 def read_batch_log(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
