@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.scratch import stored
+from orderflow.llm.scratch import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,11 +23,14 @@ def components(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         up = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
                     .select("node", F.least("node", "up").alias("up")), "parents")
-        up = stored(_follow(up, up, "up"), "parents")
-        up = stored(_follow(up, up, "up"), "parents")
-        labels = stored(up.withColumnRenamed("up", "root") if labels is None else _follow(labels, up, "root"), "labels")
+        for _ in range(2):
+            near, up = up, stored(_follow(up, up, "up"), "parents")
+            discard(near)
+        before, labels = labels, stored(up.withColumnRenamed("up", "root") if labels is None else _follow(labels, up, "root"),
+                                        "labels")
         moved = _follow(_follow(links, up, "a"), up, "b").where("a <> b")
-        links = stored(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        old, links = links, stored(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        discard(old, up, *([before] if before else []))
     if labels is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return labels

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 
 from orderflow.llm.components import components
 from orderflow.llm.hashing import groups, mix, shingle_sets
-from orderflow.llm.scratch import stored
+from orderflow.llm.scratch import discard, stored
 from orderflow.operators.common import broadcast_if_small
 from orderflow.session import ship_package
 
@@ -48,19 +48,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
-    rows = stored(texts.mapInPandas(
-        lambda parts: _sketches(parts, words), "doc_id long, text_hash long, n_shingles long, class long, "
-        "sketch array<long>"), "sketches")
-    classes = stored(rows.where("n_shingles > 0").groupBy("class").agg(
+    # Ids go through pandas as text: a column with nulls would become floating point and lose digits.
+    sketches = stored(texts.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        lambda parts: _sketches(parts, words), "doc_id string, text_hash long, n_shingles long, class long, "
+        "sketch array<long>").withColumn("doc_id", F.col("doc_id").cast("long")), "sketches")
+    rows = stored(sketches.drop("sketch"), "rows")
+    classes = stored(sketches.where("n_shingles > 0").groupBy("class").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("row"), F.max("n_shingles").alias("n"),
         F.first("sketch").alias("sketch")), "classes")
-    lists = stored(_inverted_lists(classes, percent), "lists")
+    discard(sketches)
+    lists = _inverted_lists(classes, percent)
 
-    first = lists.groupBy("value").agg(F.min("class").alias("centre"))
-    pairs = lists.join(stored(first, "centres"), "value").select(F.col("centre").alias("a"), F.col("class").alias("b"))
+    first = stored(lists.groupBy("value").agg(F.min("class").alias("centre")), "centres")
+    pairs = lists.join(first, "value").select(F.col("centre").alias("a"), F.col("class").alias("b"))
     links = _confirmed(texts, classes, pairs, words, percent)
     roots = components(links)
     links = links.unionByName(_between_components(texts, classes, lists, roots, words, percent))
+    discard(classes, lists, first)
 
     roots = components(links)
     named = stored(rows.select("doc_id", "text_hash", "n_shingles", "class").join(
@@ -122,7 +126,9 @@ def _inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
     ranked = values.join(shared, "value").select(
         "value", "class", "first", (F.col("size") - F.count("*").over(by_class)).alias("single"),
         F.row_number().over(by_class.orderBy("classes", "value")).alias("rank"))
-    return ranked.where("single + rank <= first").select("value", "class")
+    lists = stored(ranked.where("single + rank <= first").select("value", "class"), "lists")
+    discard(shared)
+    return lists
 
 
 def _between_components(texts: DataFrame, classes: DataFrame, lists: DataFrame, roots: DataFrame, words: int,
@@ -144,7 +150,8 @@ def _between_components(texts: DataFrame, classes: DataFrame, lists: DataFrame,
     same = components(beside.groupBy("a", "b", "n").agg(F.count("*").alias("both")).where("4 * both >= n"))
     members = stored(long.join(same.withColumnRenamed("root", "merged"), F.col("value") == F.col("node"), "left").select(
         F.coalesce("merged", "value").alias("list"), "class", "root").distinct(), "members")
-    sets = members.join(_sets_of(texts, classes, members.select("class").distinct(), words), "class")
+    full = _sets_of(texts, classes, members.select("class").distinct(), words)
+    sets = members.join(full, "class")
     blocks = stored(members.join(classes.select("class", "n"), "class").groupBy("list").agg(
         F.ceil(F.sum("n") / BLOCK_ITEMS).cast("int").alias("blocks")), "blocks")
     block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
@@ -153,7 +160,9 @@ def _between_components(texts: DataFrame, classes: DataFrame, lists: DataFrame,
     found = sent.select("list", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
                         "block", "class", "root", "items").groupBy("list", "lo", "hi").applyInPandas(
         lambda part: _joining_links(part, percent), "a long, b long")
-    return links.unionByName(stored(found, "joining"))
+    links = links.unionByName(stored(found, "joining"))
+    discard(full, members, blocks, long, sizes, rooted)
+    return links
 
 
 def _joining_links(part: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -204,8 +213,10 @@ def _confirmed(texts: DataFrame, classes: DataFrame, pairs: DataFrame, words: in
     full = _sets_of(texts, classes, likely.select(F.explode(F.array("a", "b")).alias("class")).distinct(), words)
     side = lambda x: full.select(F.col("class").alias(x), F.col("items").alias(f"i_{x}"))
     both = F.size(F.array_intersect("i_a", "i_b"))
-    return stored(likely.join(side("a"), "a").join(side("b"), "b").where(
+    confirmed = stored(likely.join(side("a"), "a").join(side("b"), "b").where(
         100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"), "confirmed")
+    discard(pairs, likely, full)
+    return confirmed
 
 
 def _sets_of(texts: DataFrame, classes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -216,8 +227,10 @@ def _sets_of(texts: DataFrame, classes: DataFrame, wanted: DataFrame, words: int
     chosen = texts.join(keys, (texts["text_hash"] == keys["_hash"]) & texts["doc_id"].eqNullSafe(keys["_id"]),
                         "left_semi").select("text_hash", "text")
     sets = chosen.mapInPandas(lambda parts: _full_sets(parts, words), "text_hash long, items array<long>")
-    return stored(named.join(sets.dropDuplicates(["text_hash"]), F.col("_hash") == F.col("text_hash"))
+    full = stored(named.join(sets.dropDuplicates(["text_hash"]), F.col("_hash") == F.col("text_hash"))
                   .select("class", "items"), "sets")
+    discard(named)
+    return full
 
 
 def _unsigned(x):

@@ -51,14 +51,14 @@ def invented_rows():
         rows.append(" ".join(passage + [word() for _ in range(30)]))
     rows += [None, "", " \t\n", "a", "A", "a b", "b a", "é É", "É É"]
     rng.shuffle(rows)
-    return [(100 + i, t) for i, t in enumerate(rows)]
+    return [(2**53 + 1 + i, t) for i, t in enumerate(rows)]
 
 
 @pytest.mark.parametrize("words", [4, 5])
 def test_groups_equal_brute_force(spark, words):
     rows = invented_rows()
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("class", docs_column())
-    got = near_duplicates(docs, words).collect()
+    docs = spark.createDataFrame([*rows, (None, None)], "doc_id long, text string").withColumn("class", docs_column())
+    got = [r for r in near_duplicates(docs, words).collect() if r.doc_id is not None]
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == brute_force(rows, words)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
