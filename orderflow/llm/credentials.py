@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from orderflow.llm.scratch import stored
 from orderflow.llm.text_columns import document_key, text_of
 
-#: kind: (pattern, group whose length counts, least length). The first three are reported wherever they
+#: kind: (pattern, group whose length counts, least length). A match begins at the start of its run of characters and
+#: gives none back, so a long run without a match is read once. The first three are reported wherever they
 #: stand; the others are parts of a credential and count only together.
 PATTERNS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
     "identifier": (r"""(?i:client_?id|access_?key_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+"""
-                   r"""|[A-Za-z0-9._-]+@[A-Za-z0-9-]+[.][A-Za-z0-9.-]+""", 0, 3),
-    "endpoint": (r"""[a-z][a-z0-9+]*://[A-Za-z0-9._~:/?#@%&=+-]+""", 0, 8),
-    "weak": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
+                   r"""|(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++@[A-Za-z0-9-]++[.][A-Za-z0-9.-]+""", 0, 3),
+    "endpoint": (r"""(?<![a-z0-9+])[a-z][a-z0-9+]*+://[A-Za-z0-9._~:/?#@%&=+-]+""", 0, 8),
+    "weak": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])"
              r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 }
 STRONG = ("assign", "access", "hex")
@@ -31,7 +32,7 @@ def secret_spans(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     A weak candidate, a long string of mixed case and digits, is reported
     only if at most ``reach`` characters lie between it and an identifier or
-    an endpoint; those parts are then reported with it.  This is an interval
+    an endpoint that it is no part of; those parts are then reported with it.  This is an interval
     join: every part is filed under each scope it covers, a stretch of
     ``reach`` characters, and candidates look into theirs and the neighbours.  A scope
     holds few parts however long the document is, so the join grows with the
@@ -54,7 +55,7 @@ def secret_spans(docs: DataFrame, reach: int = 200) -> DataFrame:
     other = parts.select("doc_key", F.explode(F.concat("access", "identifier", "endpoint")).alias("other")).select(
         "doc_key", "other", F.explode(F.sequence(scope("other.start"), scope("other.end"))).alias("scope"))
     linked = weak.join(other, ["doc_key", "scope"]).where(
-        F.greatest(F.col("weak.start") - F.col("other.end"), F.col("other.start") - F.col("weak.end")) <= reach)
+        F.greatest(F.col("weak.start") - F.col("other.end"), F.col("other.start") - F.col("weak.end")).between(0, reach))
     linked = linked.select("doc_key", F.explode(F.array("weak", "other")).alias("span")).groupBy("doc_key").agg(
         F.collect_set("span").alias("linked"))
 
@@ -71,23 +72,32 @@ def _located(kind: str) -> Column:
     between = F.split(text, pattern)
     sizes = F.zip_with(F.transform(F.slice(between, 1, F.size(found)), F.char_length), found,
                        lambda gap, m: F.struct(gap.alias("gap"), F.char_length(m).alias("size")))
-    span = "struct<start:int,rank:int,kind:string,end:int>"
     rank = list(PATTERNS).index(kind)
-
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        own = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                       (start + x["size"]).alias("end"))
-        return F.struct((start + x["size"]).alias("at"), F.array_append(state["done"], own).alias("done"))
-
-    none = F.array().cast(f"array<{span}>")
-    spans = F.aggregate(sizes, F.struct(F.lit(0).alias("at"), none.alias("done")), add, lambda s: s["done"])
+    ends = _running(F.transform(sizes, lambda x: x["gap"] + x["size"]))
+    spans = F.zip_with(ends, sizes, lambda end, x: F.struct(
+        (end - x["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end")))
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     long_enough = F.transform(value, lambda v: F.char_length(v) >= least)
     kept = F.filter(F.arrays_zip(spans.alias("span"), long_enough.alias("ok")), lambda x: x["ok"])
     return F.when(F.size(found) == 0, none).otherwise(F.transform(kept, lambda x: x["span"]))
 
 
+def _running(sizes: Column, block: int = 1000) -> Column:
+    """Running sums of an array.
+
+    Appending to an array copies it, so long arrays are summed in blocks: each
+    block first, then the blocks before each, then along every block.
+    """
+    add = lambda state, x: F.array_append(state, F.element_at(state, -1) + x)
+    along = lambda xs, start: F.aggregate(xs, F.array(start), add)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / block).cast("int")),
+                         lambda b: F.slice(sizes, b * block + 1, F.lit(block)))
+    totals = F.transform(blocks, lambda xs: F.aggregate(xs, F.lit(0), lambda state, x: state + x))
+    return F.flatten(F.zip_with(blocks, F.slice(along(totals, F.lit(0)), F.lit(1), F.size(blocks)), lambda xs, start: F.slice(
+        along(xs, start), F.lit(2), F.size(xs))))
+
+
 def _written(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

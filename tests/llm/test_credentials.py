@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from orderflow.llm.credentials import secret_spans
 
@@ -48,3 +49,35 @@ def test_nearness_is_the_gap_between_spans(spark):
 
 def test_no_documents(spark):
     assert secret_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_linked_spans_equal_a_plain_search(spark):
+    identifier = re.compile(r"""(?ai:client_?id|access_?key_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+"""
+                            r"""|(?<![A-Za-z0-9._-])[A-Za-z0-9._-]+@[A-Za-z0-9-]+[.][A-Za-z0-9.-]+""")
+    endpoint = re.compile(r"(?<![a-z0-9+])[a-z][a-z0-9+]*://[A-Za-z0-9._~:/?#@%&=+-]+")
+    candidate = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+    mixed = lambda t: all(re.search(p, t) for p in ("[0-9]", "[A-Z]", "[a-z]"))
+    rng = random.Random(8)
+    weak = "q8Zr" + "Tk3vLm9X" * 3
+    parts = [weak, "username=" + weak, "https://example.com/" + weak, "login: bob", "bob@example.com", "ftp://h.example/x", "AKIA" + "B7" * 8,
+             "secret = " + weak, "é " * 70, "plain words", "x" * 40]
+    rows = [(i, " ".join(rng.choice(parts) for _ in range(rng.randrange(12)))) for i in range(250)]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        strong = base_spans(text)
+        others = [s for s in strong if s[2] == "access"] + [(m.start(), 3, "identifier", m.end()) for m in identifier.finditer(text)] + [
+            (m.start(), 4, "endpoint", m.end()) for m in endpoint.finditer(text) if len(m[0]) >= 8]
+        free = [(m.start(), 5, "weak", m.end()) for m in candidate.finditer(text) if mixed(m[0]) and not any(
+            s[0] < m.end() and m.start() < s[3] for s in strong)]
+        linked = {s for w in free for o in others if 0 <= max(w[0] - o[3], o[0] - w[3]) <= 200 for s in (w, o)}
+        assert got[i] == sorted(linked | set(strong)), text
+
+
+def test_long_runs_and_many_matches_are_quick(spark):
+    texts = ["z" * 1_000_000, "aB3" * 400_000, "x." * 500_000, "password: abcdef1 " * 30_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    secret_spans(docs.limit(1)).collect()
+    begun = time.monotonic()
+    found = {r.doc_id: len(r.base) for r in secret_spans(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 30_000}
+    assert time.monotonic() - begun < 60
