@@ -48,7 +48,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
         F.col("first.url").alias("refers_to_url")), "shared"))
     known = rows.join(shared, F.col("payload_digest") == F.col("_digest"), "left").drop("_digest")
     other = F.col("refers_to").isNotNull() & ~F.col("refers_to").eqNullSafe(F.col("page_id"))
-    known = known.withColumn("refers_to", F.when(other, F.col("refers_to")))
+    # Ids go through pandas as text: a column with nulls would become floating point and lose digits.
+    known = known.withColumn("refers_to", F.when(other, F.col("refers_to")).cast("string")).withColumn(
+        "page_id", F.col("page_id").cast("string"))
     return stored(known.mapInPandas(lambda parts: _write(parts, folder, date, archive_bytes), INDEX), "index")
 
 
@@ -101,8 +103,7 @@ def _write(parts: Iterator[pd.DataFrame], folder: str, date: str, archive_bytes:
             out.write(record)
             rows.append((page_id, url, kind, refers_to, digest, len(payload), archive, at, len(record)))
             at += len(record)
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")]).astype(
-            {"page_id": "Int64", "refers_to": "Int64"})
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")], dtype=object)
     if out:
         out.close()
 
@@ -115,9 +116,11 @@ def read_records(index: DataFrame, gap: int = 1 << 16, most: int = 1 << 23) -> D
     selection costs few reads and an archive is split between tasks.
     """
     ship_package(index.sparkSession)
-    wanted = index.where("record_type = 'response'").select("page_id", "url", "archive", "offset", "length")
+    wanted = index.where("record_type = 'response'").select(
+        F.col("page_id").cast("string").alias("page_id"), "url", "archive", "offset", "length")
     ordered = wanted.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
-    return ordered.mapInPandas(lambda parts: _read(parts, gap, most), "page_id long, url string, payload binary")
+    read = ordered.mapInPandas(lambda parts: _read(parts, gap, most), "page_id string, url string, payload binary")
+    return read.withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def _read(parts: Iterator[pd.DataFrame], gap: int, most: int) -> Iterator[pd.DataFrame]:

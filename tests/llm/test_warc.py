@@ -32,3 +32,13 @@ def test_pages_survive_the_round_trip(spark, workdir):
 def test_no_pages(spark, workdir):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(write_archives(none, workdir)).count() == 0
+
+
+def test_large_ids_and_pages_are_exact(spark, workdir):
+    big, long = 2**53 + 3, "<p>é</p>" * 400_000
+    rows = [(big - 2, "a", long), (big, "b", long), (None, "c", "no id"), (big + 2, "d", "other"), (2**63 - 1, "e", "x" * 2000)]
+    index = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), workdir)
+    assert {(r.page_id, r.refers_to) for r in index.collect()} == {
+        (big - 2, big), (big, None), (None, None), (big + 2, None), (2**63 - 1, None)}
+    assert {r.page_id: len(r.payload) for r in read_records(index).collect()} == {
+        big: len(long.encode()), None: 5, big + 2: 5, 2**63 - 1: 2000}
