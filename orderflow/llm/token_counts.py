@@ -44,22 +44,27 @@ class TokenTotals:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def commit(self, batch: int, changes: DataFrame) -> None:
-        """Apply ``changes`` (``doc_id, text, source, lang`` and, optionally, ``deleted``) once.
+        """Apply ``changes`` (``doc_id, text, source, lang`` and, optionally, ``deleted`` and ``sequence``) once.
 
         A known document's old count is taken off and, unless it is deleted,
         its new count added.  Of rows that repeat a ``doc_id`` in one batch
-        one counts.  Null texts have no tokens; null ids are one document.
+        that with the largest ``sequence`` counts; without one, that with the
+        most tokens.  Null texts have no tokens; null ids are one document.
         """
         if batch in self.committed():
             return
         deleted = F.coalesce(F.col("deleted"), F.lit(False)) if "deleted" in changes.columns else F.lit(False)
+        sequence = F.col("sequence").cast("long") if "sequence" in changes.columns else F.lit(0).cast("long")
         files = self.files
-        counted = changes.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        # Numbers that may be null go through pandas as text, since floating point would lose digits.
+        counted = changes.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"),
+                                 sequence.cast("string").alias("sequence"), F.col("source").cast("string").alias("source"),
                                  F.col("lang").cast("string").alias("lang"), deleted.alias("deleted"),
                                  F.col("text").cast("string").alias("text")).mapInPandas(
             lambda parts: _counted(parts, files.value),
-            "doc_id long, tokenizer string, source string, lang string, tokens long, deleted boolean")
-        latest = F.max(F.struct("tokens", "source", "lang", "deleted")).alias("new")
+            "doc_id string, sequence string, tokenizer string, source string, lang string, tokens long, deleted boolean")
+        counted = counted.withColumns({c: F.col(c).cast("long") for c in ("doc_id", "sequence")})
+        latest = F.max(F.struct("sequence", "tokens", "source", "lang", "deleted")).alias("new")
         own = f"{self.folder}/ledger/{batch}"
         counted.groupBy("doc_id", "tokenizer").agg(latest).select(
             "doc_id", "new.source", "new.lang", "tokenizer", "new.tokens", "new.deleted",
@@ -89,7 +94,7 @@ def _counted(parts: Iterator[pd.DataFrame], files: dict[str, str]) -> Iterator[p
     for part in parts:
         for name, definition in files.items():
             sizes = [len(ids) // 4 for ids in encoder(definition).encode(part["text"].tolist())]
-            yield part[["doc_id", "source", "lang", "deleted"]].assign(tokenizer=name, tokens=sizes)
+            yield part[["doc_id", "sequence", "source", "lang", "deleted"]].assign(tokenizer=name, tokens=sizes)
 
 
 def token_totals_of_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

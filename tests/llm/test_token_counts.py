@@ -33,3 +33,15 @@ def test_totals_equal_a_recount_after_every_batch(spark, workdir):
                 want[source, lang] = (docs + 1, tokens + n)
         assert {(r.source, r.lang): (r.documents, r.tokens) for r in store.totals().collect()} == want
     assert store.committed() == [1, 2, 3]
+
+
+def test_the_last_of_several_changes_counts(spark, workdir):
+    store = TokenTotals(spark, workdir, {"v1": os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")})
+    big = 2**53 + 1
+    rows = [(big, "a long first text", "s", "en", False, 1), (big, "short", "s", "en", False, 2), (big + 1, "gone", "s", "en", False, 1),
+            (big + 1, None, "s", "en", True, 2), (big - 1, "short", "s", "en", False, None), (None, "short", "s", "en", False, None)]
+    store.commit(1, spark.createDataFrame(rows, f"{SCHEMA}, sequence long").coalesce(1))
+    (total,) = store.totals().collect()
+    assert total.documents == 3 and total.tokens % 3 == 0
+    store.commit(2, spark.createDataFrame([], SCHEMA))
+    assert store.totals().collect() == [total] and store.committed() == [1, 2]
