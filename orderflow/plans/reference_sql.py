@@ -761,3 +761,32 @@ SELECT c.topic, c."partition", c."offset", c."key", timezone('UTC', c."timestamp
        CASE WHEN c.value IS NOT NULL AND NOT c.good THEN 'corrupt' END AS error
 FROM checked c LEFT JOIN good g ON g.topic = c.topic AND g."partition" = c."partition" AND g."offset" = c."offset"
 """
+
+RELEASED_RETRIES_SQL = f"""
+SELECT d."partition", d."offset", d.order_id, d.attempts, d.due_at, r.key, r.value
+FROM ({RETRY_DUE_TIMES_SQL}) d
+JOIN (SELECT DISTINCT "partition", "offset", key, value FROM topic_records WHERE topic = 'payment-retry') r
+  ON r."partition" = d."partition" AND r."offset" = d."offset"
+WHERE d.due
+"""
+
+# Stored orders and payments are taken to be complete here.
+DEAD_LETTER_FATES_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+dead AS (
+  SELECT DISTINCT regexp_replace(topic, '[.]DLT$', '') AS source_topic, "partition", "offset", key,
+         lower(decode(list_filter(headers, lambda h: h.key = 'id')[1].value)) AS event_id
+  FROM topic_records WHERE topic LIKE '%.DLT'
+)
+SELECT source_topic, "partition", "offset", key, event_id,
+  CASE
+    WHEN EXISTS (SELECT 1 FROM good g WHERE g.topic = source_topic AND g.event_id = d.event_id) THEN 'delivered'
+    WHEN EXISTS (SELECT 1 FROM outbox_events o WHERE o.aggregatetype = source_topic
+                 AND lower(json_extract_string(o.payload, '$.eventId')) = d.event_id) THEN 'outbox'
+    WHEN source_topic = 'order-placed' AND EXISTS (SELECT 1 FROM order_store o WHERE lower(o.id) = lower(d.key)) THEN 'stored'
+    WHEN EXISTS (SELECT 1 FROM payments p WHERE lower(p.order_id) = lower(d.key) AND (source_topic, p.status) IN (
+                 ('payment-processed', 'SUCCESS'), ('order-failed', 'FAILED'))) THEN 'stored'
+    ELSE 'lost'
+  END AS fate
+FROM dead d
+"""

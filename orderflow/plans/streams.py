@@ -22,7 +22,7 @@ from orderflow.sources.store import commit_with_outbox as store_commit, read_vie
 from orderflow.sources.tables import exists, read_table
 from orderflow.sources.topics import distinct_records, log_ends
 from orderflow.sources.codec import decode_events, good_events
-from orderflow.streaming import delay_topic, intake, payments_table, settlement, views
+from orderflow.streaming import delay_topic, intake, latency_summaries, payments_table, settlement, views
 from orderflow.streaming.sinks import batch_log_writer, read_batch_log, run_until_idle
 
 
@@ -163,6 +163,13 @@ def payments_table_stream(spark: SparkSession, root: str, path: str | None = Non
     return payments_table.payments_table(spark, path)
 
 
+def latency_rollup(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Request latency per hour, day and month from stored hourly summaries; a later run reads only new requests."""
+    path = path or run_folder(spark, "latency_rollup")
+    latency_summaries.add_requests(_stream(spark, root, "http_requests"), path)
+    return latency_summaries.latency_report(spark, path)
+
+
 def commit_with_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Accept the requests, commit orders and outbox rows together, then replay the commit.
 

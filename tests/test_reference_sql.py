@@ -73,6 +73,8 @@ CHECKS = {
     "commit_with_outbox": (streams.commit_with_outbox, sql.COMMIT_AND_REPLAY_COUNTS_SQL),
     "encode_events": (jobs.encode_events, sql.REEXPORTED_PAYMENTS_SQL),
     "outbox_rows": (jobs.outbox_rows, sql.ORDER_OUTBOX_EXPORT_SQL),
+    "redrive_dead_letters": (jobs.redrive_dead_letters, sql.DEAD_LETTER_FATES_SQL),
+    "retry_delay_topic": (streams.retry_delay_topic, sql.RELEASED_RETRIES_SQL),
 }
 
 
