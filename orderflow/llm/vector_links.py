@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import components
-from orderflow.llm.scratch import stored
+from orderflow.llm.scratch import discard, stored
 from orderflow.session import ship_package
 
 #: Vectors that the cluster centres are fitted on, vectors per centre, and most vectors in a graph.
-SAMPLE, PER_CENTRE, BLOCK = 20_000, 500, 1500
-#: A shard of more vectors than ``CROWD`` is compared directly, in blocks of ``WIDE``.
-CROWD, WIDE = 4 * BLOCK, 8 * BLOCK
-#: Neighbours considered and kept per vector, how much closer a kept neighbour must be to prune
-#: another, and the width of the greedy search.
-CANDIDATES, DEGREE, ALPHA, BEAM = 48, 16, 1.2, 24
+SAMPLE, PER_CENTRE, BLOCK = 20_000, 500, 4000
+#: Near and random neighbours considered, neighbours kept per vector, and how much closer a kept
+#: neighbour must be to prune another.
+CANDIDATES, RANDOM, DEGREE, ALPHA = 32, 8, 16, 1.2
+#: Width of the greedy search among vectors that the searching one is linked to in the graph, and among others.
+NEAR_BEAM, FAR_BEAM = 8, 24
+#: Searches that would have to be this many times wider give way to comparing all of a block.
+WIDEST = 8
+#: A vector with more others than this in range is compared with all its block.
+MANY = 64
 #: The search passes through vectors this much less similar than asked for.
 SLACK = 0.08
 #: Vectors that get made-up near copies; vectors with at most ``FEW`` links are audited by themselves.
@@ -37,18 +41,18 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
     closer together than a link are merged, and each vector joins the shards
     of its nearest centres: of ``overlap``, or of more if made-up near copies
     would share a shard too rarely.  Every shard builds a pruned neighbour
-    graph; a vector's lists from all its shards are united.  Each vector then
-    searches its shards' graphs greedily from the medoid, and expands from
-    everything in range until nothing new is.  Links count only if the cosine
-    in double precision confirms them.  An audit compares some vectors with
-    all; below ``recall``, for vectors with few links or with many, the shards
-    overlap more.  Once they would hold as many pairs as the table, all its
-    vectors are compared directly, which finds every link.
+    graph, in blocks if it is large; a vector's lists from all its shards are
+    united.  Each vector then searches its shards' graphs greedily from the
+    medoid and its own list, and expands from everything in range until nothing
+    new is; where that is more than ``MANY``, the whole block is compared.
+    Links count only if the cosine in double precision confirms them.  An audit
+    compares some vectors with all; below ``recall``, for vectors with few links
+    or with many, shards overlap more and searches widen, in the end to all pairs
+    within the shards.
 
     Vectors of different lengths never link, and each length has its own
-    shards.  Equal vectors are one class with a count.  A crowded shard is
-    compared directly, block against block, and tasks return counts and the
-    links that join components, never all pairs.  Vectors that are null, zero
+    shards.  Equal vectors are one class with a count.  Tasks return counts and
+    the links that join components, never all pairs.  Vectors that are null, zero
     or hold null or non-finite components link with nothing.
     """
     spark = vectors.sparkSession
@@ -63,16 +67,18 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
     cover = {length: _cover(classes.where(F.size("v") == length), length, total, least, overlap, recall)
              for length, total in lengths}
 
+    wider = 1
     while True:
-        found = stored(_search(classes, cover, least), "found")
+        found = _search(classes, cover, least, wider)
         counts = found.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
-        missed = [length for length, (centres, _) in cover.items()
-                  if len(centres) > 1 and _audit(classes.where(F.size("v") == length), counts, least) < recall]
-        if not missed:
+        missed = [length for length in cover if _audit(classes.where(F.size("v") == length), counts, least) < recall]
+        if not missed or (wider >= WIDEST and all(len(cover[length][0]) == 1 for length in missed)):
             break
+        discard(found)
+        wider *= 2
         for length in missed:
             centres, width = cover[length]
-            cover[length] = _affordable(centres, 2 * width)
+            cover[length] = _shards(centres, 2 * width)
     roots = components(found.where("b is not null").select("a", "b"))
     named = rows.select("vec_id", "class").join(
         classes.select("class", "copies").join(counts, F.col("class") == F.col("a"), "left").select(
@@ -90,17 +96,17 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 2, rec
 def _cover(vectors: DataFrame, length: int, total: int, least: float, overlap: int, recall: float) -> tuple[np.ndarray, int]:
     """Centres for the vectors of one length, and how many of them each vector is filed under."""
     if total < 2 * PER_CENTRE:
-        return _affordable(np.ones((1, length)), overlap)
+        return np.ones((1, length)), 1
     sample = vectors.orderBy("class").limit(SAMPLE + TRIED).select("v").toPandas()["v"].tolist()
     x = _unit(np.array(sample, dtype=np.float64))
     fitted = x[:SAMPLE]
     centres = _centres(fitted, max(1, min(total // PER_CENTRE, len(fitted) // 8)), least)
-    return _affordable(centres, _width(x[-TRIED:], centres, least, overlap, recall))
+    return _shards(centres, _width(x[-TRIED:], centres, least, overlap, recall))
 
 
-def _affordable(centres: np.ndarray, overlap: int) -> tuple[np.ndarray, int]:
-    """One shard for all once the shards would hold as many pairs as there are."""
-    return (centres, overlap) if overlap ** 2 < len(centres) else (np.ones((1, centres.shape[1])), 1)
+def _shards(centres: np.ndarray, overlap: int) -> tuple[np.ndarray, int]:
+    """One shard instead of several that would all hold every vector."""
+    return (centres, overlap) if overlap < len(centres) else (np.ones((1, centres.shape[1])), 1)
 
 
 def _centres(x: np.ndarray, k: int, least: float) -> np.ndarray:
@@ -126,7 +132,7 @@ def _width(x: np.ndarray, centres: np.ndarray, least: float, overlap: int, recal
     aside = _unit(aside - np.einsum("id,id->i", aside, q)[:, None] * q)
     cosine = rng.uniform(least, 1, (len(q), 1))
     one, two = (np.argsort(-(t @ centres.T), axis=1) for t in (q, cosine * q + np.sqrt(1 - cosine ** 2) * aside))
-    while len(q) and overlap ** 2 < len(centres) and np.mean(
+    while len(q) and overlap < len(centres) and np.mean(
             (one[:, :overlap, None] == two[:, None, :overlap]).any((1, 2))) < recall:
         overlap *= 2
     return overlap
@@ -137,7 +143,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
 
 
-def _search(vectors: DataFrame, cover: dict[int, tuple[np.ndarray, int]], least: float) -> DataFrame:
+def _search(vectors: DataFrame, cover: dict[int, tuple[np.ndarray, int]], least: float, wider: int) -> DataFrame:
     """``a, b, n``: without ``b`` a number of links of ``a``, with it a link that joins components."""
     first = dict(zip(cover, np.cumsum([0] + [len(centres) for centres, _ in cover.values()])))
     shared = vectors.sparkSession.sparkContext.broadcast((first, cover))
@@ -152,49 +158,54 @@ def _search(vectors: DataFrame, cover: dict[int, tuple[np.ndarray, int]], least:
 
     placed = stored(vectors.mapInPandas(sharded, "class long, v array<double>, copies long, shards array<int>"), "shards")
     members = placed.withColumn("shard", F.explode("shards"))
-    direct = (F.count("*") > CROWD) | (F.max(F.size("shards")) == 1)
-    blocks = F.broadcast(members.groupBy("shard").agg(
-        direct.alias("direct"), F.ceil(F.count("*") / F.when(direct, WIDE).otherwise(BLOCK)).cast("int").alias("blocks")))
+    blocks = F.broadcast(members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     members = members.join(blocks, "shard").withColumn("block", F.pmod(F.hash("class"), F.col("blocks")))
-    lists = members.where(~F.col("direct")).select("class", "v", "shard", "block").groupBy("shard", "block").applyInPandas(
+    lists = members.select("class", "v", "shard", "block").groupBy("shard", "block").applyInPandas(
         _neighbours, "class long, beside array<long>")
     united = stored(lists.groupBy("class").agg(F.array_distinct(F.flatten(F.collect_list("beside"))).alias("beside")), "lists")
-    sent = members.join(united, "class", "left").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sent = sent.select("shard", "direct", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
-                       "block", "class", "v", "copies", "shards", F.when(~F.col("direct"), F.col("beside")).alias("beside"))
-    return sent.groupBy("shard", "lo", "hi").applyInPandas(lambda part: _links(part, least), "a long, b long, n long")
+    sent = members.join(united, "class").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sent = sent.select("shard", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
+                       "block", "class", "v", "copies", "shards", "beside")
+    found = stored(sent.groupBy("shard", "lo", "hi").applyInPandas(
+        lambda part: _links(part, least, wider), "a long, b long, n long"), "found")
+    discard(placed, united)
+    return found
 
 
 def _neighbours(part: pd.DataFrame) -> pd.DataFrame:
     """A pruned list per vector: near ones first, each kept only if no kept one is much closer to it."""
     x, names = _unit(np.stack(part["v"])), part["class"].to_numpy()
-    m, rng = len(x), np.random.default_rng(0)
-    near = np.argsort(-(x @ x.T), axis=1, kind="stable")[:, :CANDIDATES]
-    options = np.hstack([near, rng.integers(0, m, (m, DEGREE))])
-    kept, n = np.full((m, DEGREE), -1), np.zeros(m, dtype=int)
-    own = np.arange(m)
-    for option in options.T:
-        far = 1 - np.einsum("id,id->i", x, x[option])
-        between = 1 - np.einsum("id,ijd->ij", x[option], x[kept])
-        pruned = ((kept >= 0) & (ALPHA * between <= far[:, None])).any(1) | (kept == option[:, None]).any(1)
-        take = ~pruned & (option != own) & (n < DEGREE)
-        kept[own[take], n[take]] = option[take]
-        n[take] += 1
-    a, slot = np.nonzero(kept >= 0)
-    b = kept[a, slot]
-    both = pd.DataFrame({"class": names[np.concatenate([a, b])], "beside": names[np.concatenate([b, a])]})
-    lists = both.groupby("class")["beside"].agg(lambda s: s.unique().tolist()).reindex(names)
-    return pd.DataFrame({"class": names, "beside": [x if isinstance(x, list) else [] for x in lists]})
-
-
-def _links(part: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between blocks ``lo`` and ``hi`` of one shard, found directly or by searching the graph of ``hi``."""
+    m, rng, edges = len(x), np.random.default_rng(0), []
+    for at in range(0, m, 500):
+        own = np.arange(at, min(at + 500, m))
+        cosine = x[own] @ x.T
+        near = np.argpartition(-cosine, min(CANDIDATES, m - 1), axis=1)[:, :CANDIDATES + 1]
+        near = np.take_along_axis(near, np.argsort(-np.take_along_axis(cosine, near, 1), axis=1), 1)
+        options = np.hstack([near, rng.integers(0, m, (len(own), RANDOM))])
+        y = x[options]
+        far, between = 1 - np.take_along_axis(cosine, options, 1), 1 - y @ y.transpose(0, 2, 1)
+        kept = np.zeros(options.shape, dtype=bool)
+        for t, option in enumerate(options.T):
+            pruned = (kept & (ALPHA * between[:, t] <= far[:, t, None])).any(1)
+            kept[:, t] = ~pruned & (option != own) & (kept.sum(1) < DEGREE)
+        i, slot = np.nonzero(kept)
+        edges.append(np.stack([own[i], options[i, slot]]))
+    a, b = np.hstack(edges)
+    a, b = np.divmod(np.unique(np.concatenate([a * m + b, b * m + a])), m)
+    return pd.DataFrame({"class": names, "beside": np.split(names[b], np.searchsorted(a, np.arange(1, m)))})
+
+
+def _links(part: pd.DataFrame, least: float, wider: int) -> pd.DataFrame:
+    """Links between blocks ``lo`` and ``hi`` of one shard, found by searching the graph of ``hi``."""
     lo, hi, shard = part["lo"].iloc[0], part["hi"].iloc[0], part["shard"].iloc[0]
     graph, asked = part[part["block"] == hi], part[part["block"] == lo]
     if graph.empty or asked.empty:
         return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
     x, q = _unit(np.stack(graph["v"])), _unit(np.stack(asked["v"]))
-    pairs = _compared(x, q, least) if part["direct"].iloc[0] else [_in_range(x, q, _table(graph), least)]
+    at = graph["class"].to_numpy()
+    beam = wider * (NEAR_BEAM if lo == hi else FAR_BEAM)
+    pairs = (_compared(x, q, least) if wider >= WIDEST else
+             _in_range(x, q, _edges(graph["beside"], at), _edges(asked["beside"], at), beam, least))
 
     both = graph if lo == hi else pd.concat([graph, asked])
     names, copies, shards = both["class"].to_numpy(), both["copies"].to_numpy(), np.stack(both["shards"])
@@ -247,66 +258,73 @@ def _joining(i: np.ndarray, j: np.ndarray, up: np.ndarray) -> list[tuple[int, in
             up[:] = up[up]
 
 
-def _table(graph: pd.DataFrame) -> np.ndarray:
-    """The neighbour lists as positions in ``graph``, filled up with -1."""
-    at = pd.Series(np.arange(len(graph)), index=graph["class"].to_numpy())
-    lists = [at.reindex(ids).dropna().to_numpy(dtype=int) for ids in graph["beside"]]
-    beside = np.full((len(lists), max(1, *map(len, lists)) if len(lists) > 1 else 1), -1)
-    for i, own in enumerate(lists):
-        beside[i, :len(own)] = own[:beside.shape[1]]
-    return beside
+def _edges(lists: pd.Series, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists as positions in ``names``, joined to one, and where each begins and ends in it."""
+    ids, row = np.concatenate(lists.tolist()).astype(np.int64), np.repeat(np.arange(len(lists)), lists.map(len))
+    order = np.argsort(names)
+    spot = order[np.searchsorted(names, ids, sorter=order).clip(max=len(names) - 1)]
+    here = names[spot] == ids
+    return spot[here], np.searchsorted(row[here], np.arange(len(lists) + 1))
 
 
-def _in_range(x: np.ndarray, q: np.ndarray, beside: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) in range: a greedy search from the medoid, then expansion from all that is near."""
-    medoid = int((x @ x.mean(0)).argmax())
+def _in_range(x: np.ndarray, q: np.ndarray, edges: tuple[np.ndarray, np.ndarray], known: tuple[np.ndarray, np.ndarray],
+              beam: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, vector) in range: a greedy search from the medoid and from what each query is
+    ``known`` to be linked to, then expansion from all that is near."""
+    every = np.arange(len(q))
     seen = np.zeros((len(q), len(x)), dtype=bool)
-    best, score = np.full((len(q), BEAM), -1), np.full((len(q), BEAM), -np.inf)
-    done = np.ones((len(q), BEAM), dtype=bool)
-    best[:, 0], score[:, 0], done[:, 0], seen[:, medoid] = medoid, q @ x[medoid], False, True
-    pairs = [(np.arange(len(q)), np.full(len(q), medoid), score[:, 0].copy())]
-    active = np.arange(len(q))
+    best, score = np.full((len(q), beam), -1), np.full((len(q), beam), -np.inf)
+    done = np.ones((len(q), beam), dtype=bool)
+    medoid = int((x @ x.mean(0)).argmax())
+    i, j = _unseen(every, every, known, seen)
+    more = np.flatnonzero(~seen[:, medoid])
+    seen[more, medoid] = True
+    i, j = np.concatenate([i, more]), np.concatenate([j, np.full(len(more), medoid)])
+    active, pairs = every, []
     while len(active):
-        pick = np.where(done[active], -np.inf, score[active]).argmax(1)
-        done[active, pick] = True
-        i, j = _unseen(active, best[active, pick], beside, seen)
         near = np.einsum("id,id->i", q[i], x[j])
         pairs.append((i, j, near))
-        width = np.bincount(i, minlength=len(q))
-        new = np.full((len(q), max(1, width.max())), -1)
-        value = np.full(new.shape, -np.inf)
         order = np.argsort(i, kind="stable")
-        slot = np.arange(len(i)) - np.repeat(np.cumsum(width) - width, width)
-        new[i[order], slot], value[i[order], slot] = j[order], near[order]
-        ids, scores = np.hstack([best, new]), np.hstack([score, value])
-        marks = np.hstack([done, new < 0])
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :BEAM]
-        best, score, done = (np.take_along_axis(t, top, 1) for t in (ids, scores, marks))
-        active = np.flatnonzero(~done.all(1))
+        row = np.searchsorted(active, i[order])
+        slot = np.arange(len(row)) - np.searchsorted(row, row)
+        new = np.full((len(active), slot.max(initial=0) + 1), -1)
+        value = np.full(new.shape, -np.inf)
+        new[row, slot], value[row, slot] = j[order], near[order]
+        ids, scores = np.hstack([best[active], new]), np.hstack([score[active], value])
+        marks = np.hstack([done[active], new < 0])
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
+        best[active], score[active], done[active] = (np.take_along_axis(t, top, 1) for t in (ids, scores, marks))
+        active = active[~done[active].all(1)]
+        pick = np.where(done[active], -np.inf, score[active]).argmax(1)
+        done[active, pick] = True
+        i, j = _unseen(active, best[active, pick], edges, seen)
     i, j, near = (np.concatenate(t) for t in zip(*pairs))
-    found, wide = [(i, j, near)], near >= least - SLACK
-    while wide.any():
-        i, j = _unseen(i[wide], j[wide], beside, seen)
+    crowded = np.bincount(i[near >= least], minlength=len(q)) > MANY
+    while len(i):
+        hit = (near >= least) & ~crowded[i]
+        yield i[hit], j[hit]
+        wide = (near >= least - SLACK) & ~crowded[i]
+        i, j = _unseen(i[wide], j[wide], edges, seen)
         near = np.einsum("id,id->i", q[i], x[j])
-        found.append((i, j, near))
-        wide = near >= least - SLACK
-    i, j, near = (np.concatenate(t) for t in zip(*found))
-    return i[near >= least], j[near >= least]
+    crowded = np.flatnonzero(crowded)
+    for i, j in _compared(x, q[crowded], least):
+        yield crowded[i], j
 
 
-def _unseen(i: np.ndarray, j: np.ndarray, beside: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unseen(i: np.ndarray, j: np.ndarray, edges: tuple[np.ndarray, np.ndarray],
+            seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Neighbours of ``j`` that query ``i`` has not met, each once; marks them as met."""
-    parts = []
-    for a in range(0, len(i), 100_000):
-        to = beside[j[a:a + 100_000]]
-        query = np.repeat(i[a:a + 100_000], to.shape[1])
-        to = to.ravel()
-        new = (to >= 0) & ~seen[query, to]
-        flat = np.unique(query[new] * seen.shape[1] + to[new])
+    to, ends = edges
+    parts = [np.zeros(0, dtype=np.int64)]
+    for a in range(0, len(i), 50_000):
+        first, size = ends[j[a:a + 50_000]], np.diff(ends)[j[a:a + 50_000]]
+        other = to[np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)]
+        query = np.repeat(i[a:a + 50_000], size)
+        new = ~seen[query, other]
+        flat = np.unique(query[new] * seen.shape[1] + other[new])
         seen.ravel()[flat] = True
         parts.append(flat)
-    flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
-    return flat // seen.shape[1], flat % seen.shape[1]
+    return np.divmod(np.concatenate(parts), seen.shape[1])
 
 
 def _audit(vectors: DataFrame, counts: DataFrame, least: float, sample: int = 2000) -> float:

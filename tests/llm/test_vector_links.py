@@ -1,6 +1,7 @@
 """Vector links against all pairs."""
 
 import numpy as np
+import pandas as pd
 
 from orderflow.llm import vector_links
 from orderflow.llm.vector_links import linked_vectors
@@ -81,3 +82,20 @@ def test_a_stray_length_affects_only_itself(spark):
 
 def test_no_vectors(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_the_graph_finds_what_all_pairs_do_and_visits_few(monkeypatch):
+    rng = np.random.default_rng(7)
+    one = rng.normal(size=(1200, 48))
+    x = vector_links._unit(np.vstack([one, near_copies(rng, one[:600], 0.91)]))
+    names = rng.permutation(len(x)) * 10
+    graph = vector_links._neighbours(pd.DataFrame({"class": names, "v": list(x)}))
+    edges = vector_links._edges(graph["beside"], names)
+    compared = []
+    monkeypatch.setattr(vector_links, "_compared", lambda x, q, least: compared.append(len(q)) or iter(()))
+    alone = (np.zeros(0, dtype=int), np.zeros(len(x) + 1, dtype=int))
+    want = {(i, j) for i, j in zip(*np.nonzero(x @ x.T >= 0.9)) if i != j}
+    for known, beam, least in ((edges, 8, 0.99), (alone, 24, 0.8), (alone, 96, 0.95)):
+        found = [(i, j) for a, b in vector_links._in_range(x, x, edges, known, beam, 0.9) for i, j in zip(a, b) if i != j]
+        assert len(found) == len(set(found)) and set(found) <= want and len(found) >= least * len(want)
+    assert sum(compared) == 0
