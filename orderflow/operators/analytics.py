@@ -28,10 +28,26 @@ def drop_late(records: DataFrame, size_us: int = MINUTE_US, block_size: int = 1
     running maximum is computed in blocks of ``block_size`` offsets so a
     single-partition topic still spreads over many tasks.
     """
-    r = records.filter((F.col("topic") == ORDER_PLACED) & F.col("key").isNotNull() & F.col("value").isNotNull())
-    r = distinct_records(r.select("partition", "offset", "key", "timestamp"))
-    r = r.withColumn("_t", F.unix_micros("timestamp"))
+    return flag_late(distinct_records(placed_positions(records)), size_us, block_size)
+
+
+def placed_positions(records: DataFrame) -> DataFrame:
+    """Position, key and time of the order-placed records that have a key and a value."""
+    return records.filter((F.col("topic") == ORDER_PLACED) & F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        "partition", "offset", "key", "timestamp")
+
+
+def flag_late(placed: DataFrame, size_us: int = MINUTE_US, block_size: int = 1 << 20,
+              before: DataFrame | None = None) -> DataFrame:
+    """The rule of ``drop_late`` for ``placed_positions`` that hold each position once.
+
+    A part of a log takes the stream time reached ``before`` it: one row per
+    log partition with ``partition`` and ``reached`` (microseconds).
+    """
+    r = placed.withColumn("_t", F.unix_micros("timestamp"))
     r = blocked_running(r, ["partition"], "offset", {"_t": "_stream_time"}, "max", block_size, inclusive=False)
+    if before is not None:
+        r = r.join(F.broadcast(before), "partition", "left").withColumn("_stream_time", F.greatest("_stream_time", "reached"))
     start = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us))
     late = F.coalesce(start + F.lit(size_us) <= F.col("_stream_time"), F.lit(False))
     return r.select("partition", "offset", "key", "timestamp", F.timestamp_micros(start).alias("window_start"),

@@ -790,3 +790,15 @@ SELECT source_topic, "partition", "offset", key, event_id,
   END AS fate
 FROM dead d
 """
+
+STOPPED_REDELIVERIES_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic, event_id ORDER BY "timestamp", "partition", "offset") AS delivery
+           FROM good WHERE topic IN ('order-placed', 'payment-retry'))
+SELECT topic, "partition", "offset", order_id, attempts, timezone('UTC', r."timestamp") AS "timestamp",
+       CASE WHEN EXISTS (SELECT 1 FROM good p WHERE p.topic = 'payment-processed' AND p.order_id = r.order_id
+                         AND p.occurred_at <= r."timestamp" AND r."timestamp" < p.occurred_at + INTERVAL 24 HOURS) THEN 'key'
+            WHEN EXISTS (SELECT 1 FROM good p WHERE p.topic IN ('payment-processed', 'order-failed')
+                         AND p.order_id = r.order_id AND p.occurred_at <= r."timestamp") THEN 'payment' END AS stopped_by
+FROM ranked r WHERE delivery > 1
+"""

@@ -22,7 +22,7 @@ from orderflow.sources.store import commit_with_outbox as store_commit, read_vie
 from orderflow.sources.tables import exists, read_table
 from orderflow.sources.topics import distinct_records, log_ends
 from orderflow.sources.codec import decode_events, good_events
-from orderflow.streaming import delay_topic, intake, latency_summaries, payments_table, settlement, views
+from orderflow.streaming import delay_topic, intake, latency_summaries, payments_table, redeliveries, settlement, views
 from orderflow.streaming.sinks import batch_log_writer, read_batch_log, run_until_idle
 
 
@@ -71,23 +71,17 @@ def confirmed_revenue_stream(spark: SparkSession, root: str, path: str | None =
 
 
 def orders_per_minute_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Per-minute counts with Spark's event-time watermark at zero delay.
+    """Per-minute counts kept by a stream that drops each record whose minute had closed when it arrived."""
+    by_key = view_snapshot(spark, root, "orders_per_minute", path=path)
+    return by_key.groupBy("window_start").agg(F.sum("n").alias("n"))
 
-    A record counts while its minute is open; one whose minute had ended
-    before an earlier micro-batch's newest record is dropped.  Because the
-    watermark only advances between micro-batches, this is looser than the
-    exact per-record rule of ``drop_late``.  Every micro-batch writes the
-    minutes it changed, so the last, still open one is returned too.
-    """
-    path = path or run_folder(spark, "orders_per_minute_stream")
-    recs = _records_stream(spark, root).filter(
-        (F.col("topic") == ORDER_PLACED) & F.col("key").isNotNull() & F.col("value").isNotNull())
-    recs = recs.select("partition", "offset", "timestamp").dropDuplicates(["partition", "offset"])
-    counts = recs.withWatermark("timestamp", "0 seconds").groupBy(F.window("timestamp", "1 minute")).agg(
-        F.count(F.lit(1)).alias("n"))
-    out = counts.select(F.col("window.start").alias("window_start"), "n")
-    run_until_idle(out, batch_log_writer(f"{path}/log"), f"{path}/_checkpoint", "update")
-    return read_batch_log(spark, f"{path}/log").groupBy("window_start").agg(F.max("n").alias("n"))
+
+def redelivery_guard(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Redelivered payment events, each with what stops it from charging the customer a second time."""
+    path = path or run_folder(spark, "redelivery_guard")
+    topics = [ORDER_PLACED, PAYMENT_RETRY, PAYMENT_PROCESSED, ORDER_FAILED]
+    redeliveries.watch_orders(good_events(_records_stream(spark, root), topics, dedupe=False), path)
+    return redeliveries.guarded(spark, path)
 
 
 def settle_payments_stream(spark: SparkSession, root: str, max_attempts: int = 3,

@@ -4,9 +4,10 @@ Four views, each its own streaming query with its own checkpoint so each
 resumes on its own after a stop:
 
 * ``orders_per_minute`` -- order-placed records per (minute, record key),
-  late records dropped with zero grace exactly as the batch ``drop_late``:
-  stream time is kept per log partition in keyed state and records are
-  compared in offset order.  Each batch writes its count deltas.
+  late records dropped with zero grace by the rule of the batch ``drop_late``:
+  records are compared in offset order within a micro-batch, and with the
+  time that their log partition had reached before it.  Each batch writes
+  its count deltas.
 * ``top_products`` / ``payment_outcomes`` / ``confirmed_revenue`` --
   streaming aggregations in update mode; each batch writes the updated
   totals.
@@ -16,67 +17,21 @@ resumes on its own after a stop:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderflow.operators import analytics
-from orderflow.schemas import MONEY_SUM, ORDER_PLACED, PAYMENT_PROCESSED
-from orderflow.session import ship_package
+from orderflow.schemas import MONEY_SUM, PAYMENT_PROCESSED
 from orderflow.sources.codec import decode_events
 from orderflow.sources.topics import distinct_records
 from orderflow.streaming.sinks import (
-    batch_log_writer, batches_since_compaction, compact_batch_log, read_batch_log, start_until_idle,
+    batch_log_writer, batches_since_compaction, compact_batch_log, numbered, read_batch_log, start_until_idle,
 )
 
 VIEWS = ["orders_per_minute", "top_products", "payment_outcomes", "confirmed_revenue"]
 
-_FLAGGED = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("key", T.StringType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("_t", T.LongType()), T.StructField("late", T.BooleanType()),
-])
-_STREAM_TIME = T.StructType([T.StructField("stream_time_us", T.LongType())])
-
-
-def _flag_late(size_us: int):
-    def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-        t = pdf["_t"].astype("int64")
-        before = t.cummax().shift(1)
-        prior = state.get[0] if state.exists else None
-        if prior is not None:
-            before = before.fillna(prior).clip(lower=prior)
-        start = t - (t % size_us)
-        late = (start + size_us <= before).fillna(False).astype(bool)
-        high = int(t.max()) if prior is None else max(int(t.max()), int(prior))
-        state.update((high,))
-        out = pdf[["partition", "offset", "key", "timestamp", "_t"]].copy()
-        out["late"] = late.values
-        yield out
-
-    return flag
-
-
-def flag_late_stream(records: DataFrame, size_us: int = analytics.MINUTE_US) -> DataFrame:
-    """Streaming ``drop_late``: per log partition, keyed state holds the stream time.
-
-    Records of one log partition are compared in offset order within each
-    micro-batch, so the group a task handles is bounded by the trigger size.
-    """
-    ship_package(records.sparkSession)
-    r = records.filter((F.col("topic") == ORDER_PLACED) & F.col("key").isNotNull() & F.col("value").isNotNull())
-    r = distinct_records(r.select("partition", "offset", "key", "timestamp"), ["partition", "offset"])
-    r = r.withColumn("_t", F.unix_micros("timestamp"))
-    flagged = r.groupBy("partition").applyInPandasWithState(
-        _flag_late(size_us), _FLAGGED, _STREAM_TIME, "append", GroupStateTimeout.NoTimeout)
-    start = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us))
-    return flagged.select("partition", "offset", "key", "timestamp", F.timestamp_micros(start).alias("window_start"),
-                          "late")
+_REACHED = "partition int, reached long"
 
 
 def view_streams(records: DataFrame) -> dict[str, tuple[DataFrame, str]]:
@@ -84,7 +39,7 @@ def view_streams(records: DataFrame) -> dict[str, tuple[DataFrame, str]]:
     good = decode_events(records).filter(F.col("event_id").isNotNull())
     lines = analytics.order_lines(good)
     return {
-        "orders_per_minute": (flag_late_stream(records).filter(~F.col("late")), "append"),
+        "orders_per_minute": (distinct_records(analytics.placed_positions(records), ["partition", "offset"]), "append"),
         "top_products": (lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "update"),
         "payment_outcomes": (analytics.payment_outcomes(analytics.outcome_stream(records)), "update"),
         "confirmed_revenue": (good.filter(F.col("topic") == PAYMENT_PROCESSED).agg(
@@ -93,10 +48,23 @@ def view_streams(records: DataFrame) -> dict[str, tuple[DataFrame, str]]:
 
 
 def _minute_deltas(path: str):
-    write = batch_log_writer(path)
+    """Count each micro-batch's on-time records; a small table carries on the stream time of each log partition."""
+    write, times = batch_log_writer(f"{path}/log"), f"{path}/stream_time"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("window_start", "key").agg(F.count(F.lit(1)).alias("n")), batch_id)
+        spark = batch.sparkSession
+        earlier = [i for i in numbered(spark, times, "batch_id", finished=True) if i < batch_id]
+        before = (spark.read.schema(_REACHED).parquet(f"{times}/batch_id={earlier[-1]}") if earlier
+                  else spark.createDataFrame([], _REACHED))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            flagged = analytics.flag_late(batch, before=before)
+            write(analytics.orders_per_minute_by_key(flagged), batch_id)
+            reached = batch.select("partition", F.unix_micros("timestamp").alias("reached")).unionByName(before)
+            reached.groupBy("partition").agg(F.max("reached").alias("reached")).coalesce(1).write.mode("overwrite").parquet(
+                f"{times}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return sink
 
@@ -124,7 +92,7 @@ def run_live_views(spark: SparkSession, records: DataFrame, path: str, views: li
     for name in views or VIEWS:  # independent queries: run them side by side
         stream, mode = streams[name]
         log = f"{path}/{name}/log"
-        sink = _minute_deltas(log) if name == "orders_per_minute" else batch_log_writer(log)
+        sink = _minute_deltas(f"{path}/{name}") if name == "orders_per_minute" else batch_log_writer(log)
         running.append(start_until_idle(stream, sink, f"{path}/{name}/_checkpoint", mode))
     for q in running:
         q.awaitTermination()

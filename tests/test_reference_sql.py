@@ -33,6 +33,8 @@ CHECKS = {
     "relay_gaps": (jobs.relay_gaps, sql.RELAY_GAPS_SQL),
     "total_mismatches": (jobs.total_mismatches, sql.MISMATCHED_TOTALS_SQL),
     "event_dedup": (jobs.event_dedup, sql.EVENTS_PER_ID_SQL),
+    "redelivery_guard": (streams.redelivery_guard, sql.STOPPED_REDELIVERIES_SQL),
+    "orders_per_minute_stream": (streams.orders_per_minute_stream, sql.ON_TIME_PER_MINUTE_SQL),
     "settlement_latency": (jobs.settlement_latency, sql.TIME_TO_SETTLE_SQL),
     "terminal_event_audit": (jobs.terminal_event_audit, sql.TERMINAL_EVENT_AUDIT_SQL),
     "schema_version_mix": (jobs.schema_version_mix, sql.VERSIONS_PER_TOPIC_SQL),
