@@ -12,7 +12,7 @@ from orderflow.operators.maintenance import quarantine_dead_letters
 from orderflow.operators.notifications import MESSAGES, notifications
 from orderflow.schemas import ORDER_REQUESTS
 from orderflow.sources.codec import decode_events
-from orderflow.sources.store import commit_with_outbox, read_view
+from orderflow.sources.store import commit_with_outbox
 from orderflow.sources.tables import exists
 
 #: Partitions of each topic in a relayed log, whatever the session's settings are.
@@ -24,9 +24,10 @@ def intake_sink(spark: SparkSession, store: str):
 
     Orders, outbox rows, rejections and per-request decisions of the batch
     go to the store in one commit.  A request id that an earlier batch met is
-    skipped however much later its resend arrives, by an index that holds
-    only the ids and receive times of all requests.  A replayed batch
-    replaces its own output and index entries.
+    skipped however much later its resend arrives, by an index that holds a
+    narrow row per request and batch: when it was received and what would be
+    decided on that copy.  A replayed batch replaces its own output and index
+    entries.
     """
     index = request_index(store)
 
@@ -46,7 +47,8 @@ def intake_sink(spark: SparkSession, store: str):
                 "outbox": (out["outbox"], "id"),
                 "rejections": (out["rejections"], "request_id"),
             }, batch_id=batch_id, skip_stored=False)
-            counted.select("request_id", "received_at").write.mode("overwrite").parquet(f"{index}/batch_id={batch_id}")
+            judged = order_ops.accept_orders(counted)["decisions"].join(counted.select("request_id", "received_at"), "request_id")
+            judged.write.mode("overwrite").parquet(f"{index}/batch_id={batch_id}")
         finally:
             counted.unpersist()
 
@@ -54,19 +56,26 @@ def intake_sink(spark: SparkSession, store: str):
 
 
 def request_index(store: str) -> str:
-    """Folder of the request ids and receive times met by the intake of ``store``."""
+    """Folder of the requests met by the intake of ``store``, with a decision per copy."""
     return f"{store.rstrip('/')}_request_index"
 
 
 def accepted_requests(spark: SparkSession, store: str) -> DataFrame:
-    """One decision per request from the store, created when its earliest copy was received."""
+    """One decision per request, with the content and time of its earliest copy.
+
+    Whether there is an order was settled when the request was first met.  A
+    copy that arrives later but was received earlier corrects customer, total
+    and time, unless it would have been decided the other way.
+    """
     decisions = order_ops.accept_orders(spark.createDataFrame([], ORDER_REQUESTS))["decisions"]
     if not exists(spark, request_index(store)):
         return decisions  # no request has arrived yet
-    received = spark.read.parquet(request_index(store)).groupBy("request_id").agg(F.min("received_at").alias("_received"))
-    created = F.when(F.col("created_at").isNotNull(), F.col("_received"))
-    return read_view(spark, store, "decisions", decisions).join(received, "request_id").withColumn(
-        "created_at", created).drop("_received")
+    stored = decisions.withColumns({"received_at": F.current_timestamp(), "batch_id": F.lit(0)}).schema
+    met = spark.read.schema(stored).parquet(request_index(store))
+    earliest = F.min_by(F.struct(*decisions.columns[1:]), F.struct("received_at", "batch_id")).alias("decision")
+    outcomes = met.groupBy("request_id", F.col("order_id").isNotNull().alias("_accepted")).agg(
+        earliest, F.min(F.struct("batch_id", "received_at")).alias("_met"))
+    return outcomes.groupBy("request_id").agg(F.min_by("decision", "_met").alias("decision")).select("request_id", "decision.*")
 
 
 def relay_records(outbox: DataFrame) -> DataFrame:

@@ -67,6 +67,17 @@ def test_resent_requests_are_stored_once_however_late(spark, workdir):
     assert (row.status_code, row.created_at) == (201, utc(batches[2]))
 
 
+def test_an_earlier_copy_that_arrives_later_corrects_the_decision_but_adds_no_order(spark, workdir):
+    sink = intake_sink(spark, f"{workdir}/store")
+    copies = [("2025-06-02T10:00:05Z", "2.00", "0.00"), ("2025-06-02T10:00:00Z", "3.00", "1.00"), ("2025-06-02T10:00:09Z", "4.00", "1.00")]
+    for n, (at, price, other) in enumerate(copies):
+        sink(requests_df(spark, [("r", at, CUSTOMER, [(PRODUCT, 1, price)]), ("s", at, CUSTOMER, [(PRODUCT, 1, other)])]), n)
+    got = {r.request_id: r for r in accepted_requests(spark, f"{workdir}/store").collect()}
+    assert (got["r"].total_price, got["r"].created_at) == (Decimal(3), utc(copies[1][0]))
+    assert (got["s"].status_code, got["s"].order_id, got["s"].created_at) == (400, None, None)
+    assert [r.order_id for r in read_view(spark, f"{workdir}/store", "orders").collect()] == [got["r"].order_id]
+
+
 def test_minutes_count_while_open_and_the_last_is_returned(spark, workdir):
     """Three log files read one after another: the second still adds to its minute, the third has a late record."""
     files = [["00:10", "00:50"], ["00:55", "01:10"], ["00:20", "01:40", "03:00"]]
