@@ -23,7 +23,7 @@ from orderflow.session import run_folder
 from orderflow.sources import codec
 from orderflow.sources.store import commit_with_outbox, read_view
 from orderflow.sources.tables import exists, read_table
-from orderflow.sources.topics import topic_scan as scan_topics, topic_tail as tail_of_topics
+from orderflow.sources.topics import repartition_topics as spread_topics, topic_scan as scan_topics, topic_tail as tail_of_topics
 
 SNAPSHOT_AT = "2025-06-29T18:00:00Z"   # when the payments snapshot was taken
 END_OF_LOG = "2025-07-01T00:00:00Z"    # end of the log's span
@@ -89,6 +89,11 @@ def topic_tail(spark: SparkSession, root: str, start_at: str = SNAPSHOT_AT) -> D
     return tail_of_topics(_records(spark, root), [ORDER_PLACED, PAYMENT_RETRY], ts(start_at))
 
 
+def repartition_topics(spark: SparkSession, root: str, partitions: int = 12) -> DataFrame:
+    """The log written anew with ``partitions`` partitions per topic, so that more consumers can share one."""
+    return _snapshot(spark, "repartitioned_log", spread_topics(_records(spark, root), partitions), ["topic", "partition"])
+
+
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed envelopes of the five live topics; malformed or incomplete values flagged 'corrupt'."""
     return codec.decode_events(_records(spark, root))
@@ -321,6 +326,17 @@ def product_sales(spark: SparkSession, root: str) -> DataFrame:
     return sales.product_sales(codec.import_orders(read_table(spark, root, "order_store")), _merged_payments(spark, root))
 
 
+def bought_together(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """For each product, the products most often ordered together with it, for recommendations."""
+    return sales.bought_together(codec.import_orders(read_table(spark, root, "order_store")), most)
+
+
+def repeated_orders(spark: SparkSession, root: str, within_s: int = 60) -> DataFrame:
+    """Orders that a customer seems to have sent twice, and whether both were paid."""
+    return sales.repeated_orders(codec.import_orders(read_table(spark, root, "order_store")), _merged_payments(spark, root),
+                                 within_s)
+
+
 # --------------------------------------------------------------- monitoring
 
 def slo_report(spark: SparkSession, root: str) -> DataFrame:

@@ -802,3 +802,31 @@ SELECT topic, "partition", "offset", order_id, attempts, timezone('UTC', r."time
                          AND p.order_id = r.order_id AND p.occurred_at <= r."timestamp") THEN 'payment' END AS stopped_by
 FROM ranked r WHERE delivery > 1
 """
+
+COMPANION_PRODUCTS_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT id, unnest(list_transform(items, lambda x: x.product_id)) AS product_id FROM ({IMPORTED_ORDERS_SQL}) WHERE NOT bad
+),
+n AS (SELECT product_id, count(*) AS orders FROM o GROUP BY product_id),
+p AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS together
+  FROM o a JOIN o b ON a.id = b.id AND a.product_id <> b.product_id GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY together DESC, companion_id) AS rank FROM p)
+SELECT product_id, rank, companion_id, together, together / orders AS share
+FROM r JOIN n USING (product_id) WHERE rank <= 10
+"""
+
+ORDERS_SENT_TWICE_SQL = f"""
+WITH o AS (
+  SELECT i.id, lower(i.customer_id) AS customer_id, list_sort(i.items) AS lines, i.total_price, i.created_at, s.paid
+  FROM ({IMPORTED_ORDERS_SQL}) i JOIN ({ORDERS_WITH_PAYMENT_STATUS_SQL}) s ON s.order_id = i.id WHERE NOT i.bad
+),
+w AS (
+  SELECT *, lag(id) OVER alike AS previous_order_id, lag(paid) OVER alike AS previous_paid,
+         epoch_us(created_at) - epoch_us(lag(created_at) OVER alike) AS gap
+  FROM o WINDOW alike AS (PARTITION BY customer_id, lines ORDER BY created_at, id)
+)
+SELECT id AS order_id, previous_order_id, customer_id, gap / 1e6 AS seconds, total_price, paid AND previous_paid AS paid_twice
+FROM w WHERE gap <= 60000000
+"""

@@ -243,7 +243,8 @@ def import_orders(store: DataFrame) -> DataFrame:
     A row whose text is not a list of complete items gets ``items`` null and
     ``bad`` true.
     """
-    parsed = store.withColumn("_j", _wrap_items(F.col("items")))
+    # Out of a one-element explode, as in decode_events: a later filter does not parse the text again.
+    parsed = store.select("*", F.explode(F.array(_wrap_items(F.col("items")))).alias("_j"))
     raw = F.col("_j.items")
     ok = (F.col("_j").isNotNull() & _one_json_value(F.col("items")) & F.col(f"_j.{CORRUPT_COLUMN}").isNull() & raw.isNotNull()
           & F.forall(raw, lambda x: x.isNotNull() & x["productId"].isNotNull() & x["quantity"].isNotNull()

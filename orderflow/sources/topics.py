@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.common import broadcast_if_small
@@ -66,6 +66,35 @@ def log_ends(records: DataFrame, topics: Iterable[str]) -> DataFrame:
         F.max("offset").alias("end"))
 
 
+def repartition_topics(records: DataFrame, partitions: int = 12, block: int = 1 << 16) -> DataFrame:
+    """Every record of the log in one of ``partitions`` new partitions of its topic, with a new offset from 0.
+
+    Records with equal keys share a partition number in all topics; those
+    without a key are spread.  Records keep the order they had in their old
+    partition, and old partitions interleave by offset.  Offsets are given in
+    blocks of ``block`` old offsets, so that a busy partition is many tasks.
+    Whole records are shuffled once, into runs of one new partition, so the
+    result can be written by topic and partition in few files.
+    """
+    spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("partition", "offset"))
+    moved = records.select(
+        "topic", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"), "key", "value", "timestamp", "headers",
+        F.floor(F.col("offset") / block).alias("_block"))
+    counts = moved.select("topic", "partition", "_block", "source_partition", "source_offset").distinct().groupBy(
+        "topic", "partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("topic", "partition", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    in_block = Window.partitionBy("topic", "partition", "_block").orderBy("source_offset", "source_partition")
+    position = F.struct("source_offset", "source_partition")
+    numbered = moved.join(broadcast_if_small(starts, 1_000_000), ["topic", "partition", "_block"]).repartitionByRange(
+        "topic", "partition", "_block").select(
+        "*", (F.col("_start") + F.dense_rank().over(in_block) - 1).alias("new_offset"),
+        F.coalesce(F.lag(position).over(in_block) == position, F.lit(False)).alias("_copy"))
+    return numbered.filter(~F.col("_copy")).select("topic", "source_partition", "source_offset", "partition",
+                                                   F.col("new_offset").alias("offset"), "key", "value", "timestamp", "headers")
+
+
 def header_text(headers_col: str, key: str):
     """UTF-8 text of the first header named ``key``, or null."""
     matching = F.filter(F.col(headers_col), lambda h: h["key"] == F.lit(key))

@@ -76,6 +76,8 @@ CHECKS = {
     "encode_events": (jobs.encode_events, sql.REEXPORTED_PAYMENTS_SQL),
     "outbox_rows": (jobs.outbox_rows, sql.ORDER_OUTBOX_EXPORT_SQL),
     "redrive_dead_letters": (jobs.redrive_dead_letters, sql.DEAD_LETTER_FATES_SQL),
+    "bought_together": (jobs.bought_together, sql.COMPANION_PRODUCTS_SQL),
+    "repeated_orders": (jobs.repeated_orders, sql.ORDERS_SENT_TWICE_SQL),
     "retry_delay_topic": (streams.retry_delay_topic, sql.RELEASED_RETRIES_SQL),
 }
 
