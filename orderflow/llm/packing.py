@@ -18,7 +18,9 @@ from orderflow.llm.scratch import stored
 from orderflow.llm.tokenizing import encoder
 from orderflow.session import ship_package
 
-PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, "
+# Nulls would turn a column of ids into floating point in pandas and cost large ids their last digits, so ids travel
+# without nulls, and ``unnamed`` marks those that were null.
+PIECES = ("doc_id long, unnamed boolean, piece int, start long, length long, ids_crc32 long, ids binary, "
           "block int, place_in_block long")
 
 
@@ -45,7 +47,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
     spark = docs.sparkSession
     ship_package(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("unnamed"),
+                        F.col("text").cast("string").alias("text"))
     pieces = stored(texts.mapInPandas(lambda parts: _pieces(parts, definition.value, capacity, end_id, with_ids),
                                       PIECES), "pieces")
 
@@ -59,11 +63,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
     runs = plan(counts)
 
     ranked = pieces.join(starts, (F.col("length") == F.col("_length")) & (F.col("block") == F.col("_block"))).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else []),
+        "doc_id", "unnamed", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else []),
         (F.col("_before") + F.col("place_in_block")).alias("rank"))
     columns = ["sequence_id long", "offset long"]
     kept = [f"{f.name} {f.dataType.simpleString()}" for f in ranked.schema if f.name != "rank"]
-    return ranked.mapInPandas(lambda parts: _placed(parts, runs), ", ".join(kept + columns))
+    placed = ranked.mapInPandas(lambda parts: _placed(parts, runs), ", ".join(kept + columns))
+    return placed.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).drop("unnamed")
 
 
 def plan(counts: np.ndarray) -> np.ndarray:
@@ -144,16 +149,16 @@ def _pieces(parts: Iterator[pd.DataFrame], definition: str, capacity: int, end_i
     names = [c.split()[0] for c in PIECES.split(", ")]
     for part in parts:
         rows = []
-        for doc_id, text in zip(part["doc_id"].astype(object).where(part["doc_id"].notna(), None), part["text"]):
+        for doc_id, unnamed, text in zip(part["doc_id"], part["unnamed"], part["text"]):
             ids = encode([text])[0] + end
             total, at, piece = len(ids) // 4, 0, 0
             while at < total:
                 size = (total % capacity or capacity) if not at else capacity
                 own = ids[4 * at:4 * (at + size)]
-                rows.append((doc_id, piece, at, size, zlib.crc32(own), own if with_ids else None, block, seen[size]))
+                rows.append((doc_id, unnamed, piece, at, size, zlib.crc32(own), own if with_ids else None, block, seen[size]))
                 seen[size] += 1
                 at, piece = at + size, piece + 1
-        yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(rows, columns=names)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

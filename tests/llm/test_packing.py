@@ -61,15 +61,65 @@ def test_pieces_restore_every_document(spark, tokenizer, capacity):
         assert at <= capacity
 
 
+def sequences_used(counts):
+    """How many sequences the plan fills; a run of pieces of one length may span several."""
+    used = 0
+    runs = plan(counts).tolist()
+    for run, following in zip(runs, [*runs[1:], (0, 0)]):
+        size, rank, first, each = run[:4]
+        until = following[1] if following[0] == size else counts[size]
+        used = max(used, first + math.ceil((until - rank) / each))
+    return used
+
+
 def test_plan_needs_few_sequences():
     rng = np.random.default_rng(1)
     for capacity in (9, 100, 1024):
         counts = np.bincount(rng.integers(1, capacity + 1, 5000), minlength=capacity + 1)
-        runs = plan(counts)
-        sequences = max(r[2] for r in runs) + 1
+        sequences = sequences_used(counts)
         large = sum(counts[capacity // 2 + 1:])
         assert sequences <= 1.02 * max(large, math.ceil((counts * np.arange(capacity + 1)).sum() / capacity)) + 1
 
 
 def test_no_documents(spark, tokenizer):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
+
+
+def test_large_ids_stay_exact_beside_null_ids_and_repeated_rows(spark, tokenizer):
+    rows = [(2 ** 53 + 1, "one"), (None, "two " * 50), (-(2 ** 63), None), (2 ** 63 - 1, "four"), (7, "same"), (7, "same"), (0, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = pack(docs, tokenizer, 16).collect()
+    starts = [r.doc_id for r in pieces if r.piece == 0]
+    assert sorted(starts, key=str) == sorted([i for i, _ in rows], key=str)
+    assert sum(r.length for r in pieces if r.doc_id is None) > 50
+
+
+def fewest_sequences(lengths, capacity):
+    """The fewest bins for a few pieces, by trying every place for each."""
+    best = len(lengths)
+
+    def put(at, bins):
+        nonlocal best
+        if len(bins) >= best:
+            return
+        if at == len(lengths):
+            best = len(bins)
+            return
+        for i in range(len(bins)):
+            if bins[i] + lengths[at] <= capacity:
+                put(at + 1, [*bins[:i], bins[i] + lengths[at], *bins[i + 1:]])
+        put(at + 1, [*bins, lengths[at]])
+
+    put(0, [])
+    return best
+
+
+def test_plan_is_near_the_best_packing_of_few_pieces():
+    rng, more = random.Random(3), 0
+    for _ in range(150):
+        capacity = rng.choice([10, 12, 17])
+        lengths = sorted((rng.randint(1, capacity) for _ in range(rng.randint(1, 9))), reverse=True)
+        extra = sequences_used(np.bincount(lengths, minlength=capacity + 1)) - fewest_sequences(lengths, capacity)
+        assert 0 <= extra <= 1, lengths
+        more += extra
+    assert more <= 15
